@@ -83,9 +83,13 @@ def _ids(indicator_id: str, spark: SparkSession) -> DataFrame:
 
 
 def range_batch(panel: Panel, indicator_id: str, lo: int, hi: int) -> clean.Cleaned:
-    """Cleaned fact rows of one indicator's source view for years lo..hi."""
+    """Cleaned fact rows of one indicator's source view for years lo..hi.
+
+    The view is written once to the workspace, so the cleaned rows and the
+    rejected-landing report are both computed from it, not from the landings.
+    """
     t = panel.tables
-    view = landings.extract_range(t.observations, _ids(indicator_id, t.spark), lo, hi)
+    view = stage(panel, landings.extract_range(t.observations, _ids(indicator_id, t.spark), lo, hi), "view")
     return clean.clean_enrich(view, t.economies)
 
 
@@ -307,11 +311,12 @@ def refresh_catalogue(spark: SparkSession, root: str, pipeline_name: str = "moni
         ranges, (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
         "left_semi",
     )
-    cleaned = clean.clean_enrich(landings.source_view(wanted), t.economies, keep=("fetch_id",))
+    view = stage(panel, landings.source_view(wanted), "catalogue_view")
+    cleaned = clean.clean_enrich(view, t.economies, keep=("fetch_id",))
     batch = stage(panel, cleaned.rows, "catalogue_batch")
     bad_landings = cleaned.rejected.select("fetch_id").distinct()
     rejected_ids = (
-        wanted.join(bad_landings, "fetch_id", "left_semi")
+        view.join(bad_landings, "fetch_id", "left_semi")
         .select(F.col("indicator.id").alias("indicator_id"))
         .distinct()
     )
@@ -381,7 +386,8 @@ def incremental_catch_up(spark: SparkSession, root: str, table_name: str = "gdp"
     if mark is not None:
         rows = rows.where(text_year("date") > mark)
     rows = rows.where(F.col("date") == text_year("date").cast("string"))
-    cleaned = stage(panel, clean.clean_enrich(landings.source_view(rows), t.economies).rows, "catch_up")
+    view = stage(panel, landings.source_view(rows), "catch_up_view")
+    cleaned = stage(panel, clean.clean_enrich(view, t.economies).rows, "catch_up")
     # At most one row per calendar year.
     per_year = {r["year"]: r["n"] for r in cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
     start = (mark + 1) if mark is not None else min(per_year, default=None)
@@ -410,8 +416,9 @@ def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     t = PanelTables(spark, root)
     ws = Workspace(spark)
     decoded = ingest_pages(t.api_pages)
-    decoded.rejected.write.mode("overwrite").parquet(ws.path("page_quarantine"))
     decoded.rows.write.mode("overwrite").parquet(ws.path("raw_observations"))
+    decoded.rejected.write.mode("overwrite").parquet(ws.path("page_quarantine"))
+    decoded.release()
     return spark.read.parquet(ws.path("raw_observations"))
 
 

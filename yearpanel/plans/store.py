@@ -89,8 +89,11 @@ class FactTable:
 
     # -- writing ---------------------------------------------------------
     def _write(self, df: DataFrame, mode: str) -> None:
+        """Write rows clustered by the partition column, one file per
+        partition value; ``overwrite`` replaces only the partitions present."""
         (
             df.select(*self.columns)
+            .repartition(self.partition_col)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
@@ -101,7 +104,13 @@ class FactTable:
     def create(self, rows: DataFrame | None = None) -> "FactTable":
         """Create the table (empty, or holding ``rows``), replacing any old one."""
         data = rows if rows is not None else self.spark.createDataFrame([], self.schema)
-        data.select(*self.columns).write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        (
+            data.select(*self.columns)
+            .repartition(self.partition_col)
+            .write.mode("overwrite")
+            .partitionBy(self.partition_col)
+            .parquet(self.path)
+        )
         self._exists = True
         return self
 
@@ -111,15 +120,24 @@ class FactTable:
         df.select(*self.columns).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
-    def _check_batch(self, batch: DataFrame) -> None:
-        problems = key_problems(batch, self.keys)
-        if not problems.isEmpty():
-            sample = [r.asDict() for r in problems.limit(5).collect()]
-            raise KeyViolation(f"batch has null or repeated keys, e.g. {sample}")
+    def _profile(self, batch: DataFrame) -> dict:
+        """One pass over the batch: rows and key problems per partition value.
 
-    def _touched(self, batch: DataFrame) -> list:
-        """Partition values present in the batch (a handful of indicator ids)."""
-        return [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        A partition value has a problem when its row count exceeds its count
+        of distinct complete keys, i.e. a key repeats or has a null part. The
+        result has one row per partition value present (a handful).
+        """
+        rest = [k for k in self.keys if k != self.partition_col]
+        stats = batch.groupBy(self.partition_col).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(*[F.col(k) for k in rest]).alias("keys"),
+        )
+        return {r[self.partition_col]: (r["rows"], r["keys"]) for r in stats.collect()}
+
+    def _check(self, profile: dict) -> None:
+        bad = [p for p, (rows, keys) in profile.items() if p is None or rows != keys]
+        if bad:
+            raise KeyViolation(f"batch has null or repeated keys in {self.partition_col} {bad[:5]}")
 
     def insert(self, batch: DataFrame) -> int:
         """Append the batch; any null, repeated or stored key fails it whole.
@@ -128,18 +146,18 @@ class FactTable:
         writes nothing).
         """
         batch = batch.select(*self.columns)
-        if batch.isEmpty():
+        profile = self._profile(batch)
+        if not profile:
             return 0
-        self._check_batch(batch)
+        self._check(profile)
         if self._exists:
-            stored = self.read().select(*self.keys)
+            stored = self.read().where(F.col(self.partition_col).isin(list(profile))).select(*self.keys)
             clash = batch.join(stored, list(self.keys), "left_semi")
             if not clash.isEmpty():
                 sample = [r.asDict() for r in clash.select(*self.keys).limit(5).collect()]
                 raise KeyViolation(f"batch keys already stored, e.g. {sample}")
-        staged = self._stage(batch, "insert")
-        self._write(staged, "append")
-        return staged.count()
+        self._write(self._stage(batch, "insert"), "append")
+        return sum(rows for rows, _ in profile.values())
 
     def upsert(self, batch: DataFrame) -> int:
         """Replace matched rows whole, add new keys, keep all other rows.
@@ -148,17 +166,17 @@ class FactTable:
         batch twice gives the same table. Returns the number of batch rows.
         """
         batch = batch.select(*self.columns)
-        if batch.isEmpty():
+        profile = self._profile(batch)
+        if not profile:
             return 0
-        self._check_batch(batch)
+        self._check(profile)
         if not self._exists:
             self.create()
-        touched = self._touched(batch)
-        stored = self.read().where(F.col(self.partition_col).isin(touched))
+        stored = self.read().where(F.col(self.partition_col).isin(list(profile)))
         kept = stored.join(batch.select(*self.keys), list(self.keys), "left_anti")
         staged = self._stage(kept.unionByName(batch), "upsert")
         self._write(staged, "overwrite")
-        return batch.count()
+        return sum(rows for rows, _ in profile.values())
 
     def overwrite(self, batch: DataFrame) -> int:
         """Replace every stored row of the batch's indicators by the batch.
@@ -167,12 +185,12 @@ class FactTable:
         indicators are untouched. An empty batch changes nothing.
         """
         batch = batch.select(*self.columns)
-        if batch.isEmpty():
+        profile = self._profile(batch)
+        if not profile:
             return 0
-        self._check_batch(batch)
-        staged = self._stage(batch, "overwrite")
-        self._write(staged, "overwrite")
-        return staged.count()
+        self._check(profile)
+        self._write(self._stage(batch, "overwrite"), "overwrite")
+        return sum(rows for rows, _ in profile.values())
 
     def load(self, batch: DataFrame, mode: str) -> int:
         """Dispatch by mode name; an unknown mode is rejected before anything

@@ -36,6 +36,12 @@ class Decoded:
 
     rows: DataFrame
     rejected: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the parsed pages kept for reuse between the two outputs."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -166,14 +172,15 @@ def ingest_pages(pages: DataFrame) -> Decoded:
     read in page order up to the first end-of-data page. Output rows are keyed
     by (fetch_id, page, item) and carry the page's ``fetched_at``.
     """
-    distinct = parse_pages(pages.select(*PAGE_COLUMNS, "body").distinct())
+    distinct = parse_pages(pages.select(*PAGE_COLUMNS, "body").distinct()).drop("body")
     failed = (F.col("status") != 200) | ~F.col("valid")
     reason = F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("malformed"))
     bounds = distinct.groupBy("fetch_id").agg(
         F.max(failed).alias("_rejected"),
         F.min(F.when(F.col("is_end"), F.col("page"))).alias("end_page"),
     )
-    joined = distinct.join(bounds, "fetch_id")
+    # Parsed pages feed both outputs; keep them rather than parse twice.
+    joined = distinct.join(bounds, "fetch_id").persist()
     quarantine = joined.where(F.col("_rejected")).select(
         *PAGE_COLUMNS, F.when(failed, reason).otherwise(F.lit("request")).alias("reason")
     )
@@ -183,15 +190,18 @@ def ingest_pages(pages: DataFrame) -> Decoded:
     rows = explode_records(usable, lead=("fetch_id", "page", "fetched_at")).select(
         "fetch_id", "page", "item", "fetched_at", *RECORD_FIELDS
     )
-    return Decoded(rows, quarantine)
+    return Decoded(rows, quarantine, joined)
 
 
-def decode_usable_pages(pages: DataFrame) -> Decoded:
+def decode_usable_pages(pages: DataFrame, keep: bool = False) -> Decoded:
     """Page by page: status-200 pages with a valid body give their records;
     every other page is set aside with a reason. No end-of-data cut and no
     request-level rejection (used on streams, where a request's pages may
-    arrive in different micro-batches)."""
-    parsed = parse_pages(pages)
+    arrive in different micro-batches). With ``keep`` the parsed pages are
+    persisted for reuse by both outputs; call ``release`` afterwards."""
+    parsed = parse_pages(pages).drop("body")
+    if keep:
+        parsed = parsed.persist()
     usable = parsed.where((F.col("status") == 200) & F.col("valid"))
     rows = explode_records(usable, lead=("fetch_id", "page", "fetched_at")).select(
         "fetch_id", "page", "item", "fetched_at", *RECORD_FIELDS
@@ -200,4 +210,4 @@ def decode_usable_pages(pages: DataFrame) -> Decoded:
     bad = parsed.where((F.col("status") != 200) | ~F.col("valid")).select(
         *PAGE_COLUMNS, reason.alias("reason")
     )
-    return Decoded(rows, bad)
+    return Decoded(rows, bad, parsed if keep else None)

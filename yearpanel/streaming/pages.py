@@ -11,6 +11,7 @@ its own folders, so no page is applied twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from yearpanel.sources.classification import region_lookup
 from yearpanel.sources.pages import PAGE_COLUMNS, body_hash, decode_usable_pages
 
 PAGE_ORDER = ("fetched_at", "fetch_id", "page", "item")
+WINNER_SCHEMA = (
+    "fetched_at timestamp, fetch_id bigint, page int, item int, year int, country_code string, "
+    "country_name string, indicator_id string, indicator_value string, value double, region string"
+)
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
@@ -40,15 +45,17 @@ def distinct_pages(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_h", body_hash()).dropDuplicates([*PAGE_COLUMNS, "_h"]).drop("_h")
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
 
 
 class PageDecodeStream:
@@ -65,9 +72,10 @@ class PageDecodeStream:
         self.checkpoint = checkpoint
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_usable_pages(batch)
+        decoded = decode_usable_pages(batch, keep=True)
         decoded.rows.write.mode("overwrite").parquet(_batch_folder(self.raw, batch_id))
         decoded.rejected.write.mode("overwrite").parquet(_batch_folder(self.quarantine, batch_id))
+        decoded.release()
 
     def run(self, pages: DataFrame) -> None:
         """Process everything available, then stop (restartable)."""
@@ -128,6 +136,7 @@ class ContinuousRefresh:
         self.quarantine_path = f"{out_dir}/page_quarantine"
         self.ranked_path = f"{out_dir}/ranked_by_name"
         self._stored = stored_facts
+        self._has_winners = False
 
     # -- setup -----------------------------------------------------------------
     def initialize(self) -> None:
@@ -139,7 +148,7 @@ class ContinuousRefresh:
 
     # -- per batch -------------------------------------------------------------
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        decoded = decode_usable_pages(batch)
+        decoded = decode_usable_pages(batch, keep=True)
         return decoded, decoded.rows.where(F.col("date").isNotNull() & is_usable_value("value")).select(
             *PAGE_ORDER,
             F.col("date"),
@@ -165,16 +174,18 @@ class ContinuousRefresh:
         decoded, cand = self._candidates(batch)
         decoded.rejected.write.mode("overwrite").parquet(_batch_folder(self.quarantine_path, batch_id))
         cand.write.mode("overwrite").parquet(_batch_folder(self.candidates_path, batch_id))
+        decoded.release()
         cand = spark.read.parquet(_batch_folder(self.candidates_path, batch_id))
         bad = cand.where(~is_digit_text("date") | text_year("date").isNull()).select("fetch_id").distinct()
         bad.write.mode("overwrite").parquet(_batch_folder(self.rejected_path, batch_id))
         rejected = spark.read.parquet(self.rejected_path).select("fetch_id").distinct()
 
         fresh = self._clean(cand, rejected)
-        winners_all = _read_or_empty(
-            spark, self.winners_path,
-            "fetched_at timestamp, fetch_id bigint, page int, item int, year int, country_code string, "
-            "country_name string, indicator_value string, value double, region string, indicator_id string",
+        self._has_winners = self._has_winners or _table_exists(spark, self.winners_path)
+        winners_all = (
+            spark.read.parquet(self.winners_path)
+            if self._has_winners
+            else spark.createDataFrame([], WINNER_SCHEMA)
         ).select(*PAGE_ORDER, *FACT_COLUMNS)
         retracted = winners_all.join(rejected, "fetch_id", "left_semi").select(*FACT_KEY)
         retracted = retracted.cache()
@@ -200,18 +211,19 @@ class ContinuousRefresh:
             winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("indicator_id").parquet(self.winners_path)
         )
+        self._has_winners = True
 
+        # The facts table is rebuilt from the base snapshot and the winners,
+        # neither of which is the table being replaced, so no staging copy.
         base = spark.read.parquet(self.base_path).select(*FACT_COLUMNS).where(F.col("indicator_id").isin(touched))
         facts = base.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti").unionByName(
             winners.select(*FACT_COLUMNS)
         )
-        staged_f = f"{self.root}/_staging/facts/batch_id={batch_id}"
-        facts.write.mode("overwrite").parquet(staged_f)
-        facts = spark.read.parquet(staged_f).select(*FACT_COLUMNS)
         (
-            facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            facts.repartition("indicator_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("indicator_id").parquet(self.facts_path)
         )
+        facts = spark.read.parquet(self.facts_path).select(*FACT_COLUMNS).where(F.col("indicator_id").isin(touched))
         ranked = ranking.ranked_all_indicators(facts, self.catalogue)
         (
             ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
