@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from yearpanel.functions import first_four_year
 
 LANDING_ORDER = ("landed_at", "fetch_id")
+# Observation columns that cleaning reads, besides the view's key and order.
+CLEANING_COLUMNS = ["country", "value"]
 
 
 def latest_by_key(df: DataFrame, keys: list, order: tuple = LANDING_ORDER) -> DataFrame:
@@ -30,13 +32,20 @@ def latest_by_key(df: DataFrame, keys: list, order: tuple = LANDING_ORDER) -> Da
     return grouped.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def source_view(observations: DataFrame) -> DataFrame:
+def source_view(observations: DataFrame, columns: list | None = None) -> DataFrame:
     """Per (indicator id, country code, date), both code and date non-null, the
-    observation of the latest landing (ties to the larger fetch id). All
-    observation columns are kept; a null or NaN value in the winner stands."""
-    keyed = observations.where(
-        F.col("countryiso3code").isNotNull() & F.col("date").isNotNull()
-    ).withColumn("_ind", F.col("indicator.id"))
+    observation of the latest landing (ties to the larger fetch id); a null or
+    NaN value in the winner stands.
+
+    ``columns`` limits the carried columns to what the caller needs (the key
+    and order columns are always kept); the aggregation buffer then holds
+    only those, which keeps the shuffle narrow.
+    """
+    keyed = observations.where(F.col("countryiso3code").isNotNull() & F.col("date").isNotNull())
+    if columns is not None:
+        keep = ["fetch_id", "landed_at", "indicator", "countryiso3code", "date"]
+        keyed = keyed.select(*keep, *[c for c in columns if c not in keep])
+    keyed = keyed.withColumn("_ind", F.col("indicator.id"))
     return latest_by_key(keyed, ["_ind", "countryiso3code", "date"]).drop("_ind")
 
 
@@ -59,7 +68,7 @@ def in_year_range(date: Column | str, lo: int, hi: int) -> Column:
 
 
 def extract_range(
-    observations: DataFrame, indicators: DataFrame, lo: int, hi: int
+    observations: DataFrame, indicators: DataFrame, lo: int, hi: int, columns: list | None = None
 ) -> DataFrame:
     """Source-view records of the given indicators for years ``lo`` to ``hi``.
 
@@ -68,7 +77,7 @@ def extract_range(
     shuffle.
     """
     rows = of_indicator(observations, indicators).where(in_year_range("date", lo, hi))
-    return source_view(rows)
+    return source_view(rows, columns)
 
 
 def parse_range(date_range: str) -> tuple[int, int]:

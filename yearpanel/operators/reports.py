@@ -200,7 +200,7 @@ def high_watermark(facts: DataFrame, column: str = "year") -> DataFrame:
 def coverage_by_indicator_year(observations: DataFrame, classification: DataFrame) -> DataFrame:
     """Share of classified economies that report a value per indicator and
     year, in the current source view."""
-    view = source_view(observations).where(is_digit_text("date"))
+    view = source_view(observations, columns=["value"]).where(is_digit_text("date"))
     rows = view.select(
         F.col("indicator.id").alias("indicator_id"),
         text_year("date").alias("year"),

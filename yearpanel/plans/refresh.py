@@ -89,7 +89,7 @@ def range_batch(panel: Panel, indicator_id: str, lo: int, hi: int) -> clean.Clea
     rejected-landing report are both computed from it, not from the landings.
     """
     t = panel.tables
-    view = stage(panel, landings.extract_range(t.observations, _ids(indicator_id, t.spark), lo, hi), "view")
+    view = stage(panel, landings.extract_range(t.observations, _ids(indicator_id, t.spark), lo, hi, landings.CLEANING_COLUMNS), "view")
     return clean.clean_enrich(view, t.economies)
 
 
@@ -188,7 +188,7 @@ def load_insert(spark: SparkSession, root: str) -> DataFrame:
     rows = landings.of_indicator(t.observations, _ids(ind, spark))
     if mark is not None:
         rows = rows.where(first_four_year("date") > mark)
-    batch = stage(panel, clean.clean_enrich(landings.source_view(rows), t.economies).rows, "batch")
+    batch = stage(panel, clean.clean_enrich(landings.source_view(rows, landings.CLEANING_COLUMNS), t.economies).rows, "batch")
     panel.store.insert(batch)
     return panel.store.read()
 
@@ -250,7 +250,7 @@ def refresh_watchlist(spark: SparkSession, root: str, list_name: str = "exports_
               "table_name": "exports_watchlist", "watchlist": list_name}
 
     def work():
-        view = landings.extract_range(t.observations, _ids(ind, spark), lo, hi)
+        view = landings.extract_range(t.observations, _ids(ind, spark), lo, hi, landings.CLEANING_COLUMNS)
         cleaned = clean.clean_watchlist(view, clean.watchlist_names(t.watchlist, list_name))
         if not cleaned.rejected.isEmpty():
             bad = [r.asDict() for r in cleaned.rejected.limit(5).collect()]
@@ -311,7 +311,7 @@ def refresh_catalogue(spark: SparkSession, root: str, pipeline_name: str = "moni
         ranges, (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
         "left_semi",
     )
-    view = stage(panel, landings.source_view(wanted), "catalogue_view")
+    view = stage(panel, landings.source_view(wanted, landings.CLEANING_COLUMNS), "catalogue_view")
     cleaned = clean.clean_enrich(view, t.economies, keep=("fetch_id",))
     batch = stage(panel, cleaned.rows, "catalogue_batch")
     bad_landings = cleaned.rejected.select("fetch_id").distinct()
@@ -386,7 +386,7 @@ def incremental_catch_up(spark: SparkSession, root: str, table_name: str = "gdp"
     if mark is not None:
         rows = rows.where(text_year("date") > mark)
     rows = rows.where(F.col("date") == text_year("date").cast("string"))
-    view = stage(panel, landings.source_view(rows), "catch_up_view")
+    view = stage(panel, landings.source_view(rows, landings.CLEANING_COLUMNS), "catch_up_view")
     cleaned = stage(panel, clean.clean_enrich(view, t.economies).rows, "catch_up")
     # At most one row per calendar year.
     per_year = {r["year"]: r["n"] for r in cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -153,7 +153,7 @@ def next_extract_ranges(spark: SparkSession, root: str) -> DataFrame:
         (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
         "left_semi",
     )
-    view = landings.source_view(wanted)
+    view = landings.source_view(wanted, columns=["value"])
     available = (
         view.where(is_usable_value("value"))
         .groupBy(F.col("indicator.id").alias("indicator_id"))
