@@ -261,7 +261,13 @@ def refresh_watchlist(spark: SparkSession, root: str, list_name: str = "exports_
     return watch.read()
 
 
-def refresh_catalogue(spark: SparkSession, root: str, pipeline_name: str = "monitor") -> DataFrame:
+def refresh_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental refresh of every active catalogue indicator, on a copy of
+    the stored facts and ledger; one report row per indicator."""
+    return refresh_all(Panel.open(spark, root))
+
+
+def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
     """Incremental refresh of every active catalogue indicator in one pass.
 
     All indicators are extracted, cleaned and upserted by the same few Spark
@@ -270,8 +276,8 @@ def refresh_catalogue(spark: SparkSession, root: str, pipeline_name: str = "moni
     of the write and its ledger row says ``fail``. Ranked tables of the
     succeeded indicators are rebuilt, one per table name.
     """
-    panel = Panel.open(spark, root)
     t = panel.tables
+    spark = t.spark
     lo0, hi0 = landings.parse_range(CONFIGURED_RANGE)
     marks = panel.store.read().groupBy("indicator_id").agg(F.max("year").alias("_mark"))
     plan = (
@@ -368,7 +374,12 @@ def refresh_catalogue(spark: SparkSession, root: str, pipeline_name: str = "moni
     )
 
 
-def incremental_catch_up(spark: SparkSession, root: str, table_name: str = "gdp", pipeline_name: str = "monitor") -> DataFrame:
+def incremental_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Catch ``gdp`` up year by year on a copy of the stored facts and ledger."""
+    return catch_up(Panel.open(spark, root), "gdp")
+
+
+def catch_up(panel: Panel, table_name: str, pipeline_name: str = "monitor") -> DataFrame:
     """Repeat incremental runs of one indicator until a run finds no usable
     rows; one report row per step (year and rows loaded).
 
@@ -378,8 +389,8 @@ def incremental_catch_up(spark: SparkSession, root: str, table_name: str = "gdp"
     years are upserted together (the steps touch disjoint years, so one upsert
     of their union equals the sequence of upserts).
     """
-    panel = Panel.open(spark, root)
     t = panel.tables
+    spark = t.spark
     ind = panel.indicator_id(table_name)
     mark = panel.stored_mark(ind)
     rows = landings.of_indicator(t.observations, _ids(ind, spark)).where(is_digit_text("date"))
