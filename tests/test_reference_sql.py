@@ -72,6 +72,8 @@ QUERIES = {
     "refresh_catalogue": refresh.refresh_catalogue,
     "load_dispatch": refresh.load_dispatch,
     "incremental_catch_up": refresh.incremental_catch_up,
+    "regional_rank_movers": reports.regional_rank_movers,
+    "stale_series": reports.stale_series,
 }
 
 SQL = reference_sql()

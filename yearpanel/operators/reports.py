@@ -244,3 +244,34 @@ def data_freshness_by_indicator(
         "indicator_id", "table_name", "active", "last_landed_at", "latest_source_year",
         "stored_year", (F.col("latest_source_year") - F.col("stored_year")).alias("lag_years"),
     )
+
+
+def regional_rank_movers(ranked: DataFrame) -> DataFrame:
+    """Change of each country's rank within its region from the previous
+    stored year (same indicator and region); positive means it moved up.
+    ``ranked`` holds rows of :func:`yearpanel.operators.ranking.ranked_rows`."""
+    base = ranked.select("indicator_id", "country_code", "region", "year", "rank_by_region")
+    w = Window.partitionBy("indicator_id", "country_code").orderBy("year")
+    prev = base.select(
+        "*",
+        F.lag("year").over(w).alias("_prev_year"),
+        F.lag("region").over(w).alias("_prev_region"),
+        F.lag("rank_by_region").over(w).alias("prev_rank_by_region"),
+    ).where((F.col("_prev_year") == F.col("year") - 1) & (F.col("_prev_region") == F.col("region")))
+    return prev.select(
+        "indicator_id", "country_code", "region", "year", "rank_by_region", "prev_rank_by_region",
+        (F.col("prev_rank_by_region") - F.col("rank_by_region")).alias("rank_change"),
+    )
+
+
+def stale_series(facts: DataFrame) -> DataFrame:
+    """Ranked-eligible series whose last stored year is behind the newest
+    stored year of their indicator: countries that stopped reporting."""
+    eligible = facts.where(is_ranked_region("region"))
+    series = eligible.groupBy("indicator_id", "country_code").agg(F.max("year").alias("last_year"))
+    newest = eligible.groupBy("indicator_id").agg(F.max("year").alias("indicator_last_year"))
+    joined = series.join(newest, "indicator_id")
+    return joined.where(F.col("last_year") < F.col("indicator_last_year")).select(
+        "indicator_id", "country_code", "last_year", "indicator_last_year",
+        (F.col("indicator_last_year") - F.col("last_year")).alias("years_behind"),
+    )

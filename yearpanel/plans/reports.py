@@ -291,3 +291,13 @@ def next_run_id(spark: SparkSession, root: str, new_name: str = "monitor_new") -
         spark.createDataFrame([(new_name,)], "pipeline_name string")
     )
     return next_run_ids(ledger, names)
+
+
+def regional_rank_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year change of every country's rank within its region."""
+    return reports.regional_rank_movers(ranking.ranked_rows(PanelTables(spark, root).facts))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    """Series that stopped before their indicator's newest stored year."""
+    return reports.stale_series(PanelTables(spark, root).facts)
