@@ -112,3 +112,11 @@ def test_quarantine_counts_identical_pages_once(spark):
     df = pages(spark, [(5, 1, 429, err), (5, 1, 429, err), (5, 2, 200, "[{")])
     got = sorted((r.page, r.reason) for r in P.page_quarantine(df).collect())
     assert got == [(1, "status"), (2, "malformed")]
+
+
+def test_flatten_records_names_leaves_with_dots(spark):
+    df = pages(spark, [(1, 1, 200, page_body([record(code="AAA")]))])
+    flat = P.flatten_records(P.page_decode(df).rows)
+    assert "indicator.id" in flat.columns and "country.value" in flat.columns
+    row = flat.select("`indicator.id`", "`country.value`", "countryiso3code").first()
+    assert tuple(row) == ("NA.GDP", "Somewhere", "AAA")

@@ -67,3 +67,15 @@ def test_sql_definition_matches_builder(spark):
     cat = spark.table("catalogue")
     via_builder = [tuple(r) for r in ranking.order_output(ranking.ranked_table(f, cat, "gdp")).collect()]
     assert via_sql == via_builder
+
+
+def test_sql_file_definition_overrides_builder(spark, scratch):
+    from yearpanel.plans.ranked import materialize_definition
+
+    f = facts(spark, ROWS)
+    cat = spark.createDataFrame([("I", "gdp")], "indicator_id string, table_name string")
+    with open(f"{scratch}/gdp_ranked.sql", "w", encoding="utf-8") as out:
+        out.write(ranking.ranked_table_sql("gdp"))
+    via_file = materialize_definition(spark, f, cat, "gdp", f"{scratch}/a", definitions=scratch)
+    via_builder = materialize_definition(spark, f, cat, "gdp", f"{scratch}/b")
+    assert [tuple(r) for r in via_file.collect()] == [tuple(r) for r in via_builder.collect()]

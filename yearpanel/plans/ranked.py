@@ -3,11 +3,15 @@ the run's workspace, and read it back in publication order."""
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.operators import ranking
 from yearpanel.plans.store import materialize
+from yearpanel.sources.sql import run_sql
 from yearpanel.session import Workspace
 from yearpanel.sources.tables import PanelTables
 
@@ -15,8 +19,33 @@ from yearpanel.sources.tables import PanelTables
 def publish_ranked(facts: DataFrame, catalogue: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the ranked table of ``name`` at ``path`` and return it ordered by
     year, then country code."""
-    materialize(ranking.ranked_table(facts, catalogue, name), path)
-    spark = facts.sparkSession
+    return materialize_definition(facts.sparkSession, facts, catalogue, name, path)
+
+
+def materialize_definition(
+    spark: SparkSession,
+    facts: DataFrame,
+    catalogue: DataFrame,
+    name: str,
+    path: str,
+    definitions: str | None = None,
+) -> DataFrame:
+    """Replace the ranked table of ``name`` at ``path`` and read it back.
+
+    When ``definitions`` names a folder holding ``<name>_ranked.sql``, that
+    statement is run (over the views ``facts`` and ``catalogue``) instead of
+    the built-in ranking; any catalogue name works either way.
+    """
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        raise ValueError(f"not a table name: {name!r}")
+    sql_file = os.path.join(definitions, f"{name}_ranked.sql") if definitions else None
+    if sql_file and os.path.exists(sql_file):
+        with open(sql_file, encoding="utf-8") as f:
+            text = f.read()
+        df = run_sql(spark, text, views={"facts": facts, "catalogue": catalogue})
+    else:
+        df = ranking.ranked_table(facts, catalogue, name)
+    materialize(df, path)
     return ranking.order_output(spark.read.parquet(path))
 
 

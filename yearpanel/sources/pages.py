@@ -211,3 +211,26 @@ def decode_usable_pages(pages: DataFrame, keep: bool = False) -> Decoded:
         *PAGE_COLUMNS, reason.alias("reason")
     )
     return Decoded(rows, bad, parsed if keep else None)
+
+
+def flatten_records(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Flatten nested struct columns into ``parent.child`` columns, one level
+    per separator, keeping other columns as they are. Driven by the schema,
+    so it needs no pass over the data."""
+
+    def leaves(field, prefix):
+        if isinstance(field.dataType, T.StructType):
+            out = []
+            for child in field.dataType.fields:
+                out.extend(leaves(child, prefix + [child.name]))
+            return out
+        return [prefix]
+
+    cols = []
+    for field in df.schema.fields:
+        for path in leaves(field, [field.name]):
+            ref = F.col(path[0])
+            for part in path[1:]:
+                ref = ref.getField(part)
+            cols.append(ref.alias(sep.join(path)))
+    return df.select(*cols)
