@@ -44,11 +44,27 @@ def latest_landing_per_key(observations: DataFrame) -> DataFrame:
 
 def value_revisions(observations: DataFrame) -> DataFrame:
     """Keys whose value changed between landings, with the first and latest
-    value."""
+    value.
+
+    A key has two or more distinct values exactly when its smallest and
+    largest value differ, which a hash aggregation over fixed-width columns
+    finds in one pass. The exact distinct counts and the first and latest
+    rows are then computed for those keys only, so the expensive aggregation
+    sees a small share of the landings.
+    """
     rows = observations.where(
         F.col("countryiso3code").isNotNull() & F.col("date").isNotNull() & is_usable_value("value")
+    ).select(
+        F.col("indicator.id").alias("indicator_id"), "countryiso3code", "date", "fetch_id", "landed_at", "value"
+    )
+    keys = ["indicator_id", "countryiso3code", "date"]
+    revised = (
+        rows.groupBy(*keys)
+        .agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .select(*keys)
     )
-    g = rows.groupBy(F.col("indicator.id").alias("indicator_id"), "countryiso3code", "date").agg(
+    g = rows.join(revised, keys, "left_semi").groupBy(*keys).agg(
         F.count_distinct("fetch_id").alias("landings"),
         F.count_distinct("value").alias("distinct_values"),
         F.min(F.struct("landed_at", "fetch_id", "value")).alias("_first"),

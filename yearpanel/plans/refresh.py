@@ -21,7 +21,7 @@ from yearpanel.functions import first_four_year, is_digit_text, text_year
 from yearpanel.operators import clean, landings, ranking
 from yearpanel.plans.ledger import RunLedger
 from yearpanel.plans.store import FactTable, KeyViolation, copy_facts, key_problems, validate_mode
-from yearpanel.schemas import FACT_COLUMNS, WATCHLIST_FACT
+from yearpanel.schemas import WATCHLIST_FACT
 from yearpanel.session import Workspace
 from yearpanel.sources.pages import ingest_pages, page_quarantine
 from yearpanel.sources.tables import PanelTables
