@@ -100,3 +100,17 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     t = PanelTables(spark, f"{data_dir}/sf0.01")
     plan = plan_text(report_ops.coverage_by_indicator_year(t.observations, t.economies))
     assert "unit:string" not in plan and "obs_status" not in plan
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from([0.0, -3.0, 1.5, 1.5, 2.0, 9.0, float("nan")]),
+                          st.floats(-1e6, 1e6, allow_nan=False)), min_size=0, max_size=40),
+       st.sampled_from([1, 3, 8]))
+def test_global_rank_matches_brute_force(spark, values, buckets):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    got = {r.id: r.rk for r in ranking.global_rank_desc(df, "v", "rk", buckets=buckets).collect()}
+    expected = {
+        i: (None if v is None else 1 + sum(_greater(w, v) for w in values if w is not None))
+        for i, v in enumerate(values)
+    }
+    assert got == expected

@@ -186,3 +186,38 @@ WHERE region <> 'nan'
   AND indicator_id IN (SELECT indicator_id FROM catalogue WHERE table_name = '{name}')
 ORDER BY year, country_code
 """
+
+
+def global_rank_desc(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+    """``1 + number of rows with a greater value`` over the whole frame
+    (ties share a rank, gaps follow; NaN counts as the greatest number; null
+    values get a null rank), without a single-partition window.
+
+    Values are cut into ranges by approximate quantiles (one small aggregate;
+    the cut points are read on the driver); equal values always fall in the
+    same range. Each range is ranked on its own (a window
+    partitioned by range) and offset by the row counts of the ranges above
+    it, which form a table of at most ``buckets`` rows.
+    """
+    v = F.col(value)
+    ranked_part = df.where(v.isNotNull())
+    finite = ranked_part.where(~F.isnan(v))
+    probs = [i / buckets for i in range(1, buckets)]
+    # At most buckets - 1 cut points, read once on the driver.
+    cuts = finite.agg(F.percentile_approx(v, probs, 10000)).first()[0] if probs else None
+    cut_array = F.array(*[F.lit(float(c)) for c in (cuts or [])]).cast("array<double>")
+    # Range index: NaN above every number; otherwise how many cuts are <= v.
+    bucket = F.when(F.isnan(v), F.lit(buckets)).otherwise(F.size(F.filter(cut_array, lambda c: c <= v)))
+    tagged = ranked_part.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # At most buckets + 1 rows: a window over them is bounded by construction.
+    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(v.desc())
+    ranked = (
+        tagged.join(F.broadcast(offsets), "_bucket")
+        .withColumn(out, (F.rank().over(within) + F.col("_offset")).cast("long"))
+        .drop("_bucket", "_offset")
+    )
+    missing = df.where(v.isNull()).withColumn(out, F.lit(None).cast("long"))
+    return ranked.unionByName(missing)

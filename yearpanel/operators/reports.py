@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions import is_digit_text, is_ranked_region, is_usable_value, text_year
 from yearpanel.operators.landings import source_view
+from yearpanel.operators.ranking import global_rank_desc
 
 MONITORED = ("unemployment", "cpi", "gdp", "exports", "industrial")
 
@@ -79,11 +80,8 @@ def industrial_change_by_country(eligible: DataFrame) -> DataFrame:
 
 def fastest_cpi_growth(eligible: DataFrame) -> DataFrame:
     """Consumer price growth between each country's first and last stored year,
-    ranked largest first.
-
-    The ranking window spans all countries; its input is one row per country,
-    so it is bounded by the classification, not by the data.
-    """
+    ranked largest first across all countries (a distributed rank, see
+    :func:`yearpanel.operators.ranking.global_rank_desc`)."""
     fl = first_and_last(eligible)
     growth = F.when(
         (F.col("first_value") != 0) & (F.col("first_year") != F.col("last_year")),
@@ -94,9 +92,8 @@ def fastest_cpi_growth(eligible: DataFrame) -> DataFrame:
         F.col("first_value").alias("first_cpi"), F.col("last_value").alias("last_cpi"),
         growth.alias("growth"),
     )
-    w = Window.orderBy(F.col("growth").desc_nulls_last())
-    return g.select(
-        "*", F.when(F.col("growth").isNotNull(), F.rank().over(w).cast("long")).alias("growth_rank")
+    return global_rank_desc(g, "growth", "growth_rank").select(
+        "country_code", "first_year", "last_year", "first_cpi", "last_cpi", "growth", "growth_rank"
     )
 
 
