@@ -75,3 +75,22 @@ def test_refresh_stream_equals_batch_and_retracts_rejected_requests(spark, scrat
     everything = spark.read.schema(API_PAGE).parquet(f"{landing}/*")
     expected = refreshed_facts_batch(everything, stored, dim)
     assert_same_rows(job.facts().collect(), expected.collect())
+
+
+def test_long_running_refresh_picks_up_new_files(spark, scratch):
+    landing = f"{scratch}/landing"
+    stored = facts(spark, [("NA.GDP", 2021, "AAA", 0.5, "North")])
+    dim = economies(spark, [("AAA", "North"), ("BBB", "South"), ("CCC", "South")])
+    cat = spark.createDataFrame([("NA.GDP", "gdp")], "indicator_id string, table_name string")
+    job = ContinuousRefresh(spark, stored, dim, cat, f"{scratch}/out", f"{scratch}/chk")
+    job.initialize()
+    _land(_first_batch(spark), landing, "part1")
+    query = job.start(page_stream(spark, f"{landing}/*"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land(_second_batch(spark), landing, "part2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    values = {(r.year, r.country_code): r.value for r in job.facts().collect()}
+    assert values[(2021, "CCC")] == 3.0 and values[(2021, "AAA")] == 1.0

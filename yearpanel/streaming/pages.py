@@ -77,16 +77,21 @@ class PageDecodeStream:
         decoded.rejected.write.mode("overwrite").parquet(_batch_folder(self.quarantine, batch_id))
         decoded.release()
 
-    def run(self, pages: DataFrame) -> None:
-        """Process everything available, then stop (restartable)."""
-        query = (
+    def _writer(self, pages: DataFrame):
+        return (
             distinct_pages(pages)
             .writeStream.foreachBatch(self._write)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+
+    def run(self, pages: DataFrame) -> None:
+        """Process everything available, then stop (restartable)."""
+        self._writer(pages).trigger(availableNow=True).start().awaitTermination()
+
+    def start(self, pages: DataFrame, interval: str = "1 minute"):
+        """Keep decoding as pages land, one micro-batch per ``interval``;
+        returns the running query."""
+        return self._writer(pages).trigger(processingTime=interval).start()
 
     def rows(self) -> DataFrame:
         df = self.spark.read.parquet(self.raw)
@@ -230,15 +235,17 @@ class ContinuousRefresh:
             .partitionBy("table_name").parquet(self.ranked_path)
         )
 
+    def _writer(self, pages: DataFrame):
+        return pages.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint)
+
     def run(self, pages: DataFrame) -> None:
         """Apply everything available, then stop (restartable)."""
-        query = (
-            pages.writeStream.foreachBatch(self._apply)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        self._writer(pages).trigger(availableNow=True).start().awaitTermination()
+
+    def start(self, pages: DataFrame, interval: str = "1 minute"):
+        """Keep the facts current as pages land, one micro-batch per
+        ``interval``; returns the running query."""
+        return self._writer(pages).trigger(processingTime=interval).start()
 
     def facts(self) -> DataFrame:
         return self.spark.read.parquet(self.facts_path).select(*FACT_COLUMNS)
