@@ -174,3 +174,56 @@ def test_continuous_refresh_equals_batch(spark, data_dir):
     got = streams.continuous_refresh(spark, root)
     expected = refreshed_facts_batch(t.api_pages, t.facts, t.economies)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def _python_refresh(pages, stored, classification):
+    """Brute-force continuous refresh: usable pages, request rejection on
+    non-year dates, latest page per fact key, upsert into the stored rows."""
+    regions = {}
+    for code, region in classification:
+        if code:
+            regions.setdefault(code, region)
+    records = []
+    for fetch_id, page, status, fetched_at, body in {tuple(p) for p in pages}:
+        if status != 200:
+            continue
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, list) or len(doc) < 2 or not doc[1]:
+            continue
+        for item, rec in enumerate(doc[1], start=1):
+            value, date = rec.get("value"), rec.get("date")
+            if date is None or value is None or (isinstance(value, float) and math.isnan(value)):
+                continue
+            records.append((fetched_at, fetch_id, page, item, rec))
+    rejected = {r[1] for r in records if not r[4]["date"].isdigit()}
+    best = {}
+    for order in records:
+        fetched_at, fetch_id, page, item, rec = order
+        code = rec.get("countryiso3code")
+        if fetch_id in rejected or code not in regions:
+            continue
+        key = (rec["indicator"]["id"], int(rec["date"]), code)
+        if key not in best or order[:4] > best[key][:4]:
+            best[key] = order
+    out = {(r[3], r[0], r[1]): r for r in stored}
+    for (ind, year, code), (_, _, _, _, rec) in best.items():
+        out[(ind, year, code)] = (
+            year, code, rec["country"]["value"], ind, rec["indicator"]["value"], float(rec["value"]), regions[code],
+        )
+    return list(out.values())
+
+
+def test_continuous_refresh_matches_brute_force(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    t = PanelTables(spark, root)
+    pages = [(p.fetch_id, p.page, p.status, p.fetched_at, p.body) for p in t.api_pages.collect()]
+    stored = [tuple(r) for r in t.facts.select(
+        "year", "country_code", "country_name", "indicator_id", "indicator_value", "value", "region"
+    ).collect()]
+    classification = [(r.code, r.region) for r in t.economies.collect()]
+    expected = _python_refresh(pages, stored, classification)
+    got = streams.continuous_refresh(spark, root).collect()
+    assert_same_rows(got, expected)
