@@ -227,3 +227,10 @@ def test_continuous_refresh_matches_brute_force(spark, data_dir):
     expected = _python_refresh(pages, stored, classification)
     got = streams.continuous_refresh(spark, root).collect()
     assert_same_rows(got, expected)
+
+
+def test_command_line_runs_a_named_query(spark, data_dir, scratch):
+    from yearpanel.__main__ import main
+
+    main(["plans.reports:high_watermark", f"{data_dir}/sf0.001", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() > 0

@@ -86,3 +86,11 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     t.upsert(facts(spark, BATCH))
     plan = plan_text(t.read().where(F.col("indicator_id") == "J"))
     assert "PartitionFilters: [isnotnull(indicator_id" in plan
+
+
+def test_open_existing_table_sees_its_rows(spark):
+    t = _table(spark)
+    again = FactTable.open(spark, t.path, t.workspace)
+    assert again.exists() and _rows(again) == _rows(t)
+    missing = FactTable.open(spark, t.workspace.path("nothing"), t.workspace)
+    assert not missing.exists() and missing.read().count() == 0

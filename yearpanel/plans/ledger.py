@@ -53,6 +53,15 @@ class RunLedger:
         self.clock = clock
         self._exists = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, clock: Callable[[], datetime] = utc_now) -> "RunLedger":
+        """A handle on the ledger at ``path``, which may already hold rows."""
+        from yearpanel.plans.store import _has_parquet
+
+        ledger = cls(spark, path, clock)
+        ledger._exists = _has_parquet(spark, path)
+        return ledger
+
     def seed(self, rows: DataFrame) -> "RunLedger":
         """Start the ledger from existing rows (for example an earlier ledger)."""
         rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.path)

@@ -41,6 +41,7 @@ class Panel:
     workspace: Workspace
     store: FactTable
     ledger: RunLedger
+    ranked_root: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, seed_ledger: bool = True) -> "Panel":
@@ -66,6 +67,10 @@ class Panel:
         )
 
     def ranked_path(self, table_name: str) -> str:
+        """Where the ranked table of ``table_name`` lives: under ``ranked_root``
+        when set, else in the run's workspace."""
+        if self.ranked_root:
+            return f"{self.ranked_root.rstrip('/')}/{table_name}_ranked"
         return self.workspace.path(f"{table_name}_ranked")
 
     def rebuild_ranked(self, table_name: str) -> str:
@@ -351,7 +356,7 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
             ranked.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name")
-            .parquet(panel.workspace.path("ranked_by_name"))
+            .parquet(panel.ranked_path("all"))
         )
     closed = panel.ledger.clock()
     panel.ledger.append([

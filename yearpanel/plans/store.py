@@ -18,6 +18,7 @@ partition; one writer per table is assumed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,14 @@ from yearpanel.session import Workspace
 LOAD_MODES = ("insert", "upsert", "overwrite")
 
 
+def _has_parquet(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 class KeyViolation(ValueError):
     """A batch breaks the table's key; nothing was written."""
 
@@ -77,6 +86,13 @@ class FactTable:
         self.partition_col = partition_col
         self._exists = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, workspace: Workspace, **kwargs) -> "FactTable":
+        """A handle on the table at ``path``, which may already hold rows."""
+        table = cls(spark, path, workspace, **kwargs)
+        table._exists = _has_parquet(spark, path)
+        return table
+
     # -- reading ---------------------------------------------------------
     def exists(self) -> bool:
         return self._exists
