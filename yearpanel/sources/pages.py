@@ -44,30 +44,29 @@ class Decoded:
             self.cached.unpersist()
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add page flags and the parsed record list.
+def parse_pages(pages: DataFrame, with_records: bool = True) -> DataFrame:
+    """Add page flags and, with ``with_records``, the parsed record list.
 
     * ``valid``   -- the body is a JSON array;
     * ``is_end``  -- a valid body with fewer than two elements or an empty or
       null element 1 (the end of data);
     * ``records`` -- element 1 as ``array<record>`` (null when absent).
+
+    The first parse splits the body into its elements as compact JSON text,
+    so the end-of-data test reads element 1's text and needs no second parse;
+    records are parsed only when asked for.
     """
     parts = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
-    records = F.from_json(F.element_at(F.col("_parts"), 2), T.ArrayType(FEED_RECORD))
-    return (
+    second = F.when(F.size(F.col("_parts")) >= 2, F.element_at(F.col("_parts"), 2))
+    has_list = second.isNotNull() & second.startswith("[") & (second != F.lit("[]"))
+    out = (
         pages.withColumn("_parts", parts)
         .withColumn("valid", F.col("_parts").isNotNull())
-        .withColumn(
-            "records",
-            F.when(F.size(F.col("_parts")) >= 2, records),
-        )
-        .withColumn(
-            "is_end",
-            F.col("valid")
-            & (F.col("records").isNull() | (F.size(F.col("records")) == 0)),
-        )
-        .drop("_parts")
+        .withColumn("is_end", F.col("valid") & ~F.coalesce(has_list, F.lit(False)))
     )
+    if with_records:
+        out = out.withColumn("records", F.when(has_list, F.from_json(second, T.ArrayType(FEED_RECORD))))
+    return out.drop("_parts")
 
 
 def body_hash(col: str = "body"):
@@ -98,7 +97,7 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     """Pages that cannot be used: a non-200 status (reason ``status``) or a
     200 page whose body is not valid JSON (``malformed``). End-of-data pages
     are not bad. Identical page rows count once."""
-    parsed = parse_pages(pages)
+    parsed = parse_pages(pages, with_records=False)
     reason = F.when(F.col("status") != 200, F.lit("status")).when(~F.col("valid"), F.lit("malformed"))
     return (
         parsed.select("fetch_id", "page", "status", reason.alias("reason"), "fetched_at")
@@ -110,7 +109,7 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
 def page_cutoff(pages: DataFrame) -> DataFrame:
     """Per request, the pages before its first bad page (failed status, invalid
     JSON, or an end-of-data page); all pages when none is bad."""
-    parsed = parse_pages(pages)
+    parsed = parse_pages(pages, with_records=False)
     bad = (F.col("status") != 200) | ~F.col("valid") | F.col("is_end")
     narrow = parsed.select(*PAGE_COLUMNS, bad.alias("bad")).distinct()
     cut = narrow.groupBy("fetch_id").agg(F.min(F.when(F.col("bad"), F.col("page"))).alias("_cut"))
@@ -140,7 +139,7 @@ def paged_source(pages: DataFrame) -> Decoded:
     error answer with a one-element body ends the data.
     """
     distinct = pages.select(*PAGE_COLUMNS, "body").distinct()
-    parsed = parse_pages(distinct)
+    parsed = parse_pages(distinct, with_records=False)
     narrow = parsed.select("fetch_id", "page", "status", "valid", "is_end")
     bounds_all = narrow.groupBy("fetch_id").agg(
         F.min(F.when(F.col("is_end"), F.col("page"))).alias("end_page")
