@@ -94,3 +94,22 @@ def test_long_running_refresh_picks_up_new_files(spark, scratch):
         query.stop()
     values = {(r.year, r.country_code): r.value for r in job.facts().collect()}
     assert values[(2021, "CCC")] == 3.0 and values[(2021, "AAA")] == 1.0
+
+
+def test_refresh_restarts_with_a_new_job_object(spark, scratch):
+    landing = f"{scratch}/landing"
+    stored = facts(spark, [("NA.GDP", 2021, "AAA", 0.5, "North")])
+    dim = economies(spark, [("AAA", "North"), ("BBB", "South"), ("CCC", "South"), ("DDD", "North")])
+    cat = spark.createDataFrame([("NA.GDP", "gdp")], "indicator_id string, table_name string")
+
+    def job():
+        return ContinuousRefresh(spark, stored, dim, cat, f"{scratch}/out", f"{scratch}/chk")
+
+    first = job()
+    first.initialize(snapshot=False)
+    _land(_first_batch(spark), landing, "part1")
+    first.run(page_stream(spark, f"{landing}/*"))
+    _land(_second_batch(spark), landing, "part2")
+    job().run(page_stream(spark, f"{landing}/*"))
+    everything = spark.read.schema(API_PAGE).parquet(f"{landing}/*")
+    assert_same_rows(job().facts().collect(), refreshed_facts_batch(everything, stored, dim).collect())

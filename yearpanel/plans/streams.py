@@ -25,6 +25,7 @@ def continuous_refresh(spark: SparkSession, root: str) -> DataFrame:
     job = ContinuousRefresh(
         spark, t.facts, t.economies, t.catalogue, ws.path("refresh"), ws.path("_checkpoints", "refresh")
     )
-    job.initialize()
+    # The landed fact table is read-only, so it serves as the base directly.
+    job.initialize(snapshot=False)
     job.run(page_stream(spark, root, "api_pages.parquet"))
     return job.facts()

@@ -112,7 +112,9 @@ class ContinuousRefresh:
       partitioned by indicator;
     * ``ranked``     -- ranked rows of every touched indicator, by table name.
 
-    Each micro-batch rewrites only the indicators it touches, so its cost is
+    Call :meth:`initialize` once for a new ``out_dir``; a restart constructs
+    the job again over the same folders and calls :meth:`run` or
+    :meth:`start`. Each micro-batch rewrites only the indicators it touches, so its cost is
     bounded by those indicators' fact partitions plus the batch. A request
     rejected in a later batch than some of its pages retracts its earlier
     winners: only those keys are recomputed from the history. The end state
@@ -144,12 +146,27 @@ class ContinuousRefresh:
         self._has_winners = False
 
     # -- setup -----------------------------------------------------------------
-    def initialize(self) -> None:
-        """Snapshot the stored facts as the base and as the starting table."""
+    def initialize(self, snapshot: bool = True) -> None:
+        """Start the fact table from the stored facts.
+
+        With ``snapshot`` the stored facts are first copied as the base that
+        retractions restore from; pass ``False`` when the stored facts are a
+        read-only table that will not change while the stream runs.
+        """
         base = self._stored.select(*FACT_COLUMNS)
-        base.write.mode("overwrite").partitionBy("indicator_id").parquet(self.base_path)
-        snap = self.spark.read.parquet(self.base_path).select(*FACT_COLUMNS)
-        snap.write.mode("overwrite").partitionBy("indicator_id").parquet(self.facts_path)
+        if snapshot:
+            base.write.mode("overwrite").partitionBy("indicator_id").parquet(self.base_path)
+            base = self.spark.read.parquet(self.base_path).select(*FACT_COLUMNS)
+        base.repartition("indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(
+            self.facts_path
+        )
+
+    def _base(self) -> DataFrame:
+        """The stored rows retractions restore from: the snapshot when one was
+        taken, else the stored facts as given."""
+        if _table_exists(self.spark, self.base_path):
+            return self.spark.read.parquet(self.base_path).select(*FACT_COLUMNS)
+        return self._stored.select(*FACT_COLUMNS)
 
     # -- per batch -------------------------------------------------------------
     def _candidates(self, batch: DataFrame) -> DataFrame:
@@ -209,18 +226,24 @@ class ContinuousRefresh:
             old = old.join(retracted, list(FACT_KEY), "left_anti").unionByName(self._best(redo))
         retracted.unpersist()
         winners = self._best(old.unionByName(fresh))
-        staged_w = f"{self.root}/_staging/winners/batch_id={batch_id}"
-        winners.write.mode("overwrite").parquet(staged_w)
-        winners = spark.read.parquet(staged_w)
+        if self._has_winners:
+            # The new winners are computed from the table they replace: stage
+            # them first so a failed write cannot lose the old ones.
+            staged_w = f"{self.root}/_staging/winners/batch_id={batch_id}"
+            winners.write.mode("overwrite").parquet(staged_w)
+            winners = spark.read.parquet(staged_w)
         (
             winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("indicator_id").parquet(self.winners_path)
         )
         self._has_winners = True
+        winners = spark.read.parquet(self.winners_path).select(*PAGE_ORDER, *FACT_COLUMNS).where(
+            F.col("indicator_id").isin(touched)
+        )
 
         # The facts table is rebuilt from the base snapshot and the winners,
         # neither of which is the table being replaced, so no staging copy.
-        base = spark.read.parquet(self.base_path).select(*FACT_COLUMNS).where(F.col("indicator_id").isin(touched))
+        base = self._base().where(F.col("indicator_id").isin(touched))
         facts = base.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti").unionByName(
             winners.select(*FACT_COLUMNS)
         )
