@@ -209,9 +209,11 @@ class ContinuousRefresh:
             if self._has_winners
             else spark.createDataFrame([], WINNER_SCHEMA)
         ).select(*PAGE_ORDER, *FACT_COLUMNS)
+        # Winners taken from a request that is now rejected must be retracted;
+        # with no winners yet there is nothing to check.
         retracted = winners_all.join(rejected, "fetch_id", "left_semi").select(*FACT_KEY)
         retracted = retracted.cache()
-        has_retraction = not retracted.isEmpty()
+        has_retraction = self._has_winners and not retracted.isEmpty()
         touched_df = fresh.select("indicator_id").union(retracted.select("indicator_id")).distinct()
         touched = [r[0] for r in touched_df.collect()]
         if not touched:
