@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import facts
@@ -94,3 +96,23 @@ def test_open_existing_table_sees_its_rows(spark):
     assert again.exists() and _rows(again) == _rows(t)
     missing = FactTable.open(spark, t.workspace.path("nothing"), t.workspace)
     assert not missing.exists() and missing.read().count() == 0
+
+
+KEY = st.tuples(st.sampled_from(["I", "J", "K"]), st.integers(2019, 2021), st.sampled_from(["A", "B", "C"]))
+VALUE = st.one_of(st.none(), st.floats(-5, 5, allow_nan=False))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.dictionaries(KEY, VALUE, max_size=8), st.dictionaries(KEY, VALUE, max_size=6))
+def test_upsert_equals_dictionary_merge_and_is_idempotent(spark, stored, batch):
+    ws = Workspace(spark)
+    def rows(d):
+        return [(i, y, c, v, "R") for (i, y, c), v in d.items()]
+
+    table = FactTable(spark, ws.path("facts"), ws).create(facts(spark, rows(stored)))
+    table.upsert(facts(spark, rows(batch)))
+    merged = {**stored, **batch}
+    expected = sorted((i, y, c, v) for (i, y, c), v in merged.items())
+    assert _rows(table) == expected
+    table.upsert(facts(spark, rows(batch)))
+    assert _rows(table) == expected
