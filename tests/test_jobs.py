@@ -234,3 +234,17 @@ def test_command_line_runs_a_named_query(spark, data_dir, scratch):
 
     main(["plans.reports:high_watermark", f"{data_dir}/sf0.001", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_sql_binds_values_as_parameters(spark, scratch):
+    from yearpanel.sources.sql import execute_sql, run_sql
+
+    df = spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int")
+    # A value that would break the statement if it were pasted into the text.
+    hostile = "A' OR '1'='1"
+    assert run_sql(spark, "SELECT * FROM t WHERE k = :k", views={"t": df}, args={"k": hostile}).count() == 0
+    assert run_sql(spark, "SELECT * FROM t WHERE k = :k", views={"t": df}, args={"k": "A"}).count() == 1
+    execute_sql(spark, f"CREATE TABLE IF NOT EXISTS sql_probe (k STRING) USING parquet LOCATION '{scratch}/probe'")
+    execute_sql(spark, "INSERT INTO sql_probe VALUES (:k)", args={"k": "x"})
+    assert [r.k for r in spark.table("sql_probe").collect()] == ["x"]
+    spark.sql("DROP TABLE sql_probe")

@@ -23,5 +23,6 @@ def run_sql(
 
 
 def execute_sql(spark: SparkSession, text: str, args: dict | None = None) -> None:
-    """Run a statement for its effect (DDL or a write); no rows come back."""
-    spark.sql(text, args=args or {}).collect()
+    """Run a statement for its effect (DDL or an insert), which Spark executes
+    as soon as it is submitted; no rows are brought back."""
+    spark.sql(text, args=args or {})
