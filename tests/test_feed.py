@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from tests.builders import page_body, record
 from yearpanel.sources import feed
 from yearpanel.sources.pages import ingest_pages
@@ -33,8 +35,10 @@ def test_reads_every_page_until_end_of_data(spark, scratch):
         .option("date_range", "2020:2021")
         .option("requests_per_second", "100")
         .option("retries", "1")
+        .option("max_partitions", "1")
         .load()
     )
+    assert pages.select(F.spark_partition_id()).distinct().count() == 1
     got = sorted((r.date_range, r.page, r.status) for r in pages.collect())
     assert got == [("2020:2020", 1, 200), ("2020:2020", 2, 200), ("2020:2020", 3, 200), ("2021:2021", 1, 500)]
     decoded = ingest_pages(pages)

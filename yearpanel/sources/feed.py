@@ -1,8 +1,8 @@
 """Reading the paged JSON feed directly, as a Spark data source.
 
-Each request is one (indicator, year); requests are the source's input
-partitions, so pages are fetched on executors in parallel, while pages of one
-request are fetched in order (a page tells whether more follow). Output rows
+Each request is one (indicator, year); requests are spread over the source's
+input partitions, so pages are fetched on executors in parallel, while pages
+of one request are fetched in order (a page tells whether more follow). Output rows
 have the landed-page schema (``fetch_id, indicator, date_range, page, status,
 fetched_at, body``), so the page operators and the ingest job read them
 unchanged; landing them first and decoding later keeps the feed from being
@@ -17,6 +17,9 @@ Options:
 * ``transport`` -- ``http`` (default) or ``files``; ``files`` replays recorded
   answers from ``path``/``<indicator>/<first>-<last>/<page>.json``, each file
   holding ``{"status": ..., "body": ...}``;
+* ``max_partitions`` -- at most this many tasks fetch at once (requests are
+  spread over them), so the feed sees at most ``max_partitions`` times
+  ``requests_per_second`` requests per second;
 * ``per_page`` (default 1000), ``requests_per_second`` per task (default 2),
   ``timeout`` seconds (default 30), ``retries`` for transport errors and
   429/5xx answers (default 3), ``run`` -- a label mixed into the fetch ids.
@@ -40,13 +43,20 @@ from yearpanel.schemas import API_PAGE
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
-class FeedRequest(InputPartition):
+class FeedRequest:
     def __init__(self, indicator: str, date_range: str, fetch_id: int):
         self.indicator = indicator
         self.date_range = date_range
         self.fetch_id = fetch_id
 
 
+class FeedPartition(InputPartition):
+    """The requests one task fetches, one after another."""
+
+    def __init__(self, requests: list):
+        self.requests = requests
+
+
 def fetch_id_for(indicator: str, date_range: str, run: str) -> int:
     """A stable 63-bit id for one request of one run."""
     digest = hashlib.sha256(f"{run}|{indicator}|{date_range}".encode()).digest()
@@ -87,13 +97,16 @@ class PagedFeedReader(DataSourceReader):
         self.interval = 1.0 / float(options.get("requests_per_second", "2"))
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "3"))
+        self.max_partitions = int(options.get("max_partitions", "0"))
 
     def partitions(self):
-        return [
+        requests = [
             FeedRequest(ind, f"{y}:{y}", fetch_id_for(ind, f"{y}:{y}", self.run))
             for ind in self.indicators
             for y in self.years
         ]
+        n = min(len(requests), self.max_partitions or len(requests)) or 1
+        return [FeedPartition(requests[i::n]) for i in range(n)]
 
     def _get(self, request: FeedRequest, page: int):
         if self.transport == "files":
@@ -109,15 +122,19 @@ class PagedFeedReader(DataSourceReader):
         )
         return _http_get(url, self.timeout)
 
-    def read(self, partition: FeedRequest):
+    def read(self, partition: FeedPartition):
+        last_call = [0.0]
+        for request in partition.requests:
+            yield from self._read_request(request, last_call)
+
+    def _read_request(self, partition: FeedRequest, last_call: list):
         page = 1
-        last_call = 0.0
         while True:
             for attempt in range(self.retries + 1):
-                wait = self.interval - (time.monotonic() - last_call)
+                wait = self.interval - (time.monotonic() - last_call[0])
                 if wait > 0:
                     time.sleep(wait)
-                last_call = time.monotonic()
+                last_call[0] = time.monotonic()
                 try:
                     status, body = self._get(partition, page)
                 except OSError as err:
