@@ -50,6 +50,7 @@ def materialize_definition(
 
 
 def ranked_table_job(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Publish the ranked table of ``name`` into a fresh workspace and read it back."""
     t = PanelTables(spark, root)
     ws = Workspace(spark)
     return publish_ranked(t.facts, t.catalogue, name, ws.path(f"{name}_ranked"))
@@ -123,18 +124,22 @@ def order_output(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per ranked-eligible fact row, the mean over its indicator and year."""
     return ranking.avg_by_year(PanelTables(spark, root).facts)
 
 
 def avg_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Per ranked-eligible fact row, the mean over its indicator and region, all years pooled."""
     return ranking.avg_by_region(PanelTables(spark, root).facts)
 
 
 def rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every ranked-eligible row within its indicator and year, largest first."""
     return ranking.rank_by_year(PanelTables(spark, root).facts)
 
 
 def rank_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every ranked-eligible row within its indicator, year and region, largest first."""
     return ranking.rank_by_region(PanelTables(spark, root).facts)
 
 

@@ -84,6 +84,7 @@ class Panel:
 
 
 def _ids(indicator_id: str, spark: SparkSession) -> DataFrame:
+    """A one-row frame naming an indicator, for semi joins."""
     return spark.createDataFrame([(indicator_id,)], "indicator_id string")
 
 
@@ -94,7 +95,10 @@ def range_batch(panel: Panel, indicator_id: str, lo: int, hi: int) -> clean.Clea
     rejected-landing report are both computed from it, not from the landings.
     """
     t = panel.tables
-    view = stage(panel, landings.extract_range(t.observations, _ids(indicator_id, t.spark), lo, hi, landings.CLEANING_COLUMNS), "view")
+    extract = landings.extract_range(
+        t.observations, _ids(indicator_id, t.spark), lo, hi, landings.CLEANING_COLUMNS
+    )
+    view = stage(panel, extract, "view")
     return clean.clean_enrich(view, t.economies)
 
 
@@ -146,6 +150,7 @@ def refresh_indicator(
 
 
 def indicator_rows(panel: Panel, indicator_id: str) -> DataFrame:
+    """Stored rows of one indicator."""
     return panel.store.read().where(F.col("indicator_id") == indicator_id)
 
 
@@ -179,6 +184,7 @@ def ledger_append(spark: SparkSession, root: str, pipeline_name: str = "monitor_
 
 
 def _gdp_range_batch(panel: Panel) -> DataFrame:
+    """The cleaned ``gdp`` batch for the configured range, staged once."""
     lo, hi = landings.parse_range(CONFIGURED_RANGE)
     return stage(panel, range_batch(panel, panel.indicator_id("gdp"), lo, hi).rows, "batch")
 
@@ -193,7 +199,8 @@ def load_insert(spark: SparkSession, root: str) -> DataFrame:
     rows = landings.of_indicator(t.observations, _ids(ind, spark))
     if mark is not None:
         rows = rows.where(first_four_year("date") > mark)
-    batch = stage(panel, clean.clean_enrich(landings.source_view(rows, landings.CLEANING_COLUMNS), t.economies).rows, "batch")
+    view = landings.source_view(rows, landings.CLEANING_COLUMNS)
+    batch = stage(panel, clean.clean_enrich(view, t.economies).rows, "batch")
     panel.store.insert(batch)
     return panel.store.read()
 
@@ -360,7 +367,10 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
         )
     closed = panel.ledger.clock()
     panel.ledger.append([
-        (pipeline_name, run_ids[i], max(closed, started), status[i][0], json.dumps(configs[i], sort_keys=True), status[i][1])
+        (
+            pipeline_name, run_ids[i], max(closed, started), status[i][0],
+            json.dumps(configs[i], sort_keys=True), status[i][1],
+        )
         for i in run_ids
     ])
     report = spark.createDataFrame(
@@ -373,7 +383,10 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
         .join(last, "indicator_id", "left")
         .select(
             "indicator_id", "table_name", "date_range", "status",
-            F.when(F.col("status") == "success", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
+            F.when(F.col("status") == "success", F.coalesce(F.col("_n"), F.lit(0)))
+            .otherwise(F.lit(0))
+            .cast("long")
+            .alias("rows_loaded"),
             "last_year",
         )
     )

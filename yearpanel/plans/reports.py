@@ -19,6 +19,7 @@ CONFIGURED_RANGE = "2019:2021"
 
 
 def _eligible(t: PanelTables, name: str) -> DataFrame:
+    """Ranked-eligible stored facts of the catalogue's ``name``."""
     return ranking.exclude_aggregates(ranking.facts_of(t.facts, t.catalogue, name))
 
 
@@ -123,10 +124,12 @@ def extract_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator, the largest stored year (the mark incremental runs start after)."""
     return reports.high_watermark(PanelTables(spark, root).facts)
 
 
 def distinct_years(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct raw date texts of all landed observations, before cleaning."""
     return audits.distinct_years(PanelTables(spark, root).observations)
 
 
@@ -172,74 +175,91 @@ def next_extract_ranges(spark: SparkSession, root: str) -> DataFrame:
 # -- pages ------------------------------------------------------------------------
 
 def page_decode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every landed page, whatever its status."""
     return pages.page_decode(PanelTables(spark, root).api_pages).rows
 
 
 def page_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's pages before its first failed, malformed or end-of-data page."""
     return pages.page_cutoff(PanelTables(spark, root).api_pages)
 
 
 def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages that cannot be used, with the reason (status or malformed)."""
     return pages.page_quarantine(PanelTables(spark, root).api_pages)
 
 
 def paged_source(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's pages in order up to the end of data; requests with a bad page before it are dropped."""
     return pages.paged_source(PanelTables(spark, root).api_pages).rows
 
 
 # -- analyst reports ---------------------------------------------------------------
 
 def exports_change_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Change and percent change of each country's export index between consecutive stored years."""
     return reports.exports_change_by_year(_eligible(PanelTables(spark, root), "exports"))
 
 
 def industrial_change_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Industrial growth in each country's first and last stored year and the change between them."""
     return reports.industrial_change_by_country(_eligible(PanelTables(spark, root), "industrial"))
 
 
 def employment_extremes_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and region, the countries with the lowest and highest unemployment."""
     return reports.employment_extremes_by_region(_eligible(PanelTables(spark, root), "unemployment"))
 
 
 def fastest_cpi_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer price growth from each country's first to last stored year, ranked largest first."""
     return reports.fastest_cpi_growth(_eligible(PanelTables(spark, root), "cpi"))
 
 
 def indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of stored indicators over the country-years both report."""
     return correlation.indicator_correlation(PanelTables(spark, root).facts)
 
 
 def indicator_panel_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country and year with the five monitored indicators side by side."""
     t = PanelTables(spark, root)
     return reports.indicator_panel_wide(t.facts, t.catalogue)
 
 
 def yoy_change_all(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year change of every stored series where the previous year is stored."""
     return reports.yoy_change_all(PanelTables(spark, root).facts)
 
 
 def coverage_by_indicator_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of classified economies reporting a value, per indicator and year, in the source view."""
     t = PanelTables(spark, root)
     return reports.coverage_by_indicator_year(t.observations, t.economies)
 
 
 def year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Years missing inside each stored indicator-country series (they stall incremental runs)."""
     return reports.year_gaps(PanelTables(spark, root).facts)
 
 
 def regional_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator, region and year: countries, reporting countries, mean, minimum and maximum."""
     return reports.regional_yearly_summary(PanelTables(spark, root).facts)
 
 
 def approx_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile per indicator and year over ranked-eligible facts."""
     return reports.approx_quantiles_by_year(PanelTables(spark, root).facts)
 
 
 def approx_distinct_reporters(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct reporting country codes per indicator, over all landings."""
     return reports.approx_distinct_reporters(PanelTables(spark, root).observations)
 
 
 def data_freshness_by_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue indicator: last landing, newest source year, newest stored year and the lag."""
     t = PanelTables(spark, root)
     return reports.data_freshness_by_indicator(t.catalogue, t.observations, t.facts)
 
@@ -247,27 +267,33 @@ def data_freshness_by_indicator(spark: SparkSession, root: str) -> DataFrame:
 # -- audits -------------------------------------------------------------------------
 
 def indicator_label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each indicator's text labels as landed, with counts and first and last landing times."""
     return audits.indicator_label_history(PanelTables(spark, root).observations)
 
 
 def latest_landing_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The source view: per indicator, country code and date, the latest landing's record."""
     return audits.latest_landing_per_key(PanelTables(spark, root).observations)
 
 
 def value_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose value changed between landings, with the first and latest value."""
     return audits.value_revisions(PanelTables(spark, root).observations)
 
 
 def duplicate_landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landings written more than once, with their total and distinct row counts."""
     return audits.duplicate_landing_audit(PanelTables(spark, root).observations)
 
 
 def unmatched_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes of observations that the classification lacks (they drop in the region join)."""
     t = PanelTables(spark, root)
     return audits.unmatched_country_codes(t.observations, t.economies)
 
 
 def batch_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys occurring more than once within one landing's cleaned rows."""
     t = PanelTables(spark, root)
     return audits.batch_key_check(t.observations, t.economies)
 
@@ -275,10 +301,12 @@ def batch_key_check(spark: SparkSession, root: str) -> DataFrame:
 # -- ledger reports --------------------------------------------------------------
 
 def run_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per pipeline: runs succeeded, failed and unfinished, and ledger rows written twice."""
     return runs.run_outcome_summary(PanelTables(spark, root).ledger)
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end, outcome and duration of every finished run in the ledger."""
     return runs.run_durations(PanelTables(spark, root).ledger)
 
 
