@@ -216,8 +216,9 @@ def _python_refresh(pages, stored, classification):
     return list(out.values())
 
 
-def test_continuous_refresh_matches_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_continuous_refresh_matches_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     t = PanelTables(spark, root)
     pages = [(p.fetch_id, p.page, p.status, p.fetched_at, p.body) for p in t.api_pages.collect()]
     stored = [tuple(r) for r in t.facts.select(
