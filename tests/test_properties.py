@@ -114,3 +114,23 @@ def test_global_rank_matches_brute_force(spark, values, buckets):
         for i, v in enumerate(values)
     }
     assert got == expected
+
+
+READ_ONLY = [
+    "clean_enrich", "clean_watchlist", "region_join", "filter_countries", "cast_year", "extract_full",
+    "latest_landing_per_key", "value_revisions", "duplicate_landing_audit", "unmatched_country_codes",
+    "batch_key_check", "coverage_by_indicator_year", "data_freshness_by_indicator", "next_extract_ranges",
+    "indicator_panel_wide", "year_gaps", "yoy_change_all", "exports_change_by_year",
+    "industrial_change_by_country", "employment_extremes_by_region", "fastest_cpi_growth",
+    "regional_yearly_summary", "run_outcome_summary", "run_durations", "next_run_id",
+    "page_cutoff", "paged_source", "page_quarantine", "page_decode", "regional_rank_movers", "stale_series",
+]
+
+
+def test_no_query_plans_a_cross_join(spark, data_dir):
+    from yearpanel.plans import reports as named
+
+    root = f"{data_dir}/sf0.001"
+    for name in READ_ONLY:
+        plan = plan_text(getattr(named, name)(spark, root))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
