@@ -197,7 +197,9 @@ def high_watermark(facts: DataFrame, column: str = "year") -> DataFrame:
 def coverage_by_indicator_year(observations: DataFrame, classification: DataFrame) -> DataFrame:
     """Share of classified economies that report a value per indicator and
     year, in the current source view."""
-    view = source_view(observations, columns=["value"]).where(is_digit_text("date"))
+    # The date is part of the view's key, so filtering it first is exact and
+    # keeps non-year rows out of the shuffle.
+    view = source_view(observations.where(is_digit_text("date")), columns=["value"])
     rows = view.select(
         F.col("indicator.id").alias("indicator_id"),
         text_year("date").alias("year"),
