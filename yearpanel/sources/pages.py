@@ -11,9 +11,11 @@ feed's bare ``NaN`` numbers. A body is first split into its elements as text
 schema. No Python runs per row.
 
 A request is one ``fetch_id``. Identical page rows (a page landed twice) count
-once: duplicates are dropped on the narrow page columns plus a SHA-256 of the
-body wherever the body itself is not needed downstream, so bodies are not
-shuffled for deduplication.
+once. Where only page-level flags are needed (cutoff, quarantine), duplicates
+are dropped after parsing on the narrow page columns, so bodies are never
+shuffled; where records or bodies are needed (ingest, paged source), whole
+page rows are deduplicated before parsing; streams keep only the narrow
+columns and a SHA-256 of the body in their deduplication state.
 """
 
 from __future__ import annotations
@@ -117,19 +119,6 @@ def page_cutoff(pages: DataFrame) -> DataFrame:
     return kept.select(*PAGE_COLUMNS)
 
 
-def _request_bounds(parsed: DataFrame) -> DataFrame:
-    """Per request: the first end-of-data page, and the first failed page
-    (non-200 or invalid) with its reason. Narrow columns only."""
-    failed = (F.col("status") != 200) | ~F.col("valid")
-    reason = F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("malformed"))
-    return parsed.groupBy("fetch_id").agg(
-        F.min(F.when(F.col("is_end"), F.col("page"))).alias("end_page"),
-        F.min(F.when(failed, F.struct(F.col("page").alias("page"), reason.alias("reason")))).alias(
-            "first_failed"
-        ),
-    )
-
-
 def paged_source(pages: DataFrame) -> Decoded:
     """Every request's pages in page order up to, not including, the first
     end-of-data page. A request with a failed page before that end returns no
