@@ -249,3 +249,14 @@ def test_sql_binds_values_as_parameters(spark, scratch):
     execute_sql(spark, "INSERT INTO sql_probe VALUES (:k)", args={"k": "x"})
     assert [r.k for r in spark.table("sql_probe").collect()] == ["x"]
     spark.sql("DROP TABLE sql_probe")
+
+
+def test_views_for_sql_and_ranked_table_for_any_name(spark, data_dir):
+    from yearpanel.plans.ranked import materialize_named
+
+    root = f"{data_dir}/sf0.001"
+    PanelTables(spark, root).register_views()
+    n = spark.sql("SELECT count(*) AS n FROM indicator_facts").first().n
+    assert n == PanelTables(spark, root).facts.count()
+    cpi = materialize_named(spark, root, "cpi")
+    assert cpi.columns[4] == "cpi" and cpi.count() > 0
