@@ -113,3 +113,24 @@ def test_refresh_restarts_with_a_new_job_object(spark, scratch):
     job().run(page_stream(spark, f"{landing}/*"))
     everything = spark.read.schema(API_PAGE).parquet(f"{landing}/*")
     assert_same_rows(job().facts().collect(), refreshed_facts_batch(everything, stored, dim).collect())
+
+
+def test_retraction_of_every_winner_of_an_indicator(spark, scratch):
+    landing = f"{scratch}/landing"
+    stored = facts(spark, [("NA.GDP", 2021, "AAA", 0.5, "North")])
+    dim = economies(spark, [("AAA", "North")])
+    cat = spark.createDataFrame([("NA.GDP", "gdp"), ("NEW.IND", "fresh")], "indicator_id string, table_name string")
+    job = ContinuousRefresh(spark, stored, dim, cat, f"{scratch}/out", f"{scratch}/chk")
+    job.initialize()
+    first = pages(spark, [(9, 1, 200, page_body([record(ind="NEW.IND", code="AAA", value=2.0)]), 5)])
+    _land(first, landing, "part1")
+    job.run(page_stream(spark, f"{landing}/*"))
+    assert ("NEW.IND", 2021, "AAA") in {(r.indicator_id, r.year, r.country_code) for r in job.facts().collect()}
+    # The request's second page carries a quarterly date, so the request is rejected whole.
+    second = pages(spark, [(9, 2, 200, page_body([record(ind="NEW.IND", code="AAA", date="2021Q1", value=3.0)]), 6)])
+    _land(second, landing, "part2")
+    job.run(page_stream(spark, f"{landing}/*"))
+    keys = {(r.indicator_id, r.year, r.country_code): r.value for r in job.facts().collect()}
+    assert keys == {("NA.GDP", 2021, "AAA"): 0.5}
+    everything = spark.read.schema(API_PAGE).parquet(f"{landing}/*")
+    assert_same_rows(job.facts().collect(), refreshed_facts_batch(everything, stored, dim).collect())

@@ -27,6 +27,7 @@ WINNER_SCHEMA = (
     "fetched_at timestamp, fetch_id bigint, page int, item int, year int, country_code string, "
     "country_name string, indicator_id string, indicator_value string, value double, region string"
 )
+WINNER_TYPES = dict(part.strip().split(" ") for part in WINNER_SCHEMA.split(","))
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
@@ -54,6 +55,33 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# Characters Spark escapes as %XX in partition folder names.
+_PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _partition_folder(path: str, column: str, value: str) -> str:
+    escaped = "".join(
+        f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES or ord(ch) < 0x20 else ch for ch in value
+    )
+    return f"{path}/{column}={escaped}"
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Make the partitions ``values`` of the table at ``path`` hold exactly the
+    rows of ``df``: partitions with rows are replaced by a dynamic-overwrite
+    write; partitions left without rows are overwritten with an empty frame,
+    so no stale rows survive. Other partitions are untouched."""
+    present = {r[0] for r in df.select(column).distinct().collect()}
+    (
+        df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column).parquet(path)
+    )
+    empty = df.drop(column).limit(0)
+    for value in values:
+        if value not in present:
+            empty.write.mode("overwrite").parquet(_partition_folder(path, column, value))
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -227,7 +255,15 @@ class ContinuousRefresh:
             redo = self._clean(history, rejected).join(retracted, list(FACT_KEY), "left_semi")
             old = old.join(retracted, list(FACT_KEY), "left_anti").unionByName(self._best(redo))
         retracted.unpersist()
-        winners = self._best(old.unionByName(fresh))
+        # One marker row (null key, null fetch id) per touched indicator keeps
+        # its partition present, so a retraction that removes every winner of
+        # an indicator still replaces that partition. Readers skip markers.
+        markers = spark.createDataFrame([(i,) for i in touched], "indicator_id string").select(
+            *[F.lit(None).cast(WINNER_TYPES[c]).alias(c) for c in PAGE_ORDER],
+            *[(F.col("indicator_id") if c == "indicator_id" else F.lit(None).cast(WINNER_TYPES[c]).alias(c))
+              for c in FACT_COLUMNS],
+        )
+        winners = self._best(old.unionByName(fresh).unionByName(markers))
         if self._has_winners:
             # The new winners are computed from the table they replace: stage
             # them first so a failed write cannot lose the old ones.
@@ -235,12 +271,15 @@ class ContinuousRefresh:
             winners.write.mode("overwrite").parquet(staged_w)
             winners = spark.read.parquet(staged_w)
         (
-            winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            winners.repartition("indicator_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("indicator_id").parquet(self.winners_path)
         )
         self._has_winners = True
-        winners = spark.read.parquet(self.winners_path).select(*PAGE_ORDER, *FACT_COLUMNS).where(
-            F.col("indicator_id").isin(touched)
+        winners = (
+            spark.read.parquet(self.winners_path)
+            .select(*PAGE_ORDER, *FACT_COLUMNS)
+            .where(F.col("indicator_id").isin(touched) & F.col("fetch_id").isNotNull())
         )
 
         # The facts table is rebuilt from the base snapshot and the winners,
@@ -249,16 +288,15 @@ class ContinuousRefresh:
         facts = base.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti").unionByName(
             winners.select(*FACT_COLUMNS)
         )
-        (
-            facts.repartition("indicator_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("indicator_id").parquet(self.facts_path)
-        )
+        replace_partitions(facts, self.facts_path, "indicator_id", touched)
         facts = spark.read.parquet(self.facts_path).select(*FACT_COLUMNS).where(F.col("indicator_id").isin(touched))
         ranked = ranking.ranked_all_indicators(facts, self.catalogue)
-        (
-            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name").parquet(self.ranked_path)
-        )
+        names = [
+            r[0]
+            for r in self.catalogue.where(F.col("indicator_id").isin(touched)).select("table_name").collect()
+            if r[0] is not None
+        ]
+        replace_partitions(ranked, self.ranked_path, "table_name", names)
 
     def _writer(self, pages: DataFrame):
         return pages.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint)
