@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from yearpanel.functions import first_four_year, is_digit_text, text_year
 from yearpanel.operators import clean, landings, ranking
 from yearpanel.plans.ledger import RunLedger
-from yearpanel.plans.store import FactTable, KeyViolation, copy_facts, key_problems, validate_mode
+from yearpanel.plans.store import (
+    FactTable,
+    KeyViolation,
+    copy_facts,
+    key_problems,
+    replace_partitions,
+    validate_mode,
+)
 from yearpanel.schemas import WATCHLIST_FACT
 from yearpanel.session import Workspace
 from yearpanel.sources.pages import ingest_pages, page_quarantine
@@ -359,12 +366,7 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
         ranked = ranking.ranked_all_indicators(facts_now, t.catalogue).where(
             F.col("table_name").isin(succeeded)
         )
-        (
-            ranked.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(panel.ranked_path("all"))
-        )
+        replace_partitions(ranked, panel.ranked_path("all"), "table_name", succeeded)
     closed = panel.ledger.clock()
     panel.ledger.append([
         (

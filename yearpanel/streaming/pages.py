@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from yearpanel.functions import is_digit_text, is_usable_value, text_year
 from yearpanel.operators import ranking
 from yearpanel.operators.landings import latest_by_key
+from yearpanel.plans.store import replace_partitions
 from yearpanel.schemas import API_PAGE, FACT_COLUMNS, FACT_KEY
 from yearpanel.sources.classification import region_lookup
 from yearpanel.sources.pages import PAGE_COLUMNS, body_hash, decode_usable_pages
@@ -55,33 +56,6 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-# Characters Spark escapes as %XX in partition folder names.
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _partition_folder(path: str, column: str, value: str) -> str:
-    escaped = "".join(
-        f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES or ord(ch) < 0x20 else ch for ch in value
-    )
-    return f"{path}/{column}={escaped}"
-
-
-def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
-    """Make the partitions ``values`` of the table at ``path`` hold exactly the
-    rows of ``df``: partitions with rows are replaced by a dynamic-overwrite
-    write; partitions left without rows are overwritten with an empty frame,
-    so no stale rows survive. Other partitions are untouched."""
-    present = {r[0] for r in df.select(column).distinct().collect()}
-    (
-        df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column).parquet(path)
-    )
-    empty = df.drop(column).limit(0)
-    for value in values:
-        if value not in present:
-            empty.write.mode("overwrite").parquet(_partition_folder(path, column, value))
-
-
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
