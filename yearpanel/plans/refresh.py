@@ -148,7 +148,7 @@ def refresh_indicator(
             mark = panel.stored_mark(indicator_id)
             if mark is not None:
                 lo = hi = mark + 1
-        batch = stage(panel, range_batch(panel, indicator_id, lo, hi).rows, "batch")
+        batch = range_batch(panel, indicator_id, lo, hi).rows
         loaded = panel.store.upsert(batch)
         panel.rebuild_ranked(table_name)
         return {"range": landings.format_range(lo, hi), "rows_loaded": loaded}
@@ -191,9 +191,10 @@ def ledger_append(spark: SparkSession, root: str, pipeline_name: str = "monitor_
 
 
 def _gdp_range_batch(panel: Panel) -> DataFrame:
-    """The cleaned ``gdp`` batch for the configured range, staged once."""
+    """The cleaned ``gdp`` batch for the configured range, cleaned from the
+    staged source view."""
     lo, hi = landings.parse_range(CONFIGURED_RANGE)
-    return stage(panel, range_batch(panel, panel.indicator_id("gdp"), lo, hi).rows, "batch")
+    return range_batch(panel, panel.indicator_id("gdp"), lo, hi).rows
 
 
 def load_insert(spark: SparkSession, root: str) -> DataFrame:
