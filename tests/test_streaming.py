@@ -51,6 +51,8 @@ def test_decode_stream_resumes_without_double_counting(spark, scratch):
     expected = decode_usable_pages(everything).rows
     assert first == 3
     assert_same_rows(job.rows().select(*expected.columns).collect(), expected.collect())
+    quarantined = spark.read.parquet(job.quarantine).collect()
+    assert [(r.fetch_id, r.page, r.reason) for r in quarantined] == [(2, 1, "status")]
 
 
 def test_refresh_stream_equals_batch_and_retracts_rejected_requests(spark, scratch):
