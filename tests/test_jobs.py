@@ -260,3 +260,47 @@ def test_views_for_sql_and_ranked_table_for_any_name(spark, data_dir):
     assert n == PanelTables(spark, root).facts.count()
     cpi = materialize_named(spark, root, "cpi")
     assert cpi.columns[4] == "cpi" and cpi.count() > 0
+
+
+def _tiny_panel(spark, folder):
+    """Write a made-up panel: a gdp series (one date with a leading zero) and
+    an exports series whose landing also holds a quarterly date."""
+    from datetime import datetime
+
+    from tests.builders import economies, facts, obs
+
+    obs(spark, [
+        {"fetch_id": 5, "ind": "GDP", "code": "AAA", "name": "Endra", "date": "2021", "value": 1.0},
+        {"fetch_id": 6, "ind": "GDP", "code": "AAA", "name": "Endra", "date": "02021", "value": 2.0},
+        {"fetch_id": 7, "ind": "EXP", "code": "AAA", "name": "Endra", "date": "2020", "value": 3.0},
+        {"fetch_id": 7, "ind": "EXP", "code": "AAA", "name": "Endra", "date": "2021Q1", "value": 4.0},
+    ]).write.parquet(f"{folder}/observations.parquet")
+    economies(spark, [("AAA", "North")]).write.parquet(f"{folder}/economies.parquet")
+    facts(spark, [("GDP", 2019, "AAA", 0.5, "North")]).write.parquet(f"{folder}/indicator_facts.parquet")
+    when = datetime(2024, 1, 1)
+    spark.createDataFrame(
+        [("GDP", "gdp", "Output", "annual", True, None, when), ("EXP", "exports", "Exports", "annual", True, None, when)],
+        "indicator_id string, table_name string, label string, frequency string, active boolean, "
+        "source_note string, added_at timestamp",
+    ).write.parquet(f"{folder}/indicator_catalogue.parquet")
+    spark.createDataFrame([("exports_watch", "Endra", when)], "list_name string, country_name string, added_at timestamp") \
+        .write.parquet(f"{folder}/watchlist.parquet")
+    spark.createDataFrame([], "pipeline_name string, run_id int, timestamp timestamp, status string, config string, logs string") \
+        .write.parquet(f"{folder}/run_ledger.parquet")
+
+
+def test_one_failing_indicator_does_not_stop_the_others(spark, scratch):
+    _tiny_panel(spark, scratch)
+    report = {r.indicator_id: r for r in refresh.refresh_catalogue(spark, scratch).collect()}
+    # Exports holds a landing with a quarterly date: it fails alone.
+    assert report["EXP"].status == "fail" and report["EXP"].rows_loaded == 0
+    # gdp is stored up to 2019, so its incremental run asks for 2020 only,
+    # which the source lacks: it succeeds with nothing to load.
+    assert report["GDP"].date_range == "2020:2020"
+    assert report["GDP"].status == "success" and report["GDP"].rows_loaded == 0
+    assert report["GDP"].last_year == 2019
+    # The watchlist run fails on the quarterly date and writes nothing.
+    assert refresh.refresh_watchlist(spark, scratch).count() == 0
+    # A full gdp refresh loads 2021; '02021' is not a date in 2019:2021.
+    full = sorted((r.year, r.value) for r in refresh.refresh_indicator_full(spark, scratch).collect())
+    assert full == [(2019, 0.5), (2021, 1.0)]
