@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +28,11 @@ from yearpanel.sources.tables import table_path
 
 SAMPLES = 2
 #: Words whose lattices are drawn from at a time, and nodes that a worker keeps.
-PORTION = 150_000
-KEPT_NODES = 1_500_000
+PORTION = 300_000
+KEPT_NODES = 3_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = re.compile(r"\n| *[^ \n]+| +")
 
 
@@ -57,21 +57,32 @@ class PieceModel:
             if model.is_byte(i):
                 value = int(model.id_to_piece(i)[3:-1], 16)
                 self.byte_ids[value], self.bytes[i] = i, bytes([value])
-        #: piece text (spaces as spaces) -> (id, probability weight); a text that only
-        #: begins longer pieces has the id -1
-        self.pieces: dict[str, tuple[int, float]] = {}
+        pieces: dict[str, tuple[int, float]] = {}
         self.longest = 1
         for i in plain:
             text = model.id_to_piece(i).replace(_SPACE, " ")
             if " " in text.lstrip(" ") or "\n" in text:
                 raise ValueError(f"piece {i} spans several words")
             score = max(scores[i], min(usual))
-            self.pieces[text] = (i, 1 / (10 - score) if ranked else math.exp(score))
+            pieces[text] = (i, 1 / (10 - score) if ranked else math.exp(score))
             self.bytes[i] = text.encode()
             self.longest = max(self.longest, len(text))
-        for text in list(self.pieces):
+        self.least = min(weight for _, weight in pieces.values())
+        for text in list(pieces):
             for end in range(1, len(text)):
-                self.pieces.setdefault(text[:end], (-1, 0.0))
+                pieces.setdefault(text[:end], (-1, 0.0))
+        #: hashes of all pieces and of all beginnings of pieces, which have the id -1
+        hashed = sorted((self._hash(text), *found) for text, found in pieces.items())
+        self.keys = np.array([h for h, _, _ in hashed], np.uint64)
+        self.ids = np.array([i for _, i, _ in hashed], np.int64)
+        self.weights = np.array([w for _, _, w in hashed])
+
+    @staticmethod
+    def _hash(text: str) -> int:
+        out = 0
+        for character in text:
+            out = (out * int(_BASE) + ord(character)) % 2**64
+        return out
 
     def decode(self, ids) -> str:
         """Text of a segmentation; the space put before the text is taken off."""
@@ -81,64 +92,91 @@ class PieceModel:
 class Lattices:
     """Lattices of all words met so far, in flat arrays.
 
-    A node's edges lie together, likeliest first. ``share`` is an edge's probability given
-    its node, ``upto`` the sum over the node's edges so far. Node 0 ends a word."""
+    Every character of a word is a node, and node 0 ends all words. The edges of node
+    ``i`` are those from ``first[i]`` to ``first[i + 1]``, long pieces first. ``share`` is an
+    edge's probability given its node, ``upto`` the sum over the node's edges so far.
+    """
 
     def __init__(self, model: PieceModel):
         self.model, self.starts = model, {}
-        self.first, self.piece, self.to = array("i", [0]), array("i"), array("i")
-        self.share, self.upto = array("d"), array("d")
-        self._edge(-1, 0, 1.0, 1.0)
-
-    def _edge(self, piece: int, to: int, share: float, upto: float) -> None:
-        self.piece.append(piece)
-        self.to.append(to)
-        self.share.append(share)
-        self.upto.append(upto)
-
-    def _node(self, edges: list[tuple[float, int, int]], total: float) -> int:
-        self.first.append(len(self.piece))
-        edges.sort(reverse=True)
-        upto = 0.0
-        for weight, piece, to in edges:
-            upto += weight / total
-            self._edge(piece, to, weight / total, upto)
-        self.upto[-1] = 2.0  # the last edge takes what rounding leaves
-        return len(self.first) - 1
-
-    def start(self, word: str) -> int:
-        """Node where a word begins. Built from its end; ``mass`` is the total weight of
-        all segmentations from a place on."""
-        pieces, n = self.model.pieces, len(word)
-        nodes, mass = [0] * (n + 1), [1.0] * (n + 1)
-        for i in range(n - 1, -1, -1):
-            edges, total = [], 0.0
-            for j in range(i + 1, min(n, i + self.model.longest) + 1):
-                found = pieces.get(word[i:j])
-                if found is None:
-                    break
-                if found[0] >= 0:
-                    weight = found[1] * mass[j]
-                    total += weight
-                    edges.append((weight, found[0], nodes[j]))
-            if word[i] not in pieces or pieces[word[i]][0] < 0 or word[i] == _SPACE:
-                # no piece has this character: its bytes follow one another
-                node = nodes[i + 1]
-                raw = word[i].encode("utf-8", "replace")
-                for byte in reversed(raw[1:]):
-                    node = self._node([(1.0, self.model.byte_ids[byte], node)], 1.0)
-                edges = [(mass[i + 1], self.model.byte_ids[raw[0]], node)]
-                total = mass[i + 1]
-            nodes[i], mass[i] = self._node(edges, total), total
-            if total < 1e-150:
-                for j in range(i, min(n, i + self.model.longest) + 1):
-                    mass[j] *= 1e150
-        self.starts[word] = nodes[0]
-        return nodes[0]
-
-    def arrays(self):
-        kinds = ((self.first, np.int32), (self.piece, np.int32), (self.to, np.int32), (self.share, float), (self.upto, float))
-        return tuple(np.frombuffer(a, t) for a, t in kinds)
+        self.first, self.piece, self.to = np.array([0, 1], np.int32), np.array([-1], np.int32), np.zeros(1, np.int32)
+        self.share, self.upto = np.ones(1), np.full(1, 2.0)
+
+    def add(self, words: list[str]) -> None:
+        """Builds the lattices of new words, all at once."""
+        if not words:
+            return
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        text = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        n, ends, base = len(text), np.cumsum(lengths), len(self.first) - 1
+        left = np.repeat(ends, lengths) - np.arange(n)
+        at, size, piece, weight = self._pieces(text, left)
+
+        # a character without a piece of its own is spelled in bytes: its node leads on by
+        # the first byte, further nodes behind all characters hold the others
+        single = np.zeros(n, bool)
+        single[at[size == 1]] = True
+        spelled = np.flatnonzero(~single)
+        first_byte, detour, more = [], [], []
+        for place in spelled:
+            raw = chr(int(text[place])).encode("utf-8", "replace")
+            to = 0 if left[place] == 1 else base + place + 1
+            for byte in reversed(raw[1:]):
+                more.append((self.model.byte_ids[byte], to))
+                to = base + n + len(more) - 1
+            first_byte.append(self.model.byte_ids[raw[0]])
+            detour.append(to)
+        to = np.where(size == left[at], 0, base + at + size)
+        at, size = np.concatenate((at, spelled)), np.concatenate((size, np.ones(len(spelled), np.int64)))
+        piece = np.concatenate((piece, np.array(first_byte, np.int64)))
+        to = np.concatenate((to, np.array(detour, np.int64)))
+        weight = np.concatenate((weight, np.full(len(spelled), self.model.least)))
+
+        # total weight of all segmentations from each place on, from the ends of the words
+        order = np.argsort(left[at], kind="stable")
+        at, size, piece, to, weight = at[order], size[order], piece[order], to[order], weight[order]
+        total, share = np.zeros(n + 1), np.empty(len(at))
+        ahead = np.where(size == left[at], n, at + size)
+        follows = np.where(left[at] == 1, n, at + 1)
+        bounds = np.searchsorted(left[at], np.arange(1, lengths.max() + 2))
+        mass = np.zeros(n)
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            now = slice(begin, end)
+            share[now] = weight[now] * np.exp(total[ahead[now]] - total[follows[now]])
+            places, where = np.unique(at[now], return_inverse=True)
+            mass[places] = np.bincount(where, share[now])
+            total[places] = total[np.where(left[places] == 1, n, places + 1)] + np.log(mass[places])
+        share /= mass[at]
+
+        order = np.argsort(at * 64 + 63 - np.minimum(size, 63))
+        at, piece, to, share = at[order], piece[order], to[order], share[order]
+        counts = np.bincount(at, minlength=n)
+        sums = np.cumsum(share)
+        upto = sums - np.repeat(np.arange(n), counts)
+        upto[np.cumsum(counts) - 1] = 2.0  # the last edge takes what rounding leaves
+        counts = np.concatenate((counts, np.ones(len(more), np.int64)))
+        rest = np.array(more, np.int64).reshape(-1, 2)
+        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(counts))).astype(np.int32)
+        self.piece = np.concatenate((self.piece, piece, rest[:, 0])).astype(np.int32)
+        self.to = np.concatenate((self.to, to, rest[:, 1])).astype(np.int32)
+        self.share = np.concatenate((self.share, share, np.ones(len(more))))
+        self.upto = np.concatenate((self.upto, upto, np.full(len(more), 2.0)))
+        self.starts.update(zip(words, (base + ends - lengths).tolist()))
+
+    def _pieces(self, text: np.ndarray, left: np.ndarray):
+        """All pieces in the words: where each begins, its length, id and weight."""
+        model, found = self.model, []
+        live, key = np.arange(len(text)), np.zeros(len(text), np.uint64)
+        for size in range(1, model.longest + 1):
+            inside = left[live] >= size
+            live, key = live[inside], key[inside]
+            key = key * _BASE + text[live + size - 1]
+            row = np.minimum(np.searchsorted(model.keys, key), len(model.keys) - 1)
+            known = model.keys[row] == key
+            live, key, row = live[known], key[known], row[known]
+            whole = model.ids[row] >= 0
+            found.append((live[whole], np.full(whole.sum(), size), model.ids[row[whole]], model.weights[row[whole]]))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _uniform(seed: np.ndarray, path: int, word: np.ndarray, step: int, use: int) -> np.ndarray:
@@ -159,7 +197,7 @@ def _walk(lattices, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray, pa
     live = live[at > 0]
     at = at[live]
     while len(live):
-        edge = first[at].copy()
+        edge = first[at]
         u = _uniform(seeds[live], path, places[live], step, 0)
         more = np.flatnonzero(u > upto[edge])
         while len(more):
@@ -182,9 +220,9 @@ class Search:
     def __init__(self, lattices: Lattices, texts: list[list[str]], seeds: np.ndarray):
         self.texts, self.seeds = len(texts), seeds
         starts = lattices.starts
-        flat = [starts[w] if w in starts else lattices.start(w) for words in texts for w in words]
-        self.arrays = lattices.arrays()
-        self.nodes = np.array(flat, np.int32)
+        lattices.add(list({word for words in texts for word in words if word not in starts}))
+        self.arrays = lattices.first, lattices.piece, lattices.to, lattices.share, lattices.upto
+        self.nodes = np.array([starts[word] for words in texts for word in words], np.int32)
         self.sizes = np.array([len(words) for words in texts])
         self.begin = np.cumsum(self.sizes) - self.sizes
         #: per text: (-value, path, edge number, edges ruled out) of what waits
@@ -192,6 +230,7 @@ class Search:
         self.paths: list[list] = [[] for _ in texts]
 
     def run(self, k: int):
+        self.most = k + 1
         gumbel = -np.log(-np.log(_uniform(self.seeds, 0, np.zeros(self.texts), 0, 1)))
         everything = np.arange(self.texts)
         self._extend(everything, gumbel, [np.zeros(0, np.int32)] * self.texts, self.nodes, self.sizes, 0 * self.sizes, 0)
@@ -204,23 +243,27 @@ class Search:
         places = np.arange(len(nodes)) - np.repeat(np.cumsum(sizes) - sizes - skipped, sizes)
         tails, counts = _walk(self.arrays, nodes, np.repeat(self.seeds[texts], sizes), places, path)
         ends = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(sizes)))]
+        sums = np.concatenate(([0.0], np.cumsum(np.log(share[tails]))))
+        behind = np.array([float(np.log(share[head]).sum()) if len(head) else 0.0 for head in heads])
         for i, text in enumerate(texts):
-            head = heads[i]
-            edges = np.concatenate((head, tails[ends[i] : ends[i + 1]])) if len(head) else tails[ends[i] : ends[i + 1]]
-            logs = np.log(share[edges])
-            total = float(logs.sum())
-            self.paths[text].append((edges, total, float(value[i])))
-            # Alternatives far behind the best one's odds can't be next within double
-            # precision; as odds only fall along a path, the rest of it is left out.
-            before = np.cumsum(logs[: len(head) + 4_000]) - logs[: len(head) + 4_000]
-            near = np.arange(len(head), np.searchsorted(-before, -before[len(head)] + 80.0)) if len(head) < len(edges) else ()
-            if len(near):
-                odds = before[near] + np.log(np.maximum(1 - share[edges[near]], 1e-300))
-                open_ = share[edges[near]] < 1 - 1e-12
-                u = _uniform(np.full(len(near), self.seeds[text]), path, near, 0, 2)
-                drawn = -np.logaddexp(-value[i], -(odds - np.log(-np.log(u))))
-                best = np.flatnonzero(open_)
-                self.waiting[text] += [(-drawn[b], path, int(near[b]), (int(edges[near[b]]),)) for b in best]
+            tail = tails[ends[i] : ends[i + 1]]
+            edges = np.concatenate((heads[i], tail)) if len(heads[i]) else tail
+            self.paths[text].append((edges, float(behind[i] + sums[ends[i + 1]] - sums[ends[i]]), float(value[i])))
+        # Odds only fall along a path. Alternatives whose odds are e^-40 of the first one's
+        # can't come next within double precision.
+        owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+        fallen = sums[:-1] - sums[ends[:-1]][owner]
+        near = np.flatnonzero((fallen > -40) & (share[tails] < 1 - 1e-12))
+        owner = owner[near]
+        place = near - ends[owner] + np.array([len(head) for head in heads], np.int64)[owner]
+        odds = behind[owner] + fallen[near] + np.log(1 - share[tails[near]])
+        u = _uniform(self.seeds[texts][owner], path, place, 0, 2)
+        drawn = -np.logaddexp(-value[owner], np.log(-np.log(u)) - odds)
+        order = np.lexsort((-drawn, owner))
+        first = np.searchsorted(owner[order], np.arange(len(texts)))
+        order = order[np.arange(len(order)) - first[owner[order]] < self.most]  # no more can be reached
+        for i, worth, at, edge in zip(owner[order], drawn[order].tolist(), place[order].tolist(), tails[near[order]].tolist()):
+            self.waiting[texts[i]].append((-worth, path, at, (edge,)))
 
     def _branch(self, path: int):
         """Starts the next path of every text at the best of what waits."""
@@ -233,9 +276,8 @@ class Search:
             waiting.remove(chosen)
             value, source, at, out = -chosen[0], *chosen[1:]
             edges = self.paths[text][source][0]
-            node = int(np.searchsorted(first, out[0], side="right")) - 1
-            stop = first[node + 1] if node + 1 < len(first) else len(to)
-            left = [e for e in range(first[node], stop) if e not in out]
+            node = int(np.searchsorted(first, np.int32(out[0]), side="right")) - 1
+            left = [e for e in range(first[node], first[node + 1]) if e not in out]
             odds = np.cumsum(share[left])
             u = _uniform(self.seeds[text : text + 1], path, np.array([at]), 0, 3)[0]
             edge = left[min(int(np.searchsorted(odds, u * odds[-1])), len(left) - 1)]
@@ -277,7 +319,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES) ->
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns a row per
     row of ``docs`` and sample: ``doc_id``, ``sample`` (0 is the first drawn), ``pieces``
-    (ids), ``log_probability`` (natural log), ``inclusion`` (probability of being among
+    (ids), ``log_probability`` (natural log, given the text), ``inclusion`` (probability of being among
     the samples, given the best value left out) and ``exact`` (decoding gives the text).
 
     The id is the key of the random numbers, so repeated rows get equal samples. Null
