@@ -50,7 +50,8 @@ class PieceModel:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         scores = {i: model.get_score(i) for i in plain}
         usual = [s for s in scores.values() if s > -1e8]
-        ranked = min(usual) < -1000
+        lowest = min(usual)
+        ranked = lowest < -1000
         self.bytes = [b""] * len(ids)
         self.byte_ids = [0] * 256
         for i in ids:
@@ -63,7 +64,7 @@ class PieceModel:
             text = model.id_to_piece(i).replace(_SPACE, " ")
             if " " in text.lstrip(" ") or "\n" in text:
                 raise ValueError(f"piece {i} spans several words")
-            score = max(scores[i], min(usual))
+            score = max(scores[i], lowest)
             pieces[text] = (i, 1 / (10 - score) if ranked else math.exp(score))
             self.bytes[i] = text.encode()
             self.longest = max(self.longest, len(text))
