@@ -113,56 +113,59 @@ class Lattices:
         left = np.repeat(ends, lengths) - np.arange(n)
         at, size, piece, weight = self._pieces(text, left)
 
+        # nodes are numbered by their distance from the word's end
+        places = np.argsort(left, kind="stable")
+        node = np.empty(n + 1, np.int64)
+        node[places] = np.arange(n)
+        node[n] = n  # all words' ends
+        ahead = node[np.where(size == left[at], n, at + size)]
+
         # a character without a piece of its own is spelled in bytes: its node leads on by
         # the first byte, further nodes behind all characters hold the others
         single = np.zeros(n, bool)
         single[at[size == 1]] = True
         spelled = np.flatnonzero(~single)
         first_byte, detour, more = [], [], []
+        follows = node[np.where(left == 1, n, np.arange(1, n + 1))]
         for place in spelled:
             raw = chr(int(text[place])).encode("utf-8", "replace")
-            to = 0 if left[place] == 1 else base + place + 1
+            to = 0 if left[place] == 1 else base + follows[place]
             for byte in reversed(raw[1:]):
                 more.append((self.model.byte_ids[byte], to))
                 to = base + n + len(more) - 1
             first_byte.append(self.model.byte_ids[raw[0]])
             detour.append(to)
-        to = np.where(size == left[at], 0, base + at + size)
-        at, size = np.concatenate((at, spelled)), np.concatenate((size, np.ones(len(spelled), np.int64)))
+        to = np.concatenate((np.where(ahead == n, 0, base + ahead), np.array(detour, np.int64)))
+        ahead = np.concatenate((ahead, follows[spelled]))
+        key = np.concatenate((node[at] * 64 + 63 - np.minimum(size, 63), node[spelled] * 64 + 63))
         piece = np.concatenate((piece, np.array(first_byte, np.int64)))
-        to = np.concatenate((to, np.array(detour, np.int64)))
         weight = np.concatenate((weight, np.full(len(spelled), self.model.least)))
-
-        # total weight of all segmentations from each place on, from the ends of the words
-        order = np.argsort(left[at], kind="stable")
-        at, size, piece, to, weight = at[order], size[order], piece[order], to[order], weight[order]
-        total, share = np.zeros(n + 1), np.empty(len(at))
-        ahead = np.where(size == left[at], n, at + size)
-        follows = np.where(left[at] == 1, n, at + 1)
-        bounds = np.searchsorted(left[at], np.arange(1, lengths.max() + 2))
-        mass = np.zeros(n)
-        for begin, end in zip(bounds[:-1], bounds[1:]):
-            now = slice(begin, end)
-            share[now] = weight[now] * np.exp(total[ahead[now]] - total[follows[now]])
-            places, where = np.unique(at[now], return_inverse=True)
-            mass[places] = np.bincount(where, share[now])
-            total[places] = total[np.where(left[places] == 1, n, places + 1)] + np.log(mass[places])
-        share /= mass[at]
-
-        order = np.argsort(at * 64 + 63 - np.minimum(size, 63))
-        at, piece, to, share = at[order], piece[order], to[order], share[order]
-        counts = np.bincount(at, minlength=n)
-        sums = np.cumsum(share)
-        upto = sums - np.repeat(np.arange(n), counts)
-        upto[np.cumsum(counts) - 1] = 2.0  # the last edge takes what rounding leaves
+        order = np.argsort(key)
+        ahead, piece, to, share = ahead[order], piece[order], to[order], weight[order]
+
+        # total weight of all segmentations from each node on, from the words' ends
+        counts = np.bincount(key >> 6, minlength=n)
+        first = np.cumsum(counts) - counts
+        total, mass, follows = np.zeros(n + 1), np.empty(n), follows[places]
+        levels = np.searchsorted(left[places], np.arange(1, lengths.max() + 2))
+        edges = np.append(first, len(share))[levels]
+        for low, high, begin, end in zip(levels[:-1], levels[1:], edges[:-1], edges[1:]):
+            near = total[follows[low:high]]
+            share[begin:end] *= np.exp(total[ahead[begin:end]] - np.repeat(near, counts[low:high]))
+            mass[low:high] = np.add.reduceat(share[begin:end], first[low:high] - begin)
+            total[low:high] = near + np.log(mass[low:high])
+        share /= np.repeat(mass, counts)
+
+        upto = np.cumsum(share) - np.repeat(np.arange(n), counts)
+        upto[first + counts - 1] = 2.0  # the last edge takes what rounding leaves
         counts = np.concatenate((counts, np.ones(len(more), np.int64)))
         rest = np.array(more, np.int64).reshape(-1, 2)
-        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(counts))).astype(np.int32)
-        self.piece = np.concatenate((self.piece, piece, rest[:, 0])).astype(np.int32)
-        self.to = np.concatenate((self.to, to, rest[:, 1])).astype(np.int32)
+        self.first = np.concatenate((self.first, (self.first[-1] + np.cumsum(counts)).astype(np.int32)))
+        self.piece = np.concatenate((self.piece, piece.astype(np.int32), rest[:, 0].astype(np.int32)))
+        self.to = np.concatenate((self.to, to.astype(np.int32), rest[:, 1].astype(np.int32)))
         self.share = np.concatenate((self.share, share, np.ones(len(more))))
         self.upto = np.concatenate((self.upto, upto, np.full(len(more), 2.0)))
-        self.starts.update(zip(words, (base + ends - lengths).tolist()))
+        self.starts.update(zip(words, (base + node[ends - lengths]).tolist()))
 
     def _pieces(self, text: np.ndarray, left: np.ndarray):
         """All pieces in the words: where each begins, its length, id and weight."""
@@ -220,10 +223,14 @@ class Search:
 
     def __init__(self, lattices: Lattices, texts: list[list[str]], seeds: np.ndarray):
         self.texts, self.seeds = len(texts), seeds
-        starts = lattices.starts
-        lattices.add(list({word for words in texts for word in words if word not in starts}))
+        words = [word for text in texts for word in text]
+        nodes = list(map(lattices.starts.get, words))
+        new = [i for i, node in enumerate(nodes) if node is None]
+        lattices.add(list({words[i] for i in new}))
+        for i in new:
+            nodes[i] = lattices.starts[words[i]]
         self.arrays = lattices.first, lattices.piece, lattices.to, lattices.share, lattices.upto
-        self.nodes = np.array([starts[word] for words in texts for word in words], np.int32)
+        self.nodes = np.array(nodes, np.int32)
         self.sizes = np.array([len(words) for words in texts])
         self.begin = np.cumsum(self.sizes) - self.sizes
         #: per text: (-value, path, edge number, edges ruled out) of what waits
