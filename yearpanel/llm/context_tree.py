@@ -39,8 +39,9 @@ from yearpanel.sources.tables import table_path
 DEPTH = 6
 RESOLUTION = 1 << 15
 KINDS = 8
-HEAD_WORDS = 50_000
+HEAD_WORDS = 150_000
 FLUSH_WORDS = 400_000
+FLUSH_BYTES = 1_500_000
 SPACE, END = 0x20, 0x0A
 
 
@@ -211,15 +212,30 @@ def _word_counter(anchors: list[bytes]):
 
 
 def _count_bytes(batches):
-    for batch in batches:
-        codes, starts = spelled(list(batch["token"]))
-        lengths = np.diff(np.append(starts, len(codes)))
-        for kind in range(KINDS if len(codes) else 0):
-            weights = np.repeat(np.array([n[kind] for n in batch["by_kind"]]), lengths)
-            keys, where = np.unique(codes[weights > 0], return_inverse=True)
-            n = np.bincount(where, weights[weights > 0], len(keys))
+    """Counts of (context, byte) by kind of text, added up over many words."""
+    codes, weights, size = [], [], 0
+
+    def table():
+        all_codes, all_weights = np.concatenate(codes), np.concatenate(weights, axis=0)
+        for kind in range(KINDS):
+            used = all_weights[:, kind] > 0
+            keys, where = np.unique(all_codes[used], return_inverse=True)
+            n = np.bincount(where, all_weights[used, kind], len(keys))
             yield pd.DataFrame({"kind": kind, "code": keys, "n": n.astype(np.int64)})
 
+    for batch in batches:
+        found, starts = spelled(list(batch["token"]))
+        if len(found):
+            lengths = np.diff(np.append(starts, len(found)))
+            codes.append(found)
+            weights.append(np.repeat(np.stack(batch["by_kind"]), lengths, axis=0))
+            size += len(found)
+        if size > FLUSH_BYTES:
+            yield from table()
+            codes, weights, size = [], [], 0
+    if codes:
+        yield from table()
+
 
 def fit_trees(spark: SparkSession, words: DataFrame, texts: list[int]) -> list[ContextTree]:
     """A tree for each kind of text, from counted words (``token``, ``by_kind``) and the
@@ -299,6 +315,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     end_prices = share + [float(tree.price(np.array([END_CODE]))[0]) for tree in fitted]
     end_base = math.log10(texts + 0.1) - norm
     trees = spark.sparkContext.broadcast(fitted)
+    del fitted
 
     def price(batches):
         for batch in batches:
