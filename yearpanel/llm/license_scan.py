@@ -48,10 +48,16 @@ NOTICES = (
 )
 
 
+#: Lines that say who holds the copyright: with a sign or a year, or the usual closing words.
+_COPYRIGHT = (
+    r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b[^\n]*(?:\(c\)|©|\b[0-9]{4}\b)|\(c\)|©|all rights reserved)[^\n]*$"
+)
+
+
 def canonical_lines(text: Column) -> Column:
     """Canonical form with line breaks kept and empty lines removed."""
     out = F.lower(F.coalesce(text, F.lit("")))
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", "")
+    out = F.regexp_replace(out, _COPYRIGHT, "")
     words = "|".join(sorted(SPELLINGS, key=len, reverse=True))
     unified = out
     for old, new in SPELLINGS.items():

@@ -138,7 +138,8 @@ def _count_tokens(batches):
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Tokens of each host's outer template: ``host``, ``article`` and ``fixed`` (arrays of
-    tokens: those that hold an article, and those whose text is the same on all pages).
+    tokens: those that hold an article or, where there are none, sections whose text is
+    the same on all pages).
 
     ``pages`` has ``page_id``, ``url`` and ``html``. The outer template is the class of
     tokens that occur once on every page.
@@ -160,7 +161,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     )
     article = F.filter("outer.tokens", lambda t: t["token"].rlike(r"^(article|main)\b|\bmain\b"))
     several = F.col("outer.pages") >= 3
-    fixed = F.filter("outer.tokens", lambda t: t["same"] & several & ~t["token"].rlike(r"^(html|body|article|main|h1)\b"))
+    several = several & (F.size(article) == 0)
+    fixed = F.filter("outer.tokens", lambda t: t["same"] & several & t["token"].rlike(r"^(div|section|header|ul|ol|table)\b"))
     return outer.select(
         "host",
         F.transform(article, lambda t: t["token"]).alias("article"),
