@@ -51,3 +51,11 @@ def test_fetch_ids_are_stable_per_run():
     assert a == feed.fetch_id_for("NA.GDP", "2020:2020", "run-1")
     assert a != feed.fetch_id_for("NA.GDP", "2020:2020", "run-2")
     assert 0 <= a < 2**63
+
+def test_a_feed_that_never_sends_json_is_asked_once(monkeypatch):
+    monkeypatch.setattr(feed.PagedFeedReader, "_get", lambda self, request, page: (200, "<html>busy</html>"))
+    reader = feed.PagedFeedReader(
+        {"transport": "files", "path": "/nowhere", "indicators": "NA.GDP", "date_range": "2020:2020", "requests_per_second": "1000"}
+    )
+    got = [row for partition in reader.partitions() for row in reader.read(partition)]
+    assert [row[3] for row in got] == [1]

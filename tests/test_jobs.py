@@ -299,8 +299,9 @@ def test_one_failing_indicator_does_not_stop_the_others(spark, scratch):
     assert report["GDP"].date_range == "2020:2020"
     assert report["GDP"].status == "success" and report["GDP"].rows_loaded == 0
     assert report["GDP"].last_year == 2019
-    # The watchlist run fails on the quarterly date and writes nothing.
-    assert refresh.refresh_watchlist(spark, scratch).count() == 0
+    # The watchlist run fails on the quarterly date and says so.
+    with pytest.raises(refresh.RejectedLandings):
+        refresh.refresh_watchlist(spark, scratch)
     # A full gdp refresh loads 2021; '02021' is not a date in 2019:2021.
     full = sorted((r.year, r.value) for r in refresh.refresh_indicator_full(spark, scratch).collect())
     assert full == [(2019, 0.5), (2021, 1.0)]

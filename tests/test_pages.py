@@ -6,6 +6,7 @@ import json
 import math
 
 from tests.builders import page_body, pages, record
+from yearpanel.plans import reports
 from yearpanel.sources import pages as P
 
 
@@ -120,3 +121,28 @@ def test_flatten_records_names_leaves_with_dots(spark):
     assert "indicator.id" in flat.columns and "country.value" in flat.columns
     row = flat.select("`indicator.id`", "`country.value`", "countryiso3code").first()
     assert tuple(row) == ("NA.GDP", "Somewhere", "AAA")
+
+
+def test_a_body_is_valid_when_it_is_one_json_value(spark):
+    whole = page_body([record()])
+    bodies = {whole: True, '{"a": [1, 2]}': True, "[]": True, f"{whole} junk": False, f"{whole}, {whole}": False, whole[:-3]: False, "": False}
+    parsed = P.parse_pages(pages(spark, [(i, 1, 200, body) for i, body in enumerate(bodies)]))
+    got = {r.body: (r.valid, r.is_end) for r in parsed.collect()}
+    assert {body: valid for body, (valid, _) in got.items()} == bodies
+    assert got['{"a": [1, 2]}'][1] and not got[whole][1]
+
+
+def test_named_queries_list_what_they_reject(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    for name in ("cast_year", "clean_enrich", "page_decode", "paged_source"):
+        getattr(reports, name)(spark, root, f"{scratch}/{name}")
+    dates = {r.date for r in spark.read.parquet(f"{scratch}/clean_enrich").collect()}
+    assert not any(d.isdigit() for d in dates)
+    assert {r.reason for r in spark.read.parquet(f"{scratch}/page_decode").collect()} <= {"malformed"}
+    assert {r.reason for r in spark.read.parquet(f"{scratch}/paged_source").collect()} <= {"status", "malformed"}
+
+
+def test_record_flatten_names_nested_fields(spark, data_dir):
+    flat = reports.record_flatten(spark, f"{data_dir}/sf0.001")
+    assert {"indicator.id", "indicator.value", "country.id", "country.value", "countryiso3code"} <= set(flat.columns)
+    assert flat.count() > 0

@@ -3,10 +3,18 @@ the same result as one batch."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.errors import AnalysisException
+
 from tests.builders import economies, facts, page_body, pages, record
 from tests.support import assert_same_rows
+from yearpanel.plans import streams
 from yearpanel.schemas import API_PAGE
 from yearpanel.sources.pages import decode_usable_pages
+from yearpanel.sources.tables import PanelTables
+from yearpanel.streaming import pages as streaming_pages
 from yearpanel.streaming.pages import ContinuousRefresh, PageDecodeStream, page_stream, refreshed_facts_batch
 
 
@@ -136,3 +144,71 @@ def test_retraction_of_every_winner_of_an_indicator(spark, scratch):
     assert keys == {("NA.GDP", 2021, "AAA"): 0.5}
     everything = spark.read.schema(API_PAGE).parquet(f"{landing}/*")
     assert_same_rows(job.facts().collect(), refreshed_facts_batch(everything, stored, dim).collect())
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_named_streams_read_a_file_and_a_folder_of_parts(spark, data_dir, scratch, parts):
+    source = f"{data_dir}/sf0.001"
+    for name in ("economies", "indicator_catalogue", "indicator_facts"):
+        os.symlink(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
+    landed = spark.read.parquet(f"{source}/api_pages.parquet")
+    if parts == 1:
+        os.symlink(f"{source}/api_pages.parquet", f"{scratch}/api_pages.parquet")
+    else:
+        landed.repartition(parts).write.parquet(f"{scratch}/api_pages.parquet")
+    expected = decode_usable_pages(landed.distinct()).rows
+    assert streams.stream_page_decode(spark, scratch).count() == expected.count() > 0
+    t = PanelTables(spark, scratch)
+    refreshed = refreshed_facts_batch(landed, t.facts, t.economies)
+    assert_same_rows(streams.continuous_refresh(spark, scratch).collect(), refreshed.collect())
+
+
+def test_named_stream_without_a_table_fails(spark, scratch):
+    with pytest.raises(AnalysisException):
+        streams.stream_page_decode(spark, scratch)
+
+
+@pytest.mark.parametrize("stop_before", ["indicator_id", "table_name"])
+def test_refresh_stopped_between_writes_resumes_to_the_batch_result(spark, scratch, monkeypatch, stop_before):
+    stored = facts(spark, [("NA.GDP", 2021, "AAA", 9.0, "North")])
+    names = spark.createDataFrame([("NA.GDP", "gdp")], "indicator_id string, table_name string")
+    lookup = economies(spark, [("AAA", "North"), ("BBB", "North"), ("DDD", "South")])
+    landing = f"{scratch}/landing"
+
+    def job():
+        return ContinuousRefresh(spark, stored, lookup, names, f"{scratch}/out", f"{scratch}/chk")
+
+    first = job()
+    first.initialize()
+    _land(_first_batch(spark), landing, "part1")
+    first.run(page_stream(spark, f"{landing}/*"))
+    # the second batch rejects request 3, whose value for AAA the first one took
+    _land(_second_batch(spark), landing, "part2")
+    write = streaming_pages.replace_partitions
+
+    def stopped(df, path, column, values):
+        if column == stop_before:
+            raise RuntimeError("stopped")
+        write(df, path, column, values)
+
+    monkeypatch.setattr(streaming_pages, "replace_partitions", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        job().run(page_stream(spark, f"{landing}/*"))
+    monkeypatch.setattr(streaming_pages, "replace_partitions", write)
+    again = job()
+    again.run(page_stream(spark, f"{landing}/*"))
+    everything = _first_batch(spark).unionByName(_second_batch(spark))
+    assert_same_rows(again.facts().collect(), refreshed_facts_batch(everything, stored, lookup).collect())
+
+
+def test_refresh_sets_aside_records_without_an_indicator(spark, scratch):
+    nameless = record(code="AAA", value=7.0)
+    nameless["indicator"] = None
+    _land(pages(spark, [(1, 1, 200, page_body([nameless, record(code="AAA", value=1.0)]), 10)]), f"{scratch}/in", "p")
+    names = spark.createDataFrame([("NA.GDP", "gdp")], "indicator_id string, table_name string")
+    lookup = economies(spark, [("AAA", "North")])
+    job = ContinuousRefresh(spark, facts(spark, [("NA.GDP", 2019, "AAA", 0.5, "North")]), lookup, names, f"{scratch}/out", f"{scratch}/chk")
+    job.initialize()
+    job.run(page_stream(spark, f"{scratch}/in/*"))
+    assert sorted(r.value for r in job.facts().collect()) == [0.5, 1.0]
+    assert [r.reason for r in spark.read.parquet(job.quarantine_path).collect()] == ["record without indicator"]

@@ -43,6 +43,11 @@ class RunOutcome:
     error: BaseException | None = None
     rows: list = field(default_factory=list)
 
+    def raise_error(self) -> None:
+        """Raises the error of a failed run."""
+        if self.error is not None:
+            raise self.error
+
 
 class RunLedger:
     """An append-only ledger table at ``path``."""

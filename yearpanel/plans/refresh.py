@@ -34,6 +34,8 @@ from yearpanel.sources.pages import ingest_pages, page_quarantine
 from yearpanel.sources.tables import PanelTables
 
 CONFIGURED_RANGE = "2019:2021"
+#: Active indicators up to which their year ranges are broadcast.
+BROADCAST_RANGES = 100_000
 
 
 class RejectedLandings(ValueError):
@@ -90,9 +92,16 @@ class Panel:
         return path
 
 
-def _ids(indicator_id: str, spark: SparkSession) -> DataFrame:
-    """A one-row frame naming an indicator, for semi joins."""
-    return spark.createDataFrame([(indicator_id,)], "indicator_id string")
+def observations_of(panel: Panel, indicator_id: str) -> DataFrame:
+    """Raw records of one indicator. The plain filter keeps the others out of every
+    shuffle."""
+    return panel.tables.observations.where(F.col("indicator.id") == indicator_id)
+
+
+def source_range(panel: Panel, indicator_id: str, lo: int, hi: int) -> DataFrame:
+    """Source view of one indicator for years lo..hi."""
+    rows = observations_of(panel, indicator_id).where(landings.in_year_range("date", lo, hi))
+    return landings.source_view(rows, landings.CLEANING_COLUMNS)
 
 
 def range_batch(panel: Panel, indicator_id: str, lo: int, hi: int) -> clean.Cleaned:
@@ -102,10 +111,7 @@ def range_batch(panel: Panel, indicator_id: str, lo: int, hi: int) -> clean.Clea
     rejected-landing report are both computed from it, not from the landings.
     """
     t = panel.tables
-    extract = landings.extract_range(
-        t.observations, _ids(indicator_id, t.spark), lo, hi, landings.CLEANING_COLUMNS
-    )
-    view = stage(panel, extract, "view")
+    view = stage(panel, source_range(panel, indicator_id, lo, hi), "view")
     return clean.clean_enrich(view, t.economies)
 
 
@@ -167,14 +173,14 @@ def refresh_indicator_full(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of ``gdp`` over the configured range; returns the
     indicator's stored rows afterwards."""
     panel = Panel.open(spark, root)
-    refresh_indicator(panel, "gdp", "full")
+    refresh_indicator(panel, "gdp", "full").raise_error()
     return indicator_rows(panel, panel.indicator_id("gdp"))
 
 
 def refresh_indicator_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Incremental refresh of ``gdp``: the year after its stored mark."""
     panel = Panel.open(spark, root)
-    refresh_indicator(panel, "gdp", "incremental")
+    refresh_indicator(panel, "gdp", "incremental").raise_error()
     return indicator_rows(panel, panel.indicator_id("gdp"))
 
 
@@ -204,7 +210,7 @@ def load_insert(spark: SparkSession, root: str) -> DataFrame:
     ind = panel.indicator_id("gdp")
     mark = panel.stored_mark(ind)
     t = panel.tables
-    rows = landings.of_indicator(t.observations, _ids(ind, spark))
+    rows = observations_of(panel, ind)
     if mark is not None:
         rows = rows.where(first_four_year("date") > mark)
     view = landings.source_view(rows, landings.CLEANING_COLUMNS)
@@ -270,14 +276,14 @@ def refresh_watchlist(spark: SparkSession, root: str, list_name: str = "exports_
               "table_name": "exports_watchlist", "watchlist": list_name}
 
     def work():
-        view = landings.extract_range(t.observations, _ids(ind, spark), lo, hi, landings.CLEANING_COLUMNS)
+        view = source_range(panel, ind, lo, hi)
         cleaned = clean.clean_watchlist(view, clean.watchlist_names(t.watchlist, list_name))
         if not cleaned.rejected.isEmpty():
             bad = [r.asDict() for r in cleaned.rejected.limit(5).collect()]
             raise RejectedLandings(f"non-year dates in landings, e.g. {bad}")
         return {"rows_loaded": watch.upsert(stage(panel, cleaned.rows, "watch"))}
 
-    panel.ledger.run("exports_watchlist", config, work)
+    panel.ledger.run("exports_watchlist", config, work).raise_error()
     return watch.read()
 
 
@@ -333,8 +339,11 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
 
     obs = t.observations
     y = first_four_year("date")
-    wanted = obs.join(
-        ranges, (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
+    # The ranges are as many as the catalogue's active entries.
+    few = F.broadcast(ranges) if len(entries) <= BROADCAST_RANGES else ranges
+    span = y.between(min((r["lo"] for r in entries), default=lo0), max((r["hi"] for r in entries), default=hi0))
+    wanted = obs.where(span).join(
+        few, (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
         "left_semi",
     )
     view = stage(panel, landings.source_view(wanted, landings.CLEANING_COLUMNS), "catalogue_view")
@@ -364,9 +373,8 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
     succeeded = [r["table_name"] for r in entries if status[r["indicator_id"]][0] == "success"]
     if succeeded:
         facts_now = panel.store.read()
-        ranked = ranking.ranked_all_indicators(facts_now, t.catalogue).where(
-            F.col("table_name").isin(succeeded)
-        )
+        done = [i for i in run_ids if status[i][0] == "success"]
+        ranked = ranking.ranked_all_indicators(facts_now.where(F.col("indicator_id").isin(done)), t.catalogue)
         replace_partitions(ranked, panel.ranked_path("all"), "table_name", succeeded)
     closed = panel.ledger.clock()
     panel.ledger.append([
@@ -404,17 +412,16 @@ def catch_up(panel: Panel, table_name: str, pipeline_name: str = "monitor") -> D
     """Repeat incremental runs of one indicator until a run finds no usable
     rows; one report row per step (year and rows loaded).
 
-    Step k loads the year after the mark left by step k-1, so the steps cover
-    consecutive years. The per-year counts of usable rows are computed in one
-    pass; each step is recorded as its own run in the ledger, and the loaded
-    years are upserted together (the steps touch disjoint years, so one upsert
-    of their union equals the sequence of upserts).
+    Step k loads the year after the mark left by step k-1; with nothing stored, the first
+    one loads the first configured year. The per-year counts of usable rows are computed
+    in one pass. Each step's load is a run of its own in the ledger; one that fails is
+    recorded there and ends the catch-up with its error.
     """
     t = panel.tables
     spark = t.spark
     ind = panel.indicator_id(table_name)
     mark = panel.stored_mark(ind)
-    rows = landings.of_indicator(t.observations, _ids(ind, spark)).where(is_digit_text("date"))
+    rows = observations_of(panel, ind).where(is_digit_text("date"))
     if mark is not None:
         rows = rows.where(text_year("date") > mark)
     rows = rows.where(F.col("date") == text_year("date").cast("string"))
@@ -422,22 +429,18 @@ def catch_up(panel: Panel, table_name: str, pipeline_name: str = "monitor") -> D
     cleaned = stage(panel, clean.clean_enrich(view, t.economies).rows, "catch_up")
     # At most one row per calendar year.
     per_year = {r["year"]: r["n"] for r in cleaned.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
-    start = (mark + 1) if mark is not None else min(per_year, default=None)
+    year = mark + 1 if mark is not None else landings.parse_range(CONFIGURED_RANGE)[0]
     steps = []
-    year = start
-    while year is not None:
-        n = per_year.get(year, 0)
-        steps.append((len(steps) + 1, year, n))
-        if n == 0:
-            break
-        year += 1
-    loaded_years = [y for _, y, n in steps if n > 0]
-    if loaded_years:
-        panel.store.upsert(cleaned.where(F.col("year").isin(loaded_years)))
-    for step, y, n in steps:
-        config = {"extract_type": "incremental", "date_range": f"{y}:{y}", "indicator": ind,
+    while not steps or steps[-1][2]:
+        step, n = len(steps) + 1, per_year.get(year, 0)
+        config = {"extract_type": "incremental", "date_range": f"{year}:{year}", "indicator": ind,
                   "table_name": table_name, "step": step}
-        panel.ledger.run(pipeline_name, config, lambda n=n: {"rows_loaded": n})
+        batch = cleaned.where(F.col("year") == year)
+        panel.ledger.run(
+            pipeline_name, config, lambda: {"rows_loaded": panel.store.upsert(batch) if n else 0}
+        ).raise_error()
+        steps.append((step, year, n))
+        year += 1
     panel.rebuild_ranked(table_name)
     return spark.createDataFrame(steps, "step int, year int, rows_loaded bigint")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions import first_four_year, is_usable_value
 from yearpanel.operators import audits, clean, correlation, landings, ranking, reports, runs
+from yearpanel.session import Workspace
 from yearpanel.sources import classification, pages
 from yearpanel.sources.sql import run_sql
 from yearpanel.sources.tables import PanelTables
@@ -25,6 +26,13 @@ def _eligible(t: PanelTables, name: str) -> DataFrame:
 
 # -- cleaning steps ---------------------------------------------------------
 
+def with_report(spark: SparkSession, found, name: str, path: str | None) -> DataFrame:
+    """The accepted rows, after writing what was rejected to a new table at ``path`` (default:
+    a table of that name in a workspace of its own)."""
+    found.rejected.write.parquet(path or Workspace(spark).path(name))
+    return found.rows
+
+
 def rename_columns(spark: SparkSession, root: str) -> DataFrame:
     """The six needed raw fields under the fact table's names."""
     return clean.rename_columns(PanelTables(spark, root).observations)
@@ -35,10 +43,11 @@ def drop_missing(spark: SparkSession, root: str) -> DataFrame:
     return clean.drop_missing(clean.rename_columns(PanelTables(spark, root).observations))
 
 
-def cast_year(spark: SparkSession, root: str) -> DataFrame:
+def cast_year(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Usable observations with an integer year; landings holding a non-year
-    date are rejected whole."""
-    return cast_year_report(spark, root).rows.drop("fetch_id")
+    date are rejected whole and listed with that date in the table ``report``."""
+    found = cast_year_report(spark, root)
+    return with_report(spark, found, "rejected_landings", report).drop("fetch_id")
 
 
 def cast_year_report(spark: SparkSession, root: str) -> clean.Cleaned:
@@ -66,10 +75,11 @@ def drop_join_key(spark: SparkSession, root: str) -> DataFrame:
     return clean.drop_join_key(clean.region_join(t.observations, t.economies))
 
 
-def clean_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Raw observations cleaned into fact rows with their region."""
+def clean_enrich(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Raw observations cleaned into fact rows with their region. Landings holding a
+    non-year date are left out and listed with that date in the table ``report``."""
     t = PanelTables(spark, root)
-    return clean.clean_enrich(t.observations, t.economies).rows
+    return with_report(spark, clean.clean_enrich(t.observations, t.economies), "rejected_landings", report)
 
 
 def clean_watchlist(spark: SparkSession, root: str) -> DataFrame:
@@ -174,9 +184,16 @@ def next_extract_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 # -- pages ------------------------------------------------------------------------
 
-def page_decode(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record of every landed page, whatever its status."""
-    return pages.page_decode(PanelTables(spark, root).api_pages).rows
+def page_decode(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """One row per record of every landed page, whatever its status. Pages whose body isn't
+    valid JSON are listed in the table ``report``."""
+    return with_report(spark, pages.page_decode(PanelTables(spark, root).api_pages), "malformed_pages", report)
+
+
+def record_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all landed pages with nested fields as columns of their own, named
+    ``parent.child``."""
+    return pages.flatten_records(pages.page_decode(PanelTables(spark, root).api_pages).rows)
 
 
 def page_cutoff(spark: SparkSession, root: str) -> DataFrame:
@@ -189,9 +206,10 @@ def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_quarantine(PanelTables(spark, root).api_pages)
 
 
-def paged_source(spark: SparkSession, root: str) -> DataFrame:
-    """Each request's pages in order up to the end of data; requests with a bad page before it are dropped."""
-    return pages.paged_source(PanelTables(spark, root).api_pages).rows
+def paged_source(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Each request's pages in order up to the end of data. Requests with a bad page before
+    it are left out and listed with the page and reason in the table ``report``."""
+    return with_report(spark, pages.paged_source(PanelTables(spark, root).api_pages), "failed_requests", report)
 
 
 # -- analyst reports ---------------------------------------------------------------

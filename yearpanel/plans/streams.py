@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearpanel.session import Workspace
-from yearpanel.sources.tables import PanelTables
-from yearpanel.streaming.pages import ContinuousRefresh, PageDecodeStream, page_stream
+from yearpanel.sources.tables import PanelTables, table_path
+from yearpanel.streaming.pages import ContinuousRefresh, PageDecodeStream, table_stream
 
 
 def stream_page_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decode landed pages read as a stream into raw observation rows."""
     ws = Workspace(spark)
     job = PageDecodeStream(spark, ws.path("decode"), ws.path("_checkpoints", "decode"))
-    job.run(page_stream(spark, root, "api_pages.parquet"))
+    job.run(table_stream(spark, table_path(root, "api_pages")))
     return job.rows()
 
 
@@ -27,5 +27,5 @@ def continuous_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
     # The landed fact table is read-only, so it serves as the base directly.
     job.initialize(snapshot=False)
-    job.run(page_stream(spark, root, "api_pages.parquet"))
+    job.run(table_stream(spark, table_path(root, "api_pages")))
     return job.facts()

@@ -63,6 +63,14 @@ def fetch_id_for(indicator: str, date_range: str, run: str) -> int:
     return int.from_bytes(digest[:8], "big") & (2**63 - 1)
 
 
+def is_json(body: str) -> bool:
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
+
+
 def is_end_of_data(body: str) -> bool:
     """A body with fewer than two elements or an empty or null element 1."""
     try:
@@ -146,7 +154,7 @@ class PagedFeedReader(DataSourceReader):
                 partition.fetch_id, partition.indicator, partition.date_range, page, status,
                 datetime.now(timezone.utc), body,
             )
-            if status != 200 or is_end_of_data(body):
+            if status != 200 or not is_json(body) or is_end_of_data(body):
                 return
             page += 1
 

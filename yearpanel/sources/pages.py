@@ -49,21 +49,25 @@ class Decoded:
 def parse_pages(pages: DataFrame, with_records: bool = True) -> DataFrame:
     """Add page flags and, with ``with_records``, the parsed record list.
 
-    * ``valid``   -- the body is a JSON array;
-    * ``is_end``  -- a valid body with fewer than two elements or an empty or
-      null element 1 (the end of data);
+    * ``valid``   -- the body is one JSON value and nothing else;
+    * ``is_end``  -- a valid body that isn't an array, has fewer than two elements or an
+      empty or null element 1 (the end of data);
     * ``records`` -- element 1 as ``array<record>`` (null when absent).
 
     The first parse splits the body into its elements as compact JSON text,
     so the end-of-data test reads element 1's text and needs no second parse;
     records are parsed only when asked for.
     """
-    parts = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    # As the only element of an array, a body is valid if the array has just one.
+    texts = T.ArrayType(T.StringType())
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), texts)
+    valid = F.coalesce((F.size(whole) == 1) & whole[0].isNotNull(), F.lit(False))
+    parts = F.when(valid, F.from_json(F.col("body"), texts))
     second = F.when(F.size(F.col("_parts")) >= 2, F.element_at(F.col("_parts"), 2))
     has_list = second.isNotNull() & second.startswith("[") & (second != F.lit("[]"))
     out = (
         pages.withColumn("_parts", parts)
-        .withColumn("valid", F.col("_parts").isNotNull())
+        .withColumn("valid", valid)
         .withColumn("is_end", F.col("valid") & ~F.coalesce(has_list, F.lit(False)))
     )
     if with_records:

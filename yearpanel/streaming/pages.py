@@ -21,7 +21,7 @@ from yearpanel.operators.landings import latest_by_key
 from yearpanel.plans.store import replace_partitions
 from yearpanel.schemas import API_PAGE, FACT_COLUMNS, FACT_KEY
 from yearpanel.sources.classification import region_lookup
-from yearpanel.sources.pages import PAGE_COLUMNS, body_hash, decode_usable_pages
+from yearpanel.sources.pages import PAGE_COLUMNS, Decoded, body_hash, decode_usable_pages
 
 PAGE_ORDER = ("fetched_at", "fetch_id", "page", "item")
 WINNER_SCHEMA = (
@@ -31,13 +31,20 @@ WINNER_SCHEMA = (
 WINNER_TYPES = dict(part.strip().split(" ") for part in WINNER_SCHEMA.split(","))
 
 
-def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """Landed pages under ``folder`` as a stream (optionally only files whose
-    name matches ``file_glob``)."""
-    reader = spark.readStream.schema(API_PAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def page_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed pages under ``folder`` as a stream."""
+    return spark.readStream.schema(API_PAGE).parquet(folder)
+
+
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A landed page table as a stream, be it one file or a folder of part files.
+    Raises an error when there is no such table.
+
+    The file source takes a plain path for a folder. A pattern makes it look at what
+    is there, and this one matches just the path.
+    """
+    spark.read.parquet(path)
+    return page_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def distinct_pages(stream: DataFrame) -> DataFrame:
@@ -171,9 +178,16 @@ class ContinuousRefresh:
         return self._stored.select(*FACT_COLUMNS)
 
     # -- per batch -------------------------------------------------------------
-    def _candidates(self, batch: DataFrame) -> DataFrame:
+    def _candidates(self, batch: DataFrame) -> tuple[Decoded, DataFrame]:
+        """Usable records. Pages with records that name no indicator are set aside too."""
         decoded = decode_usable_pages(batch, keep=True)
-        return decoded, decoded.rows.where(F.col("date").isNotNull() & is_usable_value("value")).select(
+        nameless = decoded.rows.where(F.col("indicator.id").isNull()).select("fetch_id", "page").distinct()
+        pages = decoded.cached.join(nameless, ["fetch_id", "page"], "left_semi").select(
+            *PAGE_COLUMNS, F.lit("record without indicator").alias("reason")
+        )
+        decoded.rejected = decoded.rejected.unionByName(pages)
+        usable = F.col("date").isNotNull() & is_usable_value("value") & F.col("indicator.id").isNotNull()
+        return decoded, decoded.rows.where(usable).select(
             *PAGE_ORDER,
             F.col("date"),
             F.col("countryiso3code").alias("country_code"),
@@ -211,18 +225,17 @@ class ContinuousRefresh:
             if self._has_winners
             else spark.createDataFrame([], WINNER_SCHEMA)
         ).select(*PAGE_ORDER, *FACT_COLUMNS)
-        # Winners taken from a request that is now rejected must be retracted;
-        # with no winners yet there is nothing to check.
-        retracted = winners_all.join(rejected, "fetch_id", "left_semi").select(*FACT_KEY)
-        retracted = retracted.cache()
-        has_retraction = self._has_winners and not retracted.isEmpty()
-        touched_df = fresh.select("indicator_id").union(retracted.select("indicator_id")).distinct()
-        touched = [r[0] for r in touched_df.collect()]
+        # Every indicator of the batch is rebuilt, those of rejected requests included: when
+        # a stopped batch is replayed, its retractions may be in the winners already
+        # but not in the facts.
+        touched = [r[0] for r in cand.select("indicator_id").distinct().collect()]
         if not touched:
-            retracted.unpersist()
             return
-
         old = winners_all.where(F.col("indicator_id").isin(touched))
+        # Winners taken from a request that is now rejected must be retracted. A request
+        # asks for one indicator, so they are in the partitions at hand.
+        retracted = old.join(rejected, "fetch_id", "left_semi").select(*FACT_KEY).cache()
+        has_retraction = self._has_winners and not retracted.isEmpty()
         if has_retraction:
             history = spark.read.parquet(self.candidates_path).drop("batch_id")
             history = history.where(F.col("indicator_id").isin(touched))
