@@ -39,7 +39,7 @@ from yearpanel.sources.tables import table_path
 DEPTH = 6
 RESOLUTION = 1 << 15
 KINDS = 8
-HEAD_WORDS = 150_000
+HEAD_WORDS = 50_000
 FLUSH_WORDS = 400_000
 FLUSH_BYTES = 1_500_000
 SPACE, END = 0x20, 0x0A

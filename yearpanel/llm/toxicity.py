@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType
 from yearpanel.sources.tables import table_path
 
 #: Most labelled texts of each class that training reads.
-SAMPLE = 2_000
+SAMPLE = 1_500
 THRESHOLD = 0.7
 WINDOW, STEP = 32, 16
 HIDDEN = 8
@@ -108,10 +108,10 @@ class ToxicityModel:
         count = np.maximum(1, -(-(sizes - WINDOW) // STEP) + 1)
         owner = np.repeat(np.arange(len(texts)), count)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        place = (number * STEP)[:, None] + np.arange(WINDOW)
+        place = (number * STEP).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
         there = place < sizes[owner][:, None]
-        first = (np.cumsum(sizes) - sizes)[owner][:, None]
-        rows = np.where(there, first + place, len(at))
+        first = (np.cumsum(sizes) - sizes).astype(np.int32)[owner][:, None]
+        rows = np.where(there, first + place, np.int32(len(at)))
         return table[np.append(at, len(table) - 1)[rows]], there, owner
 
     def _run(self, way: str, x: np.ndarray, there: np.ndarray, keep: list | None):
@@ -220,6 +220,7 @@ def fit_texts(toxic: list[str | None], clean: list[str | None]) -> ToxicityModel
     grams = [set().union(*map(trigrams, words)) for words in sets]
     cut = len(toxic)
     model = ToxicityModel(_evidence(sets[:cut], sets[cut:]), _evidence(grams[:cut], grams[cut:]))
+    del sets, grams
     if not toxic or not clean:
         model.scale, model.shift = 0.0, 2.0 if toxic else -2.0
         return model
