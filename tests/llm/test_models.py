@@ -28,6 +28,10 @@ def test_tree_probabilities_add_up_and_follow_the_counts():
     assert 10 ** tree.price(np.array([after_a]))[0] > 0.9
 
 
+def words_of(text):
+    return (text or "").encode().lower().split()
+
+
 def test_log_gamma():
     x = np.array([0.5, 1.0, 3.5, 20.0, 1e6])
     assert np.allclose(context_tree.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-9, atol=1e-9)
@@ -45,20 +49,20 @@ def test_scores_count_tokens_and_come_near_the_true_odds(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, score string")
     got = context_tree.score_texts(docs).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
-    train = Counter(w for _, t, held, _ in rows if not held for w in [*context_tree.words_of(t), b"\n"])
+    train = Counter(w for _, t, held, _ in rows if not held for w in [*words_of(t), b"\n"])
     total, distinct = sum(train.values()), len(train)
     by_id = {r[0]: r for r in rows[:402]}
     for r in got:
         if r.n_tokens == 2:
             continue
-        tokens = [*context_tree.words_of(by_id[r.doc_id][1]), b"\n"]
+        tokens = [*words_of(by_id[r.doc_id][1]), b"\n"]
         base = sum(math.log10((train[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in train for t in tokens), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
     # the words' source gives each syllable a fifth and each length a quarter
     held = [r for r in got if r.held_out and r.n_tokens > 1]
     ideal = sum(
-        len(w) / 2.2 * math.log10(1 / 5) + math.log10(1 / 4) for r in held for w in context_tree.words_of(by_id[r.doc_id][1])
+        len(w) / 2.2 * math.log10(1 / 5) + math.log10(1 / 4) for r in held for w in words_of(by_id[r.doc_id][1])
     )
     assert 1.15 * ideal < sum(r.score for r in held) < 0.95 * ideal
 

@@ -20,16 +20,19 @@ Memory: a tree keeps a context when at least one in ``RESOLUTION`` of its traini
 bytes follows it, which bounds the contexts per depth by that number; the counts
 of rarer contexts stay in their parent's remainder node. Word counts are unbounded
 and stay in Spark tables; only the ``HEAD_WORDS`` most frequent words are
-broadcast, the others are joined by shuffle.
+broadcast, the others are joined by shuffle. Contexts and rare words travel in packed
+parts, each a row of arrays: a part holds what one hash range has of one batch. There,
+words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +43,39 @@ DEPTH = 6
 RESOLUTION = 1 << 15
 KINDS = 8
 HEAD_WORDS = 50_000
-FLUSH_WORDS = 400_000
+#: Bytes of text that a task splits at a time, and bytes of distinct words whose
+#: contexts it counts at a time.
+PORTION = 32_000_000
 FLUSH_BYTES = 1_500_000
+#: Training tokens for which there is one more part of the hash range.
+PART_TOKENS = 20_000_000
+LEAST_PARTS = 12
 SPACE, END = 0x20, 0x0A
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text in lower case (A-Z only); null counts as empty."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def portions(batches):
+    """The batches, cut so that a portion's texts stay small unless one text is large."""
+    for batch in batches:
+        step = max(1, batch.num_rows * PORTION // max(batch.nbytes, PORTION))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of some texts in lower case (A-Z only), and for every token its
+    place among them and its text's place. Null counts as empty."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    coded = lists.flatten().dictionary_encode()
+    at = coded.indices.to_numpy()
+    words = coded.dictionary
+    blank = words.index("").as_py()  # texts that begin or end with white space have blanks
+    if blank >= 0:
+        real = at != blank
+        at, text = at[real], text[real]
+        at = at - (at > blank)
+        words = pa.concat_arrays([words[:blank], words[blank + 1 :]])
+    return words, at, text
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,112 +198,164 @@ class ContextTree:
 
 
 def _frequent_words(batches):
-    for batch in batches:
-        seen: Counter = Counter()
-        for text in batch["text"]:
-            seen.update(words_of(text))
-        top = seen.most_common(100)
-        yield pd.DataFrame({"token": [w for w, _ in top], "n": [n for _, n in top]})
+    for batch in portions(batches):
+        words, at, _ = split_words(batch["text"])
+        n = np.bincount(at, minlength=len(words))
+        top = np.argsort(-n, kind="stable")[:100]
+        yield pa.record_batch({"token": words.take(pa.array(top)).cast(pa.binary()), "n": n[top]})
 
 
-def _word_counter(anchors: list[bytes]):
+def _word_counter(anchors: list[str]):
     """Counts words by kind of text. Words of held-out texts count 0, so that they
-    get a price as well."""
-
-    def kind_of(words: Counter) -> int:
-        return max(range(len(anchors)), key=lambda k: (words[anchors[k]], -k), default=0)
-
-    def table(seen):
-        rows = [(word, kind, n) for kind, words in enumerate(seen) for word, n in words.items()]
-        return pd.DataFrame(rows, columns=["token", "kind", "n"])
+    get a price as well. The null word stands for the end marks."""
 
     def count(batches):
-        seen = [Counter() for _ in range(KINDS)]
-        for batch in batches:
-            texts = [0] * KINDS
-            for text, held in zip(batch["text"], batch["held_out"]):
-                words = Counter(words_of(text))
-                if held:
-                    for word in words:
-                        seen[0].setdefault(word, 0)
-                else:
-                    kind = kind_of(words)
-                    seen[kind].update(words)
-                    texts[kind] += 1
-            yield pd.DataFrame({"token": [None] * KINDS, "kind": range(KINDS), "n": texts})
-            if sum(map(len, seen)) > FLUSH_WORDS:
-                yield table(seen)
-                seen = [Counter() for _ in range(KINDS)]
-        yield table(seen)
+        for batch in portions(batches):
+            words, at, text = split_words(batch["text"])
+            uses = np.zeros((KINDS, batch.num_rows), np.int64)
+            for k, anchor in enumerate(anchors):
+                uses[k] = np.bincount(text[at == words.index(anchor).as_py()], minlength=batch.num_rows)
+            kind = uses.argmax(axis=0)
+            train = ~batch["held_out"].to_numpy(zero_copy_only=False)
+            used = train[text]
+            n = np.bincount(at[used] * KINDS + kind[text[used]], minlength=len(words) * KINDS).reshape(-1, KINDS)
+            n = np.vstack([n, np.bincount(kind[train], minlength=KINDS)])
+            tokens = pa.concat_arrays([words.cast(pa.binary()), pa.nulls(1, pa.binary())])
+            yield pa.record_batch({"token": tokens} | {f"n{k}": n[:, k] for k in range(KINDS)})
 
     return count
 
 
-def _count_bytes(batches):
-    """Counts of (context, byte) by kind of text, added up over many words."""
-    codes, weights, size = [], [], 0
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    keys, where = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(where, n, len(keys)).astype(np.int64)
+
+
+def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    """Where the members of each part are."""
+    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1])
+
 
-    def table():
-        all_codes, all_weights = np.concatenate(codes), np.concatenate(weights, axis=0)
+def _arrays(table: pa.Table, column: str, kind) -> np.ndarray:
+    """The packed arrays of a column, one after the other."""
+    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+
+
+def _byte_counter(parts: int):
+    """Counts of (context, byte) by kind of text, added up over many words and packed by
+    the two bytes before. So a part has all there is of its contexts of two bytes or more."""
+
+    def table(codes, weights):
+        codes, weights = np.concatenate(codes), np.concatenate(weights)
+        rows = []
         for kind in range(KINDS):
-            used = all_weights[:, kind] > 0
-            keys, where = np.unique(all_codes[used], return_inverse=True)
-            n = np.bincount(where, all_weights[used, kind], len(keys))
-            yield pd.DataFrame({"kind": kind, "code": keys, "n": n.astype(np.int64)})
+            used = weights[:, kind] > 0
+            keys, n = _summed(codes[used], weights[used, kind])
+            part = (keys >> (8 * (DEPTH - 1))) * 40503 % 65521 % parts
+            rows += [(kind, p, keys[at].tobytes(), n[at].tobytes()) for p, at in enumerate(_by_part(part, parts)) if len(at)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, t) for column, t in zip(zip(*rows), [pa.int32(), pa.int32(), pa.binary(), pa.binary()])],
+            ["kind", "part", "codes", "counts"],
+        )
 
-    for batch in batches:
-        found, starts = spelled(list(batch["token"]))
-        if len(found):
+    def count(batches):
+        codes, weights, size = [], [], 0
+        for batch in batches:
+            tokens = batch["token"].to_pylist()
+            n = np.stack([batch[f"n{k}"].to_numpy() for k in range(KINDS)], 1)
+            ends = np.array([token is None for token in tokens], bool)
+            found, starts = spelled([token for token in tokens if token is not None])
             lengths = np.diff(np.append(starts, len(found)))
-            codes.append(found)
-            weights.append(np.repeat(np.stack(batch["by_kind"]), lengths, axis=0))
+            codes += [found, np.full(ends.sum(), END_CODE)]
+            weights += [np.repeat(n[~ends], lengths, axis=0), n[ends]]
             size += len(found)
-        if size > FLUSH_BYTES:
-            yield from table()
-            codes, weights, size = [], [], 0
-    if codes:
-        yield from table()
-
-
-def fit_trees(spark: SparkSession, words: DataFrame, texts: list[int]) -> list[ContextTree]:
-    """A tree for each kind of text, from counted words (``token``, ``by_kind``) and the
-    number of texts of each kind. Counting runs in Spark; at most ``RESOLUTION``
-    contexts a depth and kind reach the driver, each with up to 256 counts."""
-    counted = words.where("n > 0").select("token", "by_kind").mapInPandas(_count_bytes, "kind int, code long, n long")
-    ends = spark.createDataFrame([(k, END_CODE, n) for k, n in enumerate(texts)], "kind int, code long, n long")
-    contexts = (
-        counted.union(ends).groupBy("kind", "code").agg(F.sum("n").alias("n"))
-        .select("kind", "code", "n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
-        .select(
-            "kind",
-            "depth",
-            F.expr(f"shiftright(code, 8 * ({DEPTH} + 1 - depth))").alias("context"),
-            F.expr("code & 255").alias("byte"),
-            "n",
-        )
-        .groupBy("kind", "depth", "context", "byte").agg(F.sum("n").alias("n"))
-        .groupBy("kind", "depth", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts"))
-    )
-    folder = Workspace(spark).path("contexts")
-    contexts.write.parquet(folder)
-    contexts = spark.read.parquet(folder)
-    totals = contexts.where("depth = 0").select("kind", F.col("total").alias("of"))
-    kept = contexts.join(F.broadcast(totals), "kind").where(f"total > 0 and total * {RESOLUTION} >= of").toPandas()
-    return [ContextTree(_levels(kept[kept["kind"] == kind])) for kind in range(KINDS)]
+            if size > FLUSH_BYTES:
+                yield table(codes, weights)
+                codes, weights, size = [], [], 0
+        if sum(map(np.sum, weights)):
+            yield table(codes, weights)
+
+    return count
 
 
-def _levels(kept: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+def fit_trees(words: DataFrame, parts: int) -> list[ContextTree]:
+    """A tree for each kind of text, from counted words (``token``, ``n0``, ``n1``, ...).
+    Counting runs in Spark; at most ``RESOLUTION`` contexts a depth and kind reach the
+    driver, each with up to 256 counts."""
+    size = F.coalesce(F.octet_length("token") + 1, F.lit(1))
+    totals = words.agg(*[F.coalesce(F.sum(size * F.col(f"n{k}")), F.lit(0)) for k in range(KINDS)]).first()
+    counted = words.mapInArrow(_byte_counter(parts), "kind int, part int, codes binary, counts binary")
+    found = counted.groupBy("kind", "part").applyInArrow(
+        _frequent_contexts(list(totals)), "kind int, depth int, keys binary, counts binary"
+    )
+    kept = found.toArrow()
+    return [ContextTree(_levels(kept.filter(pc.field("kind") == k), totals[k])) for k in range(KINDS)]
+
+
+def _frequent_contexts(totals: list[int]):
+    """Picks a part's contexts that a tree keeps, with the counts of the bytes after them.
+    Contexts below two bytes have counts in other parts too, so all of them pass."""
+
+    def pick(table: pa.Table) -> pa.Table:
+        kind = table["kind"][0].as_py()
+        codes, n = _summed(_arrays(table, "codes", np.int64), _arrays(table, "counts", np.int64))
+        keys, counts = [], []
+        for depth in range(DEPTH + 1):
+            context = codes >> (8 * (DEPTH + 1 - depth))
+            starts = np.flatnonzero(np.diff(context, prepend=-1))
+            total = np.add.reduceat(n, starts)
+            enough = (total * RESOLUTION >= totals[kind]) | (depth < 2)
+            use = np.repeat(enough, np.diff(np.append(starts, len(n))))
+            key, count = _summed(context[use] << 8 | codes[use] & 255, n[use])
+            keys.append(key.tobytes())
+            counts.append(count.tobytes())
+        depths = pa.array(range(DEPTH + 1), pa.int32())
+        return pa.table({"kind": pa.array([kind] * len(depths), pa.int32()), "depth": depths, "keys": keys, "counts": counts})
+
+    return pick
+
+
+def _levels(kept: pa.Table, total: int) -> list[tuple[np.ndarray, np.ndarray]]:
     levels = []
     for depth in range(DEPTH + 1):
-        level = kept[kept["depth"] == depth].sort_values("context")
-        hist = np.zeros((len(level), 256), np.float64)
-        for row, (at, n) in enumerate(zip(level["bytes"], level["counts"])):
-            hist[row, np.asarray(at, np.int64)] = n
-        levels.append((level["context"].to_numpy(np.int64), hist))
+        level = kept.filter(pc.field("depth") == depth)
+        keys, n = _summed(_arrays(level, "keys", np.int64), _arrays(level, "counts", np.int64))
+        contexts, where = np.unique(keys >> 8, return_inverse=True)
+        enough = np.bincount(where, n, len(contexts)) * RESOLUTION >= total
+        row = np.cumsum(enough) - 1
+        hist = np.zeros((enough.sum(), 256), np.float64)
+        use = enough[where]
+        hist[row[where[use]], keys[use] & 255] = n[use]
+        levels.append((contexts[enough], hist))
     return levels
 
 
+def _word_prices(trees: list[ContextTree], words: list[bytes]) -> np.ndarray:
+    """log10 probability of each word under each tree."""
+    codes, starts = spelled(words)
+    if not len(codes):
+        return np.zeros((0, len(trees)))
+    keys, where = np.unique(codes, return_inverse=True)
+    return np.stack([np.add.reduceat(tree.price(keys)[where], starts) for tree in trees], 1)
+
+
+def _ids(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """Sums over one part's words for each text that has any of them."""
+    ids, values = _arrays(words, "ids", np.uint64), _arrays(words, "values", np.float64).reshape(-1, KINDS + 2)
+    order = np.argsort(ids)
+    doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
+    at = order[np.searchsorted(ids, _arrays(texts, "ids", np.uint64), sorter=order)]
+    times = _arrays(texts, "times", np.int32)
+    starts = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(doc, prepend=0) != 0) | (np.arange(len(key)) == 0))
+    out = {"doc": doc[starts], "key": key[starts]}
+    return pa.table(out | {f"s{i}": np.add.reduceat(values[at, i] * times, starts) for i in range(KINDS + 2)})
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text under the context trees and under a smoothed
     word model, both learnt from the rows that are not held out.
@@ -293,91 +373,98 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out")
     )
-    space = Workspace(spark)
-    frequent = docs.where("not held_out").select("text").mapInPandas(_frequent_words, "token binary, n long")
+    frequent = docs.where("not held_out").select("text").mapInArrow(_frequent_words, "token binary, n long")
     anchors = frequent.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(KINDS)
-    count = _word_counter([bytes(row.token) for row in anchors.collect()])
-    counted = docs.select("text", "held_out").mapInPandas(count, "token binary, kind int, n long")
-    per_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)]
-    counted.groupBy("token").agg(F.sum("n").alias("n"), F.array(*per_kind).alias("by_kind")).write.parquet(
-        space.path("words")
-    )
-    words = spark.read.parquet(space.path("words"))
-    ends = words.where("token is null").first()
-    words = words.where("token is not null")
-    by_kind = list(ends.by_kind) if ends else [0] * KINDS
-    texts = sum(by_kind)
-    n, v = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    count = _word_counter([bytes(row.token).decode("utf-8", "replace") for row in anchors.collect()])
+    kinds = [f"n{k}" for k in range(KINDS)]
+    counted = docs.select("text", "held_out").mapInArrow(count, "token binary, " + ", ".join(f"{k} long" for k in kinds))
+    folder = Workspace(spark).path("words")
+    counted.groupBy("token").agg(*[F.sum(k).alias(k) for k in kinds]).write.parquet(folder)
+    words = spark.read.parquet(folder)
+    ends = words.where("token is null").select(*kinds).first() or [0] * KINDS
+    texts = sum(ends)
+    priced = words.where("token is not null").select("token", sum(map(F.col, kinds)).alias("n"))
+    n, v = priced.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n + texts, v + (texts > 0)
     norm = math.log10(total + 0.1 * (distinct + 1))
-    fitted = fit_trees(spark, words, by_kind)
-    share = np.log10([max(k, 1e-9) / max(texts, 1e-9) if texts else 1 / KINDS for k in by_kind])
-    end_prices = share + [float(tree.price(np.array([END_CODE]))[0]) for tree in fitted]
-    end_base = math.log10(texts + 0.1) - norm
+    parts = LEAST_PARTS + total // PART_TOKENS
+    fitted = fit_trees(words, parts)
+
+    def values(tokens: list[bytes], n: np.ndarray, trees: list[ContextTree]) -> np.ndarray:
+        return np.column_stack([_word_prices(trees, tokens), np.log10(n + 0.1) - norm, n > 0])
+
+    top = priced.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).toArrow()
+    head = top["token"].combine_chunks().cast(pa.binary())
+    head_values = spark.sparkContext.broadcast(values(head.to_pylist(), top["n"].to_numpy(), fitted))
+    head_words = spark.sparkContext.broadcast(head.to_pylist())
+    share = np.log10([max(k, 1e-9) / max(texts, 1e-9) if texts else 1 / KINDS for k in ends])
+    end = [*(share + [float(tree.price(np.array([END_CODE]))[0]) for tree in fitted]), math.log10(texts + 0.1) - norm, texts > 0]
     trees = spark.sparkContext.broadcast(fitted)
     del fitted
 
     def price(batches):
+        """Words by part, with what each adds to a text."""
         for batch in batches:
-            codes, starts = spelled(list(batch["token"]))
-            if len(codes):
-                keys, where = np.unique(codes, return_inverse=True)
-                prices = [np.add.reduceat(tree.price(keys)[where], starts) for tree in trees.value]
-                yield pd.DataFrame({"token": batch["token"], "n": batch["n"], "prices": list(np.stack(prices, 1))})
-
-    words.select("token", "n").mapInPandas(price, "token binary, n long, prices array<double>").write.parquet(
-        space.path("priced")
+            tokens = batch["token"].to_pylist()
+            ids, worth = _ids(tokens), values(tokens, batch["n"].to_numpy(), trees.value)
+            rows = [(p, ids[at].tobytes(), worth[at].tobytes()) for p, at in enumerate(_by_part((ids % parts).astype(int), parts))]
+            yield pa.record_batch(dict(zip(["part", "ids", "values"], map(list, zip(*rows)))), schema=word_schema)
+
+    def places(words: pa.Array) -> np.ndarray:
+        """Each word's place among the frequent ones, or -1."""
+        found = pc.index_in(words.cast(pa.binary()), value_set=pa.array(head_words.value, pa.binary()))
+        return found.fill_null(-1).to_numpy(zero_copy_only=False)
+
+    def add_frequent(batches):
+        """A row per text: its length, and the sums over its frequent words and end mark."""
+        for batch in portions(batches):
+            words, at, text = split_words(batch["text"])
+            rows = batch.num_rows
+            lengths = pc.binary_length(words).to_numpy(zero_copy_only=False) + 1
+            place = places(words)[at]
+            seen, place = text[place >= 0], place[place >= 0]
+            sums = {
+                f"s{i}": np.bincount(seen, column[place], rows) + end[i] for i, column in enumerate(head_values.value.T)
+            }
+            sizes = {"n_tokens": np.bincount(text, minlength=rows) + 1, "size": np.bincount(text, lengths[at], rows).astype(int) + 1}
+            yield pa.record_batch({c: batch[c] for c in ("doc_id", "doc", "key", "held_out")} | sizes | sums)
+
+    def pack_rare(batches):
+        """Other words of the texts by part."""
+        for batch in portions(batches):
+            words, at, text = split_words(batch["text"])
+            rare = places(words) < 0
+            ids = np.zeros(len(words), np.uint64)
+            ids[rare] = _ids(words.filter(pa.array(rare)).cast(pa.binary()).to_pylist())
+            use = rare[at]
+            pairs, times = np.unique(text[use] * len(words) + at[use], return_counts=True)
+            text, ids = pairs // max(len(words), 1), ids[pairs % max(len(words), 1)]
+            doc, key = batch["doc"].to_numpy()[text], batch["key"].to_numpy()[text]
+            times = times.astype(np.int32)
+            rows = [
+                (p, *(column[of].tobytes() for column in (doc, key, ids, times)))
+                for p, of in enumerate(_by_part((ids % parts).astype(int), parts)) if len(of)
+            ]
+            if rows:
+                yield pa.record_batch(dict(zip(pair_schema.names, map(list, zip(*rows)))), schema=pair_schema)
+
+    word_schema = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("values", pa.binary())])
+    pair_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("docs", "keys", "ids", "times")])
+    keyed = docs.select(
+        "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "held_out", "text"
     )
-    priced = spark.read.parquet(space.path("priced"))
-    top = priced.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).toPandas()
-    head = spark.sparkContext.broadcast(
-        (
-            {bytes(word): at for at, word in enumerate(top["token"])},
-            np.array([[*p, math.log10(c + 0.1) - norm, c > 0] for p, c in zip(top["prices"], top["n"])]).reshape(
-                -1, KINDS + 2
-            ),
-        )
-    )
-
-    def spread(batches):
-        """A row of sums over frequent words per text, and a row per other word of it.
-        The first kind has a token that no text has, so that the join leaves it alone."""
-        place, values = head.value
-        for batch in batches:
-            out = []
-            for doc_id, key, held, text in zip(batch["doc_id"], batch["key"], batch["held_out"], batch["text"]):
-                tokens = words_of(text)
-                at, times = [], []
-                for word, k in Counter(tokens).items():
-                    row = place.get(word)
-                    if row is None:
-                        out.append((doc_id, key, word, k, None, None, None, None))
-                    else:
-                        at.append(row)
-                        times.append(k)
-                sums = np.array(times, float) @ values[at] if at else np.zeros(KINDS + 2)
-                sums += [*end_prices, end_base, texts > 0]
-                size = sum(map(len, tokens)) + len(tokens) + 1
-                out.append((doc_id, key, b" %d" % key, 0, held, len(tokens) + 1, size, sums))
-                if len(out) > 100_000:
-                    yield pd.DataFrame(out, columns=columns).astype(types)
-                    out = []
-            yield pd.DataFrame(out, columns=columns).astype(types)
-
-    columns = ["doc_id", "key", "token", "k", "held_out", "n_tokens", "size", "sums"]
-    types = {"doc_id": "Int64", "n_tokens": "Int64", "size": "Int64", "held_out": "boolean"}
-    rows = docs.select("doc_id", "held_out", "text", F.xxhash64("doc_id", "text").alias("key")).mapInPandas(
-        spread,
-        "doc_id long, key long, token binary, k long, held_out boolean, n_tokens long, size long, sums array<double>",
+    sums = [f"s{i}" for i in range(KINDS + 2)]
+    doubles = ", ".join(f"{s} double" for s in sums)
+    common = keyed.mapInArrow(
+        add_frequent, f"doc_id long, doc long, key long, held_out boolean, n_tokens long, size long, {doubles}"
     )
-    base = F.log10(F.coalesce("n", F.lit(0)) + 0.1) - norm
-    parts = [F.col("prices")[k] for k in range(KINDS)] + [base, (F.col("n") > 0).cast("double")]
-    per_text = rows.join(priced, "token", "left").groupBy("doc_id", "key").agg(
+    rare = keyed.select("doc", "key", "text").mapInArrow(pack_rare, "part int, docs binary, keys binary, ids binary, times binary")
+    packed = priced.mapInArrow(price, "part int, ids binary, values binary")
+    others = rare.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(_add_up, f"doc long, key long, {doubles}")
+    per_text = common.unionByName(others, allowMissingColumns=True).groupBy("doc", "key").agg(
         F.count("held_out").alias("copies"),
-        F.first("held_out", ignorenulls=True).alias("held_out"),
-        F.max("n_tokens").alias("n_tokens"),
-        F.max("size").alias("size"),
-        *[F.sum(F.coalesce(F.col("sums")[i], F.col("k") * part)).alias(f"s{i}") for i, part in enumerate(parts)],
+        *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "size")],
+        *[F.sum(s).alias(s) for s in sums],
     )
     each = [F.col(f"s{k}") / F.col("copies") for k in range(KINDS)]
     best = F.greatest(*each)
