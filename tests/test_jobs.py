@@ -305,3 +305,15 @@ def test_one_failing_indicator_does_not_stop_the_others(spark, scratch):
     # A full gdp refresh loads 2021; '02021' is not a date in 2019:2021.
     full = sorted((r.year, r.value) for r in refresh.refresh_indicator_full(spark, scratch).collect())
     assert full == [(2019, 0.5), (2021, 1.0)]
+
+
+def test_single_and_catalogue_refreshes_share_one_ranked_table(spark, scratch):
+    _tiny_panel(spark, scratch)
+    panel = refresh.Panel.open(spark, scratch)
+    refresh.refresh_indicator(panel, "gdp", "full").raise_error()
+    assert [(r.year, r.gdp, r.rank_gdp_by_year) for r in panel.ranked("gdp").collect()] == [(2019, 0.5, 1), (2021, 1.0, 1)]
+    from tests.builders import facts
+
+    panel.store.upsert(facts(spark, [("GDP", 2021, "AAA", 8.0, "North")]))
+    refresh.refresh_all(panel)
+    assert [(r.year, r.gdp) for r in panel.ranked("gdp").collect()] == [(2019, 0.5), (2021, 8.0)]

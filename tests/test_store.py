@@ -90,6 +90,33 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     assert "PartitionFilters: [isnotnull(indicator_id" in plan
 
 
+def test_old_rows_survive_a_failed_final_write(spark, monkeypatch):
+    t = _table(spark)
+    before = _rows(t)
+
+    def broken(df, name):
+        return df.withColumn("value", F.when(F.col("year") < 2021, F.col("value")).otherwise(F.raise_error(F.lit("no room"))))
+
+    monkeypatch.setattr(t, "_stage", broken)
+    for mode in ("upsert", "overwrite", "insert"):
+        with pytest.raises(Exception, match="no room"):
+            t.load(facts(spark, [("I", 2021, "C", 5.0, "R")]), mode)
+        assert _rows(t) == before
+
+
+@pytest.mark.parametrize("mode", ["insert", "upsert", "overwrite"])
+def test_loads_over_a_base_copy_only_what_they_touch(spark, mode):
+    ws = Workspace(spark)
+    base = facts(spark, START)
+    over, plain = FactTable(spark, ws.path("over"), ws, base=base), _table(spark)
+    assert _rows(over) == _rows(plain)
+    for batch in ([("I", 2021, "C", 5.0, "R")], [("I", 2022, "C", 6.0, "R"), ("K", 2020, "A", 1.0, "R")]):
+        over.load(facts(spark, batch), mode)
+        plain.load(facts(spark, batch), mode)
+        assert _rows(over) == _rows(plain)
+    assert {r[0] for r in spark.read.parquet(over.path).select("indicator_id").distinct().collect()} == {"I", "K"}
+
+
 def test_open_existing_table_sees_its_rows(spark):
     t = _table(spark)
     again = FactTable.open(spark, t.path, t.workspace)

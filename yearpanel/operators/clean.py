@@ -8,6 +8,7 @@ by an inner join to the classification.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from yearpanel.functions import is_digit_text, is_usable_value, text_year
 from yearpanel.schemas import FACT_COLUMNS, WATCHLIST_FACT_COLUMNS
 from yearpanel.sources.classification import region_lookup
 
+Settle = Callable[[DataFrame], DataFrame]
+
 # Raw field -> fact column, in fact-table order.
 RAW_TO_FACT = (
     ("date", "year"),
@@ -54,18 +57,20 @@ def drop_missing(df: DataFrame, year: str = "year", value: str = "value") -> Dat
 
 
 def reject_non_year_landings(
-    df: DataFrame, year: str = "year", landing: str = "fetch_id"
+    df: DataFrame, year: str = "year", landing: str = "fetch_id", settle: Settle | None = None
 ) -> Cleaned:
     """Cast the text year to int, rejecting whole landings with a non-year date.
 
     A landing is all-or-nothing: if any of its rows has a date that is not all
     digits, none of its rows pass. The rejected set is one row per (landing,
-    offending date); it is small next to the data, and adaptive execution
-    broadcasts it into the anti join at runtime.
+    offending date). ``settle`` may write it down and return it from there, so that
+    its size is known before the rows are joined with it.
     """
     bad = ~is_digit_text(year) | text_year(year).isNull()
     rejected = df.where(bad).select(F.col(landing), F.col(year).alias("date")).distinct()
-    kept = df.join(rejected.select(landing).distinct(), landing, "left_anti")
+    if settle:
+        rejected = settle(rejected)
+    kept = df.join(rejected.select(landing), landing, "left_anti")
     typed = kept.withColumn(year, text_year(year))
     return Cleaned(typed.select(*df.columns), rejected)
 
@@ -101,7 +106,9 @@ def drop_join_key(df: DataFrame) -> DataFrame:
     return df.drop("code")
 
 
-def clean_enrich(observations: DataFrame, classification: DataFrame, keep: tuple = ()) -> Cleaned:
+def clean_enrich(
+    observations: DataFrame, classification: DataFrame, keep: tuple = (), settle: Settle | None = None
+) -> Cleaned:
     """Raw observations -> fact rows (year, codes, names, value, region).
 
     Nothing is deduplicated: repeated rows and revised landings stay. The
@@ -109,7 +116,7 @@ def clean_enrich(observations: DataFrame, classification: DataFrame, keep: tuple
     """
     renamed = rename_columns(observations, keep=("fetch_id", *[k for k in keep if k != "fetch_id"]))
     usable = drop_missing(renamed)
-    cast = reject_non_year_landings(usable)
+    cast = reject_non_year_landings(usable, settle=settle)
     joined = drop_join_key(region_join(cast.rows, classification, code_col="country_code"))
     out_cols = [*keep, *FACT_COLUMNS]
     return Cleaned(joined.select(*out_cols), cast.rejected)

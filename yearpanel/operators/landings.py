@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from yearpanel.functions import first_four_year
 
 LANDING_ORDER = ("landed_at", "fetch_id")
+#: Indicators up to which a list of their year ranges is broadcast.
+BROADCAST_RANGES = 100_000
 # Observation columns that cleaning reads, besides the view's key and order.
-CLEANING_COLUMNS = ["country", "value"]
+CLEANING_COLUMNS = ["indicator", "country", "value"]
 
 
 def latest_by_key(df: DataFrame, keys: list, order: tuple = LANDING_ORDER) -> DataFrame:
@@ -23,13 +25,13 @@ def latest_by_key(df: DataFrame, keys: list, order: tuple = LANDING_ORDER) -> Da
     Implemented as one ``max`` over a struct whose leading fields are the order
     columns, so Spark combines map-side before the shuffle and no key's rows
     are ever gathered in one place. Remaining columns break exact ties, so the
-    result is deterministic.
+    result is deterministic. The struct leaves out the key, which the groups hold.
     """
     cols = df.columns
-    rest = [c for c in cols if c not in order]
+    rest = [c for c in cols if c not in order and c not in keys]
     winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_w")
     grouped = df.groupBy(*keys).agg(winner)
-    return grouped.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    return grouped.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in cols])
 
 
 def source_view(observations: DataFrame, columns: list | None = None) -> DataFrame:
@@ -39,14 +41,31 @@ def source_view(observations: DataFrame, columns: list | None = None) -> DataFra
 
     ``columns`` limits the carried columns to what the caller needs (the key
     and order columns are always kept); the aggregation buffer then holds
-    only those, which keeps the shuffle narrow.
+    only those, which keeps the shuffle narrow. Unless they name ``indicator``, that
+    column has the id but not the long label.
     """
     keyed = observations.where(F.col("countryiso3code").isNotNull() & F.col("date").isNotNull())
     if columns is not None:
         keep = ["fetch_id", "landed_at", "indicator", "countryiso3code", "date"]
         keyed = keyed.select(*keep, *[c for c in columns if c not in keep])
-    keyed = keyed.withColumn("_ind", F.col("indicator.id"))
-    return latest_by_key(keyed, ["_ind", "countryiso3code", "date"]).drop("_ind")
+    label = [F.col("indicator").alias("value")] if columns is None or "indicator" in columns else []
+    carried = F.col("indicator.value") if label else F.lit(None).cast("string")
+    keyed = keyed.withColumns({"_ind": F.col("indicator.id"), "indicator": carried})
+    latest = latest_by_key(keyed, ["_ind", "countryiso3code", "date"])
+    return latest.withColumn("indicator", F.struct(F.col("_ind").alias("id"), *label)).drop("_ind")
+
+
+def of_ranges(observations: DataFrame, ranges: list) -> DataFrame:
+    """Observations of the listed ``(indicator id, first year, last year)``, one entry per
+    indicator. The overall span is filtered first; the list is broadcast while it is short."""
+    year = first_four_year("date")
+    listed = observations.sparkSession.createDataFrame(ranges, "_rid string, _lo int, _hi int")
+    span = year.between(min((r[1] for r in ranges), default=0), max((r[2] for r in ranges), default=0))
+    return observations.where(span).join(
+        F.broadcast(listed) if len(ranges) <= BROADCAST_RANGES else listed,
+        (observations["indicator"]["id"] == F.col("_rid")) & year.between(F.col("_lo"), F.col("_hi")),
+        "left_semi",
+    )
 
 
 def of_indicator(observations: DataFrame, indicators: DataFrame) -> DataFrame:

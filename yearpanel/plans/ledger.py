@@ -50,12 +50,20 @@ class RunOutcome:
 
 
 class RunLedger:
-    """An append-only ledger table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] = utc_now):
+    """An append-only ledger table at ``path``. Rows of an earlier ledger, ``base``, count
+    as part of it but stay where they are."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        clock: Callable[[], datetime] = utc_now,
+        base: DataFrame | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.clock = clock
+        self.base = base
         self._exists = False
 
     @classmethod
@@ -67,16 +75,12 @@ class RunLedger:
         ledger._exists = _has_parquet(spark, path)
         return ledger
 
-    def seed(self, rows: DataFrame) -> "RunLedger":
-        """Start the ledger from existing rows (for example an earlier ledger)."""
-        rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(self.path)
-        self._exists = True
-        return self
-
     def read(self) -> DataFrame:
+        before = self.base.select(*LEDGER_COLUMNS) if self.base is not None else None
         if not self._exists:
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).parquet(self.path).select(*LEDGER_COLUMNS)
+            return before if before is not None else self.spark.createDataFrame([], LEDGER)
+        own = self.spark.read.schema(LEDGER).parquet(self.path).select(*LEDGER_COLUMNS)
+        return before.unionByName(own) if before is not None else own
 
     def append(self, rows: list) -> None:
         self.spark.createDataFrame(rows, LEDGER).write.mode("append").parquet(self.path)

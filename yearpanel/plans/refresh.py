@@ -1,8 +1,8 @@
 """Refresh runs: extract, clean, load and re-rank, recorded in the ledger.
 
 The stored facts and the ledger that a job updates are tables in the run's
-workspace. The named queries below first copy the landed ``indicator_facts``
-and ``run_ledger`` there, so the landed tables are never modified.
+workspace. They start out as the landed ``indicator_facts`` and ``run_ledger``,
+which are only read: indicators are copied when a load touches them.
 
 Extraction reads the *source view* (the latest landing of every indicator,
 country and date), restricted to the run's indicator and years before the
@@ -34,8 +34,6 @@ from yearpanel.sources.pages import ingest_pages, page_quarantine
 from yearpanel.sources.tables import PanelTables
 
 CONFIGURED_RANGE = "2019:2021"
-#: Active indicators up to which their year ranges are broadcast.
-BROADCAST_RANGES = 100_000
 
 
 class RejectedLandings(ValueError):
@@ -44,7 +42,7 @@ class RejectedLandings(ValueError):
 
 @dataclass
 class Panel:
-    """The landed tables plus a writable copy of the facts and the ledger."""
+    """The landed tables plus writable versions of the facts and the ledger."""
 
     tables: PanelTables
     workspace: Workspace
@@ -53,14 +51,11 @@ class Panel:
     ranked_root: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, seed_ledger: bool = True) -> "Panel":
+    def open(cls, spark: SparkSession, root: str) -> "Panel":
         t = PanelTables(spark, root)
         ws = Workspace(spark)
         store = copy_facts(spark, t.facts, ws.path("indicator_facts"), ws)
-        ledger = RunLedger(spark, ws.path("run_ledger"))
-        if seed_ledger:
-            ledger.seed(t.ledger)
-        return cls(t, ws, store, ledger)
+        return cls(t, ws, store, RunLedger(spark, ws.path("run_ledger"), base=t.ledger))
 
     def indicator_id(self, table_name: str) -> str:
         """The catalogue's indicator code for a table name (one driver lookup)."""
@@ -75,21 +70,24 @@ class Panel:
             self.store.read().where(F.col("indicator_id") == indicator_id).agg(F.max("year")).first()[0]
         )
 
-    def ranked_path(self, table_name: str) -> str:
-        """Where the ranked table of ``table_name`` lives: under ``ranked_root``
-        when set, else in the run's workspace."""
-        if self.ranked_root:
-            return f"{self.ranked_root.rstrip('/')}/{table_name}_ranked"
-        return self.workspace.path(f"{table_name}_ranked")
-
-    def rebuild_ranked(self, table_name: str) -> str:
-        """Replace the indicator's ranked table whole from the stored facts."""
-        path = self.ranked_path(table_name)
-        ranked = ranking.order_output(
-            ranking.ranked_table(self.store.read(), self.tables.catalogue, table_name)
-        )
-        ranked.write.mode("overwrite").parquet(path)
-        return path
+    @property
+    def ranked_path(self) -> str:
+        """Where the ranked rows of all indicators live, partitioned by table name: under
+        ``ranked_root`` when set, else in the run's workspace."""
+        return f"{self.ranked_root.rstrip('/')}/ranked" if self.ranked_root else self.workspace.path("ranked")
+
+    def rebuild_ranked(self, *table_names: str) -> None:
+        """Replace the ranked tables of these indicators whole from the stored facts."""
+        t = self.tables
+        named = t.catalogue.where(F.col("table_name").isin(list(table_names)))
+        ids = [r["indicator_id"] for r in named.select("indicator_id").collect()]
+        ranked = ranking.ranked_all_indicators(self.store.read().where(F.col("indicator_id").isin(ids)), named)
+        replace_partitions(ranked, self.ranked_path, "table_name", list(table_names))
+
+    def ranked(self, table_name: str) -> DataFrame:
+        """The current ranked table of one indicator, whichever run built it."""
+        rows = self.tables.spark.read.parquet(self.ranked_path).where(F.col("table_name") == table_name)
+        return ranking.order_output(ranking.name_ranked(rows, table_name))
 
 
 def observations_of(panel: Panel, indicator_id: str) -> DataFrame:
@@ -206,7 +204,7 @@ def _gdp_range_batch(panel: Panel) -> DataFrame:
 def load_insert(spark: SparkSession, root: str) -> DataFrame:
     """Append the ``gdp`` years after its stored mark; any null, repeated or
     stored key fails the job and writes nothing. Returns the whole table."""
-    panel = Panel.open(spark, root, seed_ledger=False)
+    panel = Panel.open(spark, root)
     ind = panel.indicator_id("gdp")
     mark = panel.stored_mark(ind)
     t = panel.tables
@@ -222,7 +220,7 @@ def load_insert(spark: SparkSession, root: str) -> DataFrame:
 def load_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the cleaned ``gdp`` batch for the configured range; returns the
     whole table."""
-    panel = Panel.open(spark, root, seed_ledger=False)
+    panel = Panel.open(spark, root)
     panel.store.upsert(_gdp_range_batch(panel))
     return panel.store.read()
 
@@ -230,7 +228,7 @@ def load_upsert(spark: SparkSession, root: str) -> DataFrame:
 def load_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Replace all stored ``gdp`` rows by the cleaned batch; returns the whole
     table."""
-    panel = Panel.open(spark, root, seed_ledger=False)
+    panel = Panel.open(spark, root)
     panel.store.overwrite(_gdp_range_batch(panel))
     return panel.store.read()
 
@@ -318,9 +316,6 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
     )
     # One row per active indicator: bounded by the catalogue.
     entries = sorted(plan.collect(), key=lambda r: r["indicator_id"])
-    ranges = spark.createDataFrame(
-        [(r["indicator_id"], r["lo"], r["hi"]) for r in entries], "_rid string, _lo int, _hi int"
-    )
     first_id = panel.ledger.next_run_id(pipeline_name)
     run_ids = {r["indicator_id"]: first_id + i for i, r in enumerate(entries)}
     configs = {
@@ -337,15 +332,7 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
         for i in run_ids
     ])
 
-    obs = t.observations
-    y = first_four_year("date")
-    # The ranges are as many as the catalogue's active entries.
-    few = F.broadcast(ranges) if len(entries) <= BROADCAST_RANGES else ranges
-    span = y.between(min((r["lo"] for r in entries), default=lo0), max((r["hi"] for r in entries), default=hi0))
-    wanted = obs.where(span).join(
-        few, (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
-        "left_semi",
-    )
+    wanted = landings.of_ranges(t.observations, [(r["indicator_id"], r["lo"], r["hi"]) for r in entries])
     view = stage(panel, landings.source_view(wanted, landings.CLEANING_COLUMNS), "catalogue_view")
     cleaned = clean.clean_enrich(view, t.economies, keep=("fetch_id",))
     batch = stage(panel, cleaned.rows, "catalogue_batch")
@@ -372,10 +359,7 @@ def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
     loaded = good.groupBy("indicator_id").agg(F.count(F.lit(1)).alias("_n"))
     succeeded = [r["table_name"] for r in entries if status[r["indicator_id"]][0] == "success"]
     if succeeded:
-        facts_now = panel.store.read()
-        done = [i for i in run_ids if status[i][0] == "success"]
-        ranked = ranking.ranked_all_indicators(facts_now.where(F.col("indicator_id").isin(done)), t.catalogue)
-        replace_partitions(ranked, panel.ranked_path("all"), "table_name", succeeded)
+        panel.rebuild_ranked(*succeeded)
     closed = panel.ledger.clock()
     panel.ledger.append([
         (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.functions import first_four_year, is_usable_value
+from yearpanel.functions import is_usable_value
 from yearpanel.operators import audits, clean, correlation, landings, ranking, reports, runs
 from yearpanel.session import Workspace
 from yearpanel.sources import classification, pages
@@ -17,6 +17,8 @@ from yearpanel.sources.sql import run_sql
 from yearpanel.sources.tables import PanelTables
 
 CONFIGURED_RANGE = "2019:2021"
+#: Rejected (landing, date) pairs up to which they are broadcast.
+BROADCAST_REJECTED = 1_000_000
 
 
 def _eligible(t: PanelTables, name: str) -> DataFrame:
@@ -33,6 +35,19 @@ def with_report(spark: SparkSession, found, name: str, path: str | None) -> Data
     return found.rows
 
 
+def written(spark: SparkSession, name: str, path: str | None = None):
+    """Writes rejected landings to a new table, as :func:`with_report` does, and hands them
+    back from there, for broadcast when they are few."""
+
+    def write(rejected: DataFrame) -> DataFrame:
+        target = path or Workspace(spark).path(name)
+        rejected.write.parquet(target)
+        found = spark.read.parquet(target)
+        return F.broadcast(found) if found.count() <= BROADCAST_REJECTED else found
+
+    return write
+
+
 def rename_columns(spark: SparkSession, root: str) -> DataFrame:
     """The six needed raw fields under the fact table's names."""
     return clean.rename_columns(PanelTables(spark, root).observations)
@@ -46,15 +61,10 @@ def drop_missing(spark: SparkSession, root: str) -> DataFrame:
 def cast_year(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Usable observations with an integer year; landings holding a non-year
     date are rejected whole and listed with that date in the table ``report``."""
-    found = cast_year_report(spark, root)
-    return with_report(spark, found, "rejected_landings", report).drop("fetch_id")
-
-
-def cast_year_report(spark: SparkSession, root: str) -> clean.Cleaned:
-    """Rows of :func:`cast_year` plus the rejected landings and their dates."""
     obs = PanelTables(spark, root).observations
     usable = clean.drop_missing(clean.rename_columns(obs, keep=("fetch_id",)))
-    return clean.reject_non_year_landings(usable)
+    settle = written(spark, "rejected_landings", report)
+    return clean.reject_non_year_landings(usable, settle=settle).rows.drop("fetch_id")
 
 
 def filter_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +89,8 @@ def clean_enrich(spark: SparkSession, root: str, report: str | None = None) -> D
     """Raw observations cleaned into fact rows with their region. Landings holding a
     non-year date are left out and listed with that date in the table ``report``."""
     t = PanelTables(spark, root)
-    return with_report(spark, clean.clean_enrich(t.observations, t.economies), "rejected_landings", report)
+    settle = written(spark, "rejected_landings", report)
+    return clean.clean_enrich(t.observations, t.economies, settle=settle).rows
 
 
 def clean_watchlist(spark: SparkSession, root: str) -> DataFrame:
@@ -159,13 +170,8 @@ def next_extract_ranges(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.col("_mark") + 1, F.lit(hi0)).alias("_hi"),
         )
     )
-    obs = t.observations
-    y = first_four_year("date")
-    wanted = obs.join(
-        ranges.withColumnRenamed("indicator_id", "_rid"),
-        (obs["indicator"]["id"] == F.col("_rid")) & (y >= F.col("_lo")) & (y <= F.col("_hi")),
-        "left_semi",
-    )
+    # One row per active indicator: bounded by the catalogue.
+    wanted = landings.of_ranges(t.observations, [tuple(r) for r in ranges.collect()])
     view = landings.source_view(wanted, columns=["value"])
     available = (
         view.where(is_usable_value("value"))

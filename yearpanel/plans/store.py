@@ -11,9 +11,11 @@ checks the batch first and writes nothing when the check fails.
 
 Writes go through a staging copy in the run's workspace, then replace only
 the touched ``indicator_id`` partitions (dynamic partition overwrite). The
-staging copy cuts the lineage to the table being replaced, and a failed final
-write leaves the staged batch in place for a retry. The commit is per
-partition; one writer per table is assumed.
+staging copy cuts the lineage to the table being replaced. Spark removes old
+partitions only after all tasks of the final write have succeeded, so a failed write
+leaves the old rows. Should the job stop while the new files are moved into place,
+the staged batch holds the complete new partitions. The commit is per partition; one
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -66,7 +68,11 @@ def key_problems(batch: DataFrame, keys: tuple = FACT_KEY) -> DataFrame:
 
 
 class FactTable:
-    """A keyed Parquet table partitioned by one column (default ``indicator_id``)."""
+    """A keyed Parquet table partitioned by one column (default ``indicator_id``).
+
+    With a ``base`` the table starts out as that frame, which is only read: a partition
+    is copied when a load first touches it.
+    """
 
     def __init__(
         self,
@@ -76,6 +82,7 @@ class FactTable:
         schema=FACT,
         keys: tuple = FACT_KEY,
         partition_col: str = "indicator_id",
+        base: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -84,6 +91,8 @@ class FactTable:
         self.columns = tuple(f.name for f in schema.fields)
         self.keys = keys
         self.partition_col = partition_col
+        self.base = base
+        self._moved: set = set()
         self._exists = False
 
     @classmethod
@@ -99,14 +108,22 @@ class FactTable:
 
     def read(self) -> DataFrame:
         """All rows, columns in table order. A missing table reads as empty."""
-        if not self._exists:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        own = None
+        if self._exists:
+            own = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        if self.base is None:
+            return own if own is not None else self.spark.createDataFrame([], self.schema)
+        rest = self.base.select(*self.columns)
+        if self._moved:
+            moved = F.coalesce(F.col(self.partition_col).isin(list(self._moved)), F.lit(False))
+            rest = rest.where(~moved)
+        return rest.unionByName(own) if own is not None else rest
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str, touched) -> None:
         """Write rows clustered by the partition column, one file per
-        partition value; ``overwrite`` replaces only the partitions present."""
+        partition value; ``overwrite`` replaces only the partitions present,
+        which are those ``touched``."""
         (
             df.select(*self.columns)
             .repartition(self.partition_col)
@@ -116,6 +133,7 @@ class FactTable:
             .parquet(self.path)
         )
         self._exists = True
+        self._moved |= set(touched)
 
     def create(self, rows: DataFrame | None = None) -> "FactTable":
         """Create the table (empty, or holding ``rows``), replacing any old one."""
@@ -166,13 +184,15 @@ class FactTable:
         if not profile:
             return 0
         self._check(profile)
-        if self._exists:
-            stored = self.read().where(F.col(self.partition_col).isin(list(profile))).select(*self.keys)
-            clash = batch.join(stored, list(self.keys), "left_semi")
-            if not clash.isEmpty():
-                sample = [r.asDict() for r in clash.select(*self.keys).limit(5).collect()]
-                raise KeyViolation(f"batch keys already stored, e.g. {sample}")
-        self._write(self._stage(batch, "insert"), "append")
+        stored = self.read().where(F.col(self.partition_col).isin(list(profile)))
+        clash = batch.join(stored.select(*self.keys), list(self.keys), "left_semi")
+        if not clash.isEmpty():
+            sample = [r.asDict() for r in clash.select(*self.keys).limit(5).collect()]
+            raise KeyViolation(f"batch keys already stored, e.g. {sample}")
+        if self.base is None:
+            self._write(self._stage(batch, "insert"), "append", profile)
+        else:
+            self._write(self._stage(stored.unionByName(batch), "insert"), "overwrite", profile)
         return sum(rows for rows, _ in profile.values())
 
     def upsert(self, batch: DataFrame) -> int:
@@ -186,12 +206,10 @@ class FactTable:
         if not profile:
             return 0
         self._check(profile)
-        if not self._exists:
-            self.create()
         stored = self.read().where(F.col(self.partition_col).isin(list(profile)))
         kept = stored.join(batch.select(*self.keys), list(self.keys), "left_anti")
         staged = self._stage(kept.unionByName(batch), "upsert")
-        self._write(staged, "overwrite")
+        self._write(staged, "overwrite", profile)
         return sum(rows for rows, _ in profile.values())
 
     def overwrite(self, batch: DataFrame) -> int:
@@ -205,7 +223,7 @@ class FactTable:
         if not profile:
             return 0
         self._check(profile)
-        self._write(self._stage(batch, "overwrite"), "overwrite")
+        self._write(self._stage(batch, "overwrite"), "overwrite", profile)
         return sum(rows for rows, _ in profile.values())
 
     def load(self, batch: DataFrame, mode: str) -> int:
@@ -243,8 +261,9 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
 
 
 def copy_facts(spark: SparkSession, source: DataFrame, path: str, workspace: Workspace) -> FactTable:
-    """A writable fact table at ``path`` holding a copy of ``source``."""
-    return FactTable(spark, path, workspace).create(source.select(*[f.name for f in FACT.fields]))
+    """A writable fact table that starts out as ``source``. Only the indicators that loads
+    touch are copied to ``path``."""
+    return FactTable(spark, path, workspace, base=source)
 
 
 def materialize(df: DataFrame, path: str) -> None:
