@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,7 @@ class PieceModel:
             pieces[text] = (i, 1 / (10 - score) if ranked else math.exp(score))
             self.bytes[i] = text.encode()
             self.longest = max(self.longest, len(text))
+        self.spelling = pa.array(self.bytes, pa.binary())
         self.least = min(weight for _, weight in pieces.values())
         for text in list(pieces):
             for end in range(1, len(text)):
@@ -87,7 +89,9 @@ class PieceModel:
 
     def decode(self, ids) -> str:
         """Text of a segmentation; the space put before the text is taken off."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        parts = self.spelling.take(pa.array(ids, pa.int32()))
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")
+        return whole[0].as_py().decode("utf-8", "replace")[1:]
 
 
 class Lattices:
@@ -352,7 +356,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES) ->
         decode = lattices.model.decode
         for text, rank, ids, total, included in search.results():
             key, source = portion[text]
-            yield key, rank, ids, total, included, decode(ids.tolist()) == source
+            yield key, rank, ids, total, included, decode(ids) == source
 
     def run(batches):
         lattices, portion, size = Lattices(model.value), [], 0
