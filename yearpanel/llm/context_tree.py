@@ -344,9 +344,15 @@ def _ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _worth(prices: np.ndarray, n: np.ndarray, norm: float) -> np.ndarray:
+    """What each word adds to a text: its prices, its base score and whether it is known."""
+    return np.column_stack([prices, np.log10(n + 0.1) - norm, n > 0])
+
+
+def _add_up(texts: pa.Table, words: pa.Table, norm: float) -> pa.Table:
     """Sums over one part's words for each text that has any of them."""
-    ids, values = _arrays(words, "ids", np.uint64), _arrays(words, "values", np.float64).reshape(-1, KINDS + 2)
+    ids, prices = _arrays(words, "ids", np.uint64), _arrays(words, "prices", np.float32).reshape(-1, KINDS)
+    values = _worth(prices, _arrays(words, "counts", np.int64), norm)
     order = np.argsort(ids)
     doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
     at = order[np.searchsorted(ids, _arrays(texts, "ids", np.uint64), sorter=order)]
@@ -390,12 +396,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = LEAST_PARTS + total // PART_TOKENS
     fitted = fit_trees(words, parts)
 
-    def values(tokens: list[bytes], n: np.ndarray, trees: list[ContextTree]) -> np.ndarray:
-        return np.column_stack([_word_prices(trees, tokens), np.log10(n + 0.1) - norm, n > 0])
-
     top = priced.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).toArrow()
     head = top["token"].combine_chunks().cast(pa.binary())
-    head_values = spark.sparkContext.broadcast(values(head.to_pylist(), top["n"].to_numpy(), fitted))
+    head_values = spark.sparkContext.broadcast(_worth(_word_prices(fitted, head.to_pylist()), top["n"].to_numpy(), norm))
     head_words = spark.sparkContext.broadcast(head.to_pylist())
     share = np.log10([max(k, 1e-9) / max(texts, 1e-9) if texts else 1 / KINDS for k in ends])
     end = [*(share + [float(tree.price(np.array([END_CODE]))[0]) for tree in fitted]), math.log10(texts + 0.1) - norm, texts > 0]
@@ -403,12 +406,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     del fitted
 
     def price(batches):
-        """Words by part, with what each adds to a text."""
+        """Words by part, with their prices and counts."""
         for batch in batches:
             tokens = batch["token"].to_pylist()
-            ids, worth = _ids(tokens), values(tokens, batch["n"].to_numpy(), trees.value)
-            rows = [(p, ids[at].tobytes(), worth[at].tobytes()) for p, at in enumerate(_by_part((ids % parts).astype(int), parts))]
-            yield pa.record_batch(dict(zip(["part", "ids", "values"], map(list, zip(*rows)))), schema=word_schema)
+            columns = _ids(tokens), _word_prices(trees.value, tokens).astype(np.float32), batch["n"].to_numpy()
+            where = _by_part((columns[0] % parts).astype(int), parts)
+            rows = [(p, *(column[at].tobytes() for column in columns)) for p, at in enumerate(where)]
+            yield pa.record_batch(dict(zip(word_schema.names, map(list, zip(*rows)))), schema=word_schema)
 
     def places(words: pa.Array) -> np.ndarray:
         """Each word's place among the frequent ones, or -1."""
@@ -448,7 +452,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch(dict(zip(pair_schema.names, map(list, zip(*rows)))), schema=pair_schema)
 
-    word_schema = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("values", pa.binary())])
+    word_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "prices", "counts")])
     pair_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("docs", "keys", "ids", "times")])
     keyed = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "held_out", "text"
@@ -459,8 +463,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         add_frequent, f"doc_id long, doc long, key long, held_out boolean, n_tokens long, size long, {doubles}"
     )
     rare = keyed.select("doc", "key", "text").mapInArrow(pack_rare, "part int, docs binary, keys binary, ids binary, times binary")
-    packed = priced.mapInArrow(price, "part int, ids binary, values binary")
-    others = rare.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(_add_up, f"doc long, key long, {doubles}")
+    packed = priced.mapInArrow(price, "part int, ids binary, prices binary, counts binary")
+    others = rare.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(
+        lambda texts, words: _add_up(texts, words, norm), f"doc long, key long, {doubles}"
+    )
     per_text = common.unionByName(others, allowMissingColumns=True).groupBy("doc", "key").agg(
         F.count("held_out").alias("copies"),
         *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "size")],
