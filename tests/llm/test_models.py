@@ -127,7 +127,7 @@ def test_samples_decode_exactly_and_differ(spark, model_file):
 def test_samples_follow_their_probabilities(model_file):
     n, lattices = 8000, piece_sampling.Lattices(piece_sampling.PieceModel(model_file))
     seeds = np.arange(n).astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
-    search = piece_sampling.Search(lattices, [[" ab", " thing"]] * n, seeds)
+    search = piece_sampling.Search(lattices, [" ab thing"] * n, seeds)
     search.run(2)
     odds, first, second = {}, Counter(), Counter()
     for _, rank, ids, total, _ in search.results():
@@ -136,3 +136,13 @@ def test_samples_follow_their_probabilities(model_file):
     for ids, p in odds.items():
         later = sum(q * p / (1 - q) for other, q in odds.items() if other != ids)
         assert abs(first[ids] / n - p) < 0.02 and abs(second[ids] / n - later) < 0.03
+
+
+def test_words_keep_every_character():
+    # made-up texts with runs of spaces, breaks and control characters
+    texts = [" a", "  a \n\n b  ", "", "\n", "   ", "\0a\1 b\\", " a"]
+    numbers, words, sizes = piece_sampling.split_words(texts)
+    found = [words[i] for i in numbers]
+    ends = sizes.cumsum()
+    assert ["".join(found[end - size : end]) for end, size in zip(ends, sizes)] == texts
+    assert found[1:7] == ["  a", " ", "\n", "\n", " b", "  "]

@@ -18,6 +18,8 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,29 @@ KEPT_NODES = 3_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = re.compile(r"\n| *[^ \n]+| +")
+_SPACES = re.compile(" +")
+
+
+def split_words(texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Words of all texts as numbers, the distinct words that these stand for, and how
+    many words each text has. Spaces belong to the word behind them; a line break is a
+    word."""
+    mark = next(c for c in map(chr, count()) if c not in " \n\\" and not any(c in text for text in texts))
+    marked = [
+        (_SPACES.sub(rf"{mark}\g<0>", text) if "  " in text else text.replace(" ", f"{mark} ")).replace(
+            "\n", f"{mark}\n{mark}"
+        )
+        for text in texts
+    ]
+    lists = pc.split_pattern(pa.array(marked, pa.large_string()), mark)
+    words = lists.values.dictionary_encode()
+    numbers, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
+    bounds = lists.offsets.to_numpy()
+    if "" in distinct:  # between two marks
+        real = numbers != distinct.index("")
+        bounds = np.concatenate(([0], np.cumsum(real)))[bounds]
+        numbers = numbers[real]
+    return numbers, distinct, np.diff(bounds).astype(np.int64)
 
 
 class PieceModel:
@@ -87,11 +111,18 @@ class PieceModel:
             out = (out * int(_BASE) + ord(character)) % 2**64
         return out
 
+    @cached_property
+    def lattices(self) -> Lattices:
+        """Lattices of the words met so far; a worker keeps them from task to task."""
+        return Lattices(self)
+
     def decode(self, ids) -> str:
         """Text of a segmentation; the space put before the text is taken off."""
+        if not len(ids):
+            return ""
         parts = self.spelling.take(pa.array(ids, pa.int32()))
-        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")
-        return whole[0].as_py().decode("utf-8", "replace")[1:]
+        # an array's spellings lie one after the other in its last buffer
+        return str(parts.buffers()[2], "utf-8", "replace")[1:]
 
 
 class Lattices:
@@ -160,7 +191,10 @@ class Lattices:
             total[low:high] = near + np.log(mass[low:high])
         share /= np.repeat(mass, counts)
 
-        upto = np.cumsum(share) - np.repeat(np.arange(n), counts)
+        # summed as whole numbers, so that a word's odds don't depend on the words before it
+        parts = np.rint(share * 2.0**32).astype(np.int64)
+        upto = np.cumsum(parts)
+        upto = (upto - np.repeat(upto[first] - parts[first], counts)) * 2.0**-32
         upto[first + counts - 1] = 2.0  # the last edge takes what rounding leaves
         counts = np.concatenate((counts, np.ones(len(more), np.int64)))
         rest = np.array(more, np.int64).reshape(-1, 2)
@@ -225,17 +259,13 @@ def _walk(lattices, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray, pa
 class Search:
     """The search over one portion of texts at once: each text's paths, and what waits."""
 
-    def __init__(self, lattices: Lattices, texts: list[list[str]], seeds: np.ndarray):
+    def __init__(self, lattices: Lattices, texts: list[str], seeds: np.ndarray):
         self.texts, self.seeds = len(texts), seeds
-        words = [word for text in texts for word in text]
-        nodes = list(map(lattices.starts.get, words))
-        new = [i for i, node in enumerate(nodes) if node is None]
-        lattices.add(list({words[i] for i in new}))
-        for i in new:
-            nodes[i] = lattices.starts[words[i]]
+        numbers, words, self.sizes = split_words(texts)
+        lattices.add([word for word in words if word and word not in lattices.starts])
+        starts = np.fromiter((lattices.starts.get(word, 0) for word in words), np.int32, len(words))
         self.arrays = lattices.first, lattices.piece, lattices.to, lattices.share, lattices.upto
-        self.nodes = np.array(nodes, np.int32)
-        self.sizes = np.array([len(words) for words in texts])
+        self.nodes = starts[numbers]
         self.begin = np.cumsum(self.sizes) - self.sizes
         #: per text: (-value, path, edge number, edges ruled out) of what waits
         self.waiting: list[list] = [[] for _ in texts]
@@ -255,7 +285,8 @@ class Search:
         places = np.arange(len(nodes)) - np.repeat(np.cumsum(sizes) - sizes - skipped, sizes)
         tails, counts = _walk(self.arrays, nodes, np.repeat(self.seeds[texts], sizes), places, path)
         ends = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(sizes)))]
-        sums = np.concatenate(([0.0], np.cumsum(np.log(share[tails]))))
+        taken = share[tails]
+        sums = np.concatenate(([0.0], np.cumsum(np.log(taken))))
         behind = np.array([float(np.log(share[head]).sum()) if len(head) else 0.0 for head in heads])
         for i, text in enumerate(texts):
             tail = tails[ends[i] : ends[i + 1]]
@@ -263,12 +294,13 @@ class Search:
             self.paths[text].append((edges, float(behind[i] + sums[ends[i + 1]] - sums[ends[i]]), float(value[i])))
         # Odds only fall along a path. Alternatives whose odds are e^-40 of the first one's
         # can't come next within double precision.
-        owner = np.repeat(np.arange(len(texts)), np.diff(ends))
-        fallen = sums[:-1] - sums[ends[:-1]][owner]
-        near = np.flatnonzero((fallen > -40) & (share[tails] < 1 - 1e-12))
-        owner = owner[near]
+        lengths = np.minimum(np.searchsorted(-sums, 40 - sums[ends[:-1]]), ends[1:]) - ends[:-1]
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        near = np.arange(len(owner)) + np.repeat(ends[:-1] - np.cumsum(lengths) + lengths, lengths)
+        open_ = taken[near] < 1 - 1e-12
+        owner, near = owner[open_], near[open_]
         place = near - ends[owner] + np.array([len(head) for head in heads], np.int64)[owner]
-        odds = behind[owner] + fallen[near] + np.log(1 - share[tails[near]])
+        odds = behind[owner] + sums[near] - sums[ends[owner]] + np.log(1 - taken[near])
         u = _uniform(self.seeds[texts][owner], path, place, 0, 2)
         drawn = -np.logaddexp(-value[owner], np.log(-np.log(u)) - odds)
         order = np.lexsort((-drawn, owner))
@@ -348,29 +380,29 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES) ->
         values = [lists if t is None else pa.array(c, t) for c, t in zip(columns, kinds)]
         return pa.RecordBatch.from_arrays(values, names=["doc_id", "sample", "pieces", "log_probability", "inclusion", "exact"])
 
-    def solve(lattices, portion):
+    def solve(portion):
+        if len(model.value.lattices.first) > KEPT_NODES:
+            del model.value.lattices
         seeds = np.array([(i if i is not None else -1) & (2**64 - 1) for i, _ in portion], np.uint64)
         seeds = seeds * np.uint64(0xA0761D6478BD642F) + np.uint64(0xE7037ED1A0B428DB)
-        search = Search(lattices, [_CHUNK.findall(" " + text) for _, text in portion], seeds)
+        search = Search(model.value.lattices, [" " + text for _, text in portion], seeds)
         search.run(k)
-        decode = lattices.model.decode
+        decode = model.value.decode
         for text, rank, ids, total, included in search.results():
             key, source = portion[text]
             yield key, rank, ids, total, included, decode(ids) == source
 
     def run(batches):
-        lattices, portion, size = Lattices(model.value), [], 0
+        portion, size = [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 portion.append((key, text or ""))
                 size += len(portion[-1][1]) // 5 + 1
                 if size >= PORTION:
-                    yield table(list(solve(lattices, portion)))
+                    yield table(list(solve(portion)))
                     portion, size = [], 0
-                    if len(lattices.first) > KEPT_NODES:
-                        lattices = Lattices(model.value)
         if portion:
-            yield table(list(solve(lattices, portion)))
+            yield table(list(solve(portion)))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCHEMA)
 
