@@ -1,4 +1,4 @@
-"""Small input rows built by tests. All names, codes and values are made up."""
+"""Small input rows built by tests. Values are made up; the default indicator code and label are public ones."""
 
 from __future__ import annotations
 
