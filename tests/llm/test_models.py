@@ -8,24 +8,40 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from yearpanel.llm import context_tree, piece_sampling, toxicity
 
 
+def tree_of(texts):
+    """Codes of the texts with their counts, and the upper levels of their tree."""
+    codes, _ = context_tree.spelled(pa.array(texts))
+    keys, n = np.unique(codes, return_counts=True)
+    return keys, n, context_tree.shared_levels([context_tree.part_roots(keys, n)])
+
+
 def test_tree_probabilities_add_up_and_follow_the_counts():
-    codes, _ = context_tree.spelled([b"abab", b"abc"])
-    levels = []
-    for depth in range(context_tree.DEPTH + 1):
-        keys, where = np.unique(codes >> (8 * (context_tree.DEPTH + 1 - depth)), return_inverse=True)
-        hist = np.zeros((len(keys), 256))
-        np.add.at(hist, (where, codes & 255), 20)
-        levels.append((keys, hist))
-    tree = context_tree.ContextTree(levels)
-    for prices in tree.prices:
-        assert np.allclose((10.0**prices).sum(1), 1, atol=1e-5)
-    after_a = codes[1]
-    assert 10 ** tree.price(np.array([after_a]))[0] > 0.9
+    keys, n, shared = tree_of(["abab abc"] * 20)
+    for known in (keys[0], keys[-1], ord("z") << 48):
+        every = (known >> 8 << 8) + np.arange(256)
+        prices = context_tree.code_prices(np.append(keys, every), np.append(n, np.zeros(256, int)), shared)
+        assert math.isclose((10.0 ** prices[-256:]).sum(), 1, rel_tol=1e-9)
+    codes, _ = context_tree.spelled(pa.array(["ab"]))
+    prices = context_tree.code_prices(np.append(keys, codes[1]), np.append(n, 0), shared)
+    assert 10 ** prices[-1] > 0.9
+
+
+def test_rare_contexts_count_however_large_the_corpus():
+    keys, n, _ = tree_of(["qqxqqxz"] * 12)
+    common, _ = context_tree.spelled(pa.array(["the cat sat on a mat"]))
+    more = np.unique(common)
+    keys, n = np.append(keys, more), np.append(n, np.full(len(more), 10_000_000))
+    keys, n = context_tree._summed(keys, n)
+    shared = context_tree.shared_levels([context_tree.part_roots(keys, n)])
+    rare, _ = context_tree.spelled(pa.array(["qqxqqxz"]))
+    prices = dict(zip(keys, context_tree.code_prices(keys, n, shared)))
+    assert 10 ** prices[rare[6]] > 0.8
 
 
 def words_of(text):
@@ -37,7 +53,10 @@ def test_log_gamma():
     assert np.allclose(context_tree.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-9, atol=1e-9)
 
 
-def test_scores_count_tokens_and_come_near_the_true_odds(spark):
+@pytest.mark.parametrize("head", [1_000_000, 100])
+def test_scores_count_tokens_and_come_near_the_true_odds(spark, monkeypatch, head):
+    monkeypatch.setattr(context_tree, "HEAD_WORDS", head)
+    monkeypatch.setattr(context_tree, "HEAD_CODES", head)
     rng = random.Random(3)
     syllables = ["ba", "ku", "ti", "ro", "mel"]
 

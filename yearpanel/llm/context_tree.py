@@ -3,25 +3,16 @@
 A text is a sequence of tokens: its words (runs of anything but ASCII white
 space, A-Z lower-cased) and one end mark. Each word is spelled byte by byte and
 closed by a space. Every byte is coded as eight binary decisions. For each
-decision a context tree over the preceding bytes of the word holds a
-Krichevsky-Trofimov estimate at every depth, and the weighted mixture of all
-depths gives the probability, so probabilities of all texts add up to one.
-
-Contexts never reach over the start of a word. The code length of a word is
-therefore a property of the word alone: it is worked out once per distinct word
-and joined to the texts.
-
-Corpora mix languages and registers, so there is a tree for each kind of text. The
-kind of a training text is the one of the corpus's most frequent words that it uses
-most. The probability of a text is the average over all trees, weighted by how many
-training texts each had; the kind of a scored text is never looked up.
-
-Memory: a tree keeps a context when at least one in ``RESOLUTION`` of its training
-bytes follows it, which bounds the contexts per depth by that number; the counts
-of rarer contexts stay in their parent's remainder node. Word counts are unbounded
-and stay in Spark tables; only the ``HEAD_WORDS`` most frequent words are
-broadcast, the others are joined by shuffle. Contexts and rare words travel in packed
-parts, each a row of arrays: a part holds what one hash range has of one batch. There,
+decision a context tree over the preceding ``DEPTH`` bytes, which reach into the
+words before, holds a Krichevsky-Trofimov estimate at every depth, and the weighted
+mixture of all depths gives the probability. Where a longer context was never seen,
+its weight goes to the longest one that was. So probabilities of all texts add up to one.
+
+The tree keeps every context of the training texts and grows with them. It lives in
+Spark tables: a part has all that follows some groups of ``SHARED`` bytes, as sorted
+codes of context and next byte. Only the nodes above, whose number the alphabet bounds,
+are worked out in one place. Each text's codes are joined with their prices. Frequent
+codes and words are broadcast to save shuffling; all others are joined by part. There,
 words are told apart by 64-bit hashes.
 """
 
@@ -40,17 +31,20 @@ from yearpanel.session import Workspace
 from yearpanel.sources.tables import table_path
 
 DEPTH = 6
-RESOLUTION = 1 << 15
-KINDS = 8
+#: Contexts of this length and longer stay in the parts.
+SHARED = 3
+#: Words and codes that are broadcast with their prices.
 HEAD_WORDS = 50_000
-#: Bytes of text that a task splits at a time, and bytes of distinct words whose
-#: contexts it counts at a time.
-PORTION = 32_000_000
-FLUSH_BYTES = 1_500_000
-#: Training tokens for which there is one more part of the hash range.
+HEAD_CODES = 1_500_000
+#: Bytes of text that a task splits at a time, and codes that it gathers before it
+#: sends their counts.
+PORTION = 4_000_000
+FLUSH_CODES = 3_000_000
+#: Training tokens for which there is one more part.
 PART_TOKENS = 20_000_000
-LEAST_PARTS = 12
-SPACE, END = 0x20, 0x0A
+LEAST_PARTS = 24
+#: A byte that UTF-8 never uses: it ends a text and stands before its start.
+END = 0xFF
 
 
 def portions(batches):
@@ -78,23 +72,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, at, text
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One code per byte of every word and its closing space, and where each word
-    starts among the codes. A code holds, from the top: the preceding byte, the
-    one before it and so on, ``DEPTH`` in all, then the byte itself."""
-    pad = b" " * DEPTH
-    raw = np.frombuffer(pad + b"".join(w + b" " + pad for w in words), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.concatenate(([0], np.cumsum(lengths)[:-1])) if len(words) else lengths
-    word = np.repeat(np.arange(len(words)), lengths)
-    at = np.arange(len(word)) + DEPTH * (word + 1)
-    codes = raw[at]
-    for back in range(1, DEPTH + 1):
-        codes |= raw[at - back] << (8 * (DEPTH + 1 - back))
-    return codes, starts
-
-
-END_CODE = sum(SPACE << (8 * k) for k in range(1, DEPTH + 1)) | END
+def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One code per byte of every text with its end mark, and the text's place. A code
+    holds, from the top: the preceding byte, the one before it and so on, ``DEPTH`` in
+    all, then the byte itself."""
+    lower = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_binary())
+    before, after, nothing = (pa.scalar(x, pa.large_binary()) for x in (bytes([END]) * DEPTH, bytes([0x20, END]), b""))
+    framed = pc.binary_join_element_wise(before, lower, after, nothing)
+    raw = np.frombuffer(b"".join(framed.to_pylist()), np.uint8)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), pc.binary_length(framed).to_numpy(zero_copy_only=False))
+    blank = (raw == 0x20) | ((raw >= 0x09) & (raw <= 0x0D))
+    first = np.ones(len(raw), bool)
+    first[1:] = ~blank[:-1] & (raw[:-1] != END)
+    keep = ~blank | first
+    raw, text = np.where(blank, np.uint8(0x20), raw)[keep], text[keep]
+    real = text[DEPTH:] == text[:-DEPTH]  # not the bytes before a text's start
+    # eight bytes read as one number have the last byte on top and those before it in place
+    eight = np.ndarray(len(real), "<i8", np.append(np.uint8(END), raw), strides=(1,))[real]
+    return eight & ((1 << 56) - 256) | eight >> 56 & 255, text[DEPTH:][real]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -110,260 +105,275 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - shift
 
 
-def _binary(hist: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 256 nodes of the byte's decision tree
-    (node 1 is the first bit; node 0 is unused)."""
-    full = np.zeros((len(hist), 512))
-    full[:, 256:] = hist
-    for node in range(255, 0, -1):
-        full[:, node] = full[:, 2 * node] + full[:, 2 * node + 1]
-    nodes = np.arange(256)
-    return full[:, 2 * nodes], full[:, np.minimum(2 * nodes + 1, 511)] * (nodes > 0)
+_HALVES = log_gamma(np.arange(4096) + 0.5)
+_WHOLES = log_gamma(np.arange(4096) + 1.0)
+
+
+def _log_gamma_of(counts: np.ndarray, table: np.ndarray, more: float) -> np.ndarray:
+    """``log_gamma(counts + more)``; small counts are looked up."""
+    out = table[np.minimum(counts, len(table) - 1)]
+    high = counts >= len(table)
+    out[high] = log_gamma(counts[high] + more)
+    return out
 
 
 def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of that many zeros and ones."""
-    out = np.zeros_like(zeros)
-    seen = zeros + ones > 0
-    a, b = zeros[seen], ones[seen]
-    out[seen] = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi)
-    return out
+    halves = _log_gamma_of(zeros, _HALVES, 0.5) + _log_gamma_of(ones, _HALVES, 0.5)
+    return halves - _log_gamma_of(zeros + ones, _WHOLES, 1.0) - math.log(math.pi)
 
 
-class ContextTree:
-    """Weighted tree of byte contexts, ready to price bytes.
+def _nodes(codes: np.ndarray, bit: int) -> np.ndarray:
+    """Where each code's decision is: the bits before it in the byte, then the context."""
+    return (codes & 255) >> (8 - bit) << (8 * DEPTH) | codes >> 8
 
-    ``levels[d]`` maps each kept context of ``d`` bytes to its histogram of next
-    bytes. A context's parent must be kept as well.
-    """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.contexts = [keys for keys, _ in levels]
-        parents = [None] + [
-            np.searchsorted(levels[d - 1][0], levels[d][0] >> 8) for d in range(1, len(levels))
-        ]
-        stops, own, rests = [], [], []
-        below = None
-        for d in range(len(levels) - 1, -1, -1):
-            hist = levels[d][1].astype(float)
-            zeros, ones = _binary(hist)
-            own.append((ones + 0.5) / (zeros + ones + 1))
-            stop = _kt(zeros, ones)
-            rest = hist.copy()
-            children = np.zeros_like(stop)
-            if below is not None and len(levels[d + 1][0]):
-                np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-                np.add.at(children, parents[d + 1], below)
-            r0, r1 = _binary(np.maximum(rest, 0))
-            rests.append((r1 + 0.5) / (r0 + r1 + 1))
-            split = children + _kt(r0, r1)
+def _climb(nodes, depth: int, top: int):
+    """Levels of a tree from ``depth`` up to ``top``, and the nodes above them.
+
+    Nodes are sorted keys, zeros and ones seen there, and the log probability of all that
+    their subtrees saw (None at the leaves). A level has its keys, the estimates of a one
+    and the weights of stopping there."""
+    keys, zeros, ones, split = nodes
+    levels = []
+    for _ in range(depth, top - 1, -1):
+        below = stop = _kt(zeros, ones)
+        if split is not None:
             below = np.logaddexp(stop, split) - math.log(2)
-            stops.append(np.exp(stop - math.log(2) - below))
-        stops, own, rests = stops[::-1], own[::-1], rests[::-1]
-        self.prices = []
-        mixed = open_ = None
-        for d in range(len(levels)):
-            up = (np.zeros_like(own[0]), np.ones_like(own[0])) if d == 0 else (mixed[parents[d]], open_[parents[d]])
-            mixed = up[0] + up[1] * stops[d] * own[d]
-            open_ = up[1] * (1 - stops[d])
-            self.prices.append(self._bytes(mixed + open_ * rests[d]))
-
-    @staticmethod
-    def _bytes(one: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte from the probability of a one at each node."""
-        out = np.zeros((len(one), 256), np.float32)
-        byte = np.arange(256)
-        for bit in range(8):
-            node = (256 + byte) >> (8 - bit)
-            goes = (byte >> (7 - bit)) & 1
-            p = one[:, node]
-            out += np.log10(np.where(goes, p, 1 - p))
-        return out
-
-    def price(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of the byte of each code, from its deepest kept context."""
-        out = np.zeros(len(codes))
+            stop = stop - math.log(2)
+        levels.append((keys, (ones + 0.5) / (zeros + ones + 1), np.exp(stop - below)))
+        up = keys >> 8
+        starts = np.flatnonzero(np.diff(up, prepend=-1))
+        keys = up[starts]
+        zeros, ones, split = (np.add.reduceat(x, starts) if len(starts) else x for x in (zeros, ones, below))
+    return levels, (keys, zeros, ones, split)
+
+
+def _descend(levels, above=None):
+    """Probability of a one at each node of the levels, from the deepest up, and the state
+    in which the last level leaves its children: keys, mixture so far, weight left."""
+    priced = []
+    for keys, own, stop in reversed(levels):
+        mixed, left = 0.0, 1.0
+        if above is not None:
+            parent = np.searchsorted(above[0], keys >> 8)
+            mixed, left = above[1][parent], above[2][parent]
+        above = keys, mixed + left * stop * own, left * (1 - stop)
+        priced.insert(0, (keys, mixed + left * own))
+    return priced, above
+
+
+def _leaves(codes: np.ndarray, n: np.ndarray, bit: int):
+    keys, where = np.unique(_nodes(codes, bit), return_inverse=True)
+    one = (codes >> (7 - bit) & 1).astype(bool)
+    zeros, ones = (np.bincount(where[use], n[use], len(keys)).astype(np.int64) for use in (~one, one))
+    return keys, zeros, ones, None
+
+
+def part_roots(codes: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each of the eight decisions, what a part adds to the nodes above it."""
+    return [_climb(_leaves(codes[n > 0], n[n > 0], bit), DEPTH, SHARED)[1] for bit in range(8)]
+
+
+def shared_levels(roots: list[list[tuple[np.ndarray, ...]]]):
+    """The upper levels of each decision's tree, from the roots of all parts."""
+    out = []
+    for found in zip(*roots):
+        keys, where = np.unique(np.concatenate([root[0] for root in found]), return_inverse=True)
+        zeros, ones, split = (
+            np.bincount(where, np.concatenate([root[i] for root in found]), len(keys)) for i in (1, 2, 3)
+        )
+        nodes = keys, zeros.astype(np.int64), ones.astype(np.int64), split
+        out.append(_descend(_climb(nodes, SHARED - 1, 0)[0]))
+    return out or [([], None)] * 8
+
+
+def code_prices(codes: np.ndarray, n: np.ndarray, shared) -> np.ndarray:
+    """log10 probability of the byte of each of a part's codes. Codes that training texts
+    lack have a count of 0."""
+    out = np.zeros(len(codes))
+    for bit, (upper, above) in enumerate(shared):
+        lower = []
+        if (n > 0).any():
+            lower, _ = _descend(_climb(_leaves(codes[n > 0], n[n > 0], bit), DEPTH, SHARED)[0], above)
+        want = _nodes(codes, bit)
+        p = np.full(len(codes), 0.5)
         left = np.arange(len(codes))
-        for d in range(len(self.contexts) - 1, -1, -1):
-            keys = self.contexts[d]
-            if not len(keys) or not len(left):
-                continue
-            want = codes[left] >> (8 * (DEPTH + 1 - d))
-            at = np.minimum(np.searchsorted(keys, want), len(keys) - 1)
-            hit = keys[at] == want
-            out[left[hit]] = self.prices[d][at[hit], codes[left[hit]] & 255]
+        for depth, (keys, odds) in zip(range(DEPTH if lower else SHARED - 1, -1, -1), lower + upper):
+            sought = want[left] >> (8 * (DEPTH - depth))
+            at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+            hit = keys[at] == sought
+            p[left[hit]] = odds[at[hit]]
             left = left[~hit]
-        out[left] = -8 * math.log10(2)
-        return out
+        out += np.log10(np.where(codes >> (7 - bit) & 1, p, 1 - p))
+    return out
 
 
-def _frequent_words(batches):
-    for batch in portions(batches):
-        words, at, _ = split_words(batch["text"])
-        n = np.bincount(at, minlength=len(words))
-        top = np.argsort(-n, kind="stable")[:100]
-        yield pa.record_batch({"token": words.take(pa.array(top)).cast(pa.binary()), "n": n[top]})
+class FrequentCodes:
+    """Prices of frequent codes by hash. Of codes that share a slot only the most frequent
+    is held; the others count as rare."""
 
+    BITS = 22
 
-def _word_counter(anchors: list[str]):
-    """Counts words by kind of text. Words of held-out texts count 0, so that they
-    get a price as well. The null word stands for the end marks."""
+    def __init__(self, codes: np.ndarray, prices: np.ndarray):
+        """The most frequent codes come last."""
+        self.codes, self.prices = np.full(1 << self.BITS, -1), np.zeros(1 << self.BITS, np.float32)
+        self.codes[self._slots(codes)] = codes
+        held = self.codes[self._slots(codes)] == codes
+        self.prices[self._slots(codes[held])] = prices[held]
 
-    def count(batches):
-        for batch in portions(batches):
-            words, at, text = split_words(batch["text"])
-            uses = np.zeros((KINDS, batch.num_rows), np.int64)
-            for k, anchor in enumerate(anchors):
-                uses[k] = np.bincount(text[at == words.index(anchor).as_py()], minlength=batch.num_rows)
-            kind = uses.argmax(axis=0)
-            train = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            used = train[text]
-            n = np.bincount(at[used] * KINDS + kind[text[used]], minlength=len(words) * KINDS).reshape(-1, KINDS)
-            n = np.vstack([n, np.bincount(kind[train], minlength=KINDS)])
-            tokens = pa.concat_arrays([words.cast(pa.binary()), pa.nulls(1, pa.binary())])
-            yield pa.record_batch({"token": tokens} | {f"n{k}": n[:, k] for k in range(KINDS)})
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return codes * 0x9E3779B97F4A7C1 >> (64 - self.BITS - 1) & ((1 << self.BITS) - 1)
 
-    return count
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each code is held, and its price or 0."""
+        slots = self._slots(codes)
+        held = self.codes[slots] == codes
+        return held, self.prices[slots] * held
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sum of their counts."""
-    keys, where = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(where, n, len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
 
 def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
     """Where the members of each part are."""
+    part = part.astype(np.min_scalar_type(parts))
     return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1])
 
 
-def _arrays(table: pa.Table, column: str, kind) -> np.ndarray:
+def _part_of(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds a code: one for all codes after the same ``SHARED`` bytes."""
+    return (codes >> (8 * (DEPTH + 1 - SHARED))) * 40503 % 65521 % parts
+
+
+def _arrays(table: pa.Table | pa.RecordBatch, column: str, kind) -> np.ndarray:
     """The packed arrays of a column, one after the other."""
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _byte_counter(parts: int):
-    """Counts of (context, byte) by kind of text, added up over many words and packed by
-    the two bytes before. So a part has all there is of its contexts of two bytes or more."""
-
-    def table(codes, weights):
-        codes, weights = np.concatenate(codes), np.concatenate(weights)
-        rows = []
-        for kind in range(KINDS):
-            used = weights[:, kind] > 0
-            keys, n = _summed(codes[used], weights[used, kind])
-            part = (keys >> (8 * (DEPTH - 1))) * 40503 % 65521 % parts
-            rows += [(kind, p, keys[at].tobytes(), n[at].tobytes()) for p, at in enumerate(_by_part(part, parts)) if len(at)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, t) for column, t in zip(zip(*rows), [pa.int32(), pa.int32(), pa.binary(), pa.binary()])],
-            ["kind", "part", "codes", "counts"],
-        )
+def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of a number and packed arrays."""
+    schema = pa.schema([(names[0], pa.int32())] + [(name, pa.binary()) for name in names[1:]])
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def _count_words(batches):
+    """Words of training texts. Those of held-out texts count 0, so that they get a base
+    score as well. The null word stands for the end marks."""
+    for batch in portions(batches):
+        words, at, text = split_words(batch["text"])
+        train = ~batch["held_out"].to_numpy(zero_copy_only=False)
+        n = np.append(np.bincount(at, train[text], len(words)), train.sum()).astype(np.int64)
+        yield pa.record_batch({"token": pa.concat_arrays([words.cast(pa.binary()), pa.nulls(1, pa.binary())]), "n": n})
+
+
+def _code_counter(parts: int):
+    """Counts codes in training texts, packed by part. Those of held-out texts count 0."""
+
+    def packed(found, counts):
+        codes, n = _summed(np.concatenate(found), np.concatenate(counts))
+        where = _by_part(_part_of(codes, parts), parts)
+        return _packed([(p, codes[at].tobytes(), n[at].tobytes()) for p, at in enumerate(where) if len(at)], ["part", "codes", "counts"])
 
     def count(batches):
-        codes, weights, size = [], [], 0
-        for batch in batches:
-            tokens = batch["token"].to_pylist()
-            n = np.stack([batch[f"n{k}"].to_numpy() for k in range(KINDS)], 1)
-            ends = np.array([token is None for token in tokens], bool)
-            found, starts = spelled([token for token in tokens if token is not None])
-            lengths = np.diff(np.append(starts, len(found)))
-            codes += [found, np.full(ends.sum(), END_CODE)]
-            weights += [np.repeat(n[~ends], lengths, axis=0), n[ends]]
-            size += len(found)
-            if size > FLUSH_BYTES:
-                yield table(codes, weights)
-                codes, weights, size = [], [], 0
-        if sum(map(np.sum, weights)):
-            yield table(codes, weights)
+        found, counts = [], []
+        for batch in portions(batches):
+            codes, text = spelled(batch["text"])
+            train = ~batch["held_out"].to_numpy(zero_copy_only=False)[text]
+            for some, times in ((codes[train], 1), (codes[~train], 0)):
+                keys, n = np.unique(some, return_counts=True)
+                found.append(keys)
+                counts.append(n * times)
+            if sum(map(len, found)) > FLUSH_CODES:
+                yield packed(found, counts)
+                found, counts = [], []
+        if sum(map(len, found)):
+            yield packed(found, counts)
 
     return count
 
 
-def fit_trees(words: DataFrame, parts: int) -> list[ContextTree]:
-    """A tree for each kind of text, from counted words (``token``, ``n0``, ``n1``, ...).
-    Counting runs in Spark; at most ``RESOLUTION`` contexts a depth and kind reach the
-    driver, each with up to 256 counts."""
-    size = F.coalesce(F.octet_length("token") + 1, F.lit(1))
-    totals = words.agg(*[F.coalesce(F.sum(size * F.col(f"n{k}")), F.lit(0)) for k in range(KINDS)]).first()
-    counted = words.mapInArrow(_byte_counter(parts), "kind int, part int, codes binary, counts binary")
-    found = counted.groupBy("kind", "part").applyInArrow(
-        _frequent_contexts(list(totals)), "kind int, depth int, keys binary, counts binary"
+def _merge_counts(table: pa.Table) -> pa.Table:
+    codes, n = _summed(_arrays(table, "codes", np.int64), _arrays(table, "counts", np.int64))
+    return pa.Table.from_batches([_packed([(table["part"][0].as_py(), codes.tobytes(), n.tobytes())], ["part", "codes", "counts"])])
+
+
+def _each_part(batches):
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1)
+            yield row["part"][0].as_py(), _arrays(row, "codes", np.int64), _arrays(row, "counts", np.int64)
+
+
+def _find_roots(batches):
+    for _, codes, n in _each_part(batches):
+        rows = [(bit, *(column.tobytes() for column in root)) for bit, root in enumerate(part_roots(codes, n)) if len(root[0])]
+        if rows:
+            yield _packed(rows, ["bit", "keys", "zeros", "ones", "split"])
+
+
+def price_codes(docs: DataFrame, parts: int, folder: str) -> DataFrame:
+    """Prices of all codes of some texts (``text``, ``held_out``) under the tree of those
+    that aren't held out: ``part`` and the packed ``ids`` (codes, the most frequent first)
+    and ``values`` (log10 probabilities)."""
+    spark = docs.sparkSession
+    counted = docs.select("text", "held_out").mapInArrow(_code_counter(parts), "part int, codes binary, counts binary")
+    merged = counted.repartition(parts, "part").groupBy("part").applyInArrow(
+        _merge_counts, "part int, codes binary, counts binary"
+    )
+    merged.write.parquet(f"{folder}/counts")
+    merged = spark.read.parquet(f"{folder}/counts")
+    found = merged.mapInArrow(_find_roots, "bit int, keys binary, zeros binary, ones binary, split binary").toArrow()
+    roots = [found.filter(pc.field("bit") == bit) for bit in range(8)]
+    kinds = {"keys": np.int64, "zeros": np.int64, "ones": np.int64, "split": np.float64}
+    shared = spark.sparkContext.broadcast(
+        shared_levels([[tuple(_arrays(root, c, kind) for c, kind in kinds.items()) for root in roots]])
     )
-    kept = found.toArrow()
-    return [ContextTree(_levels(kept.filter(pc.field("kind") == k), totals[k])) for k in range(KINDS)]
-
-
-def _frequent_contexts(totals: list[int]):
-    """Picks a part's contexts that a tree keeps, with the counts of the bytes after them.
-    Contexts below two bytes have counts in other parts too, so all of them pass."""
-
-    def pick(table: pa.Table) -> pa.Table:
-        kind = table["kind"][0].as_py()
-        codes, n = _summed(_arrays(table, "codes", np.int64), _arrays(table, "counts", np.int64))
-        keys, counts = [], []
-        for depth in range(DEPTH + 1):
-            context = codes >> (8 * (DEPTH + 1 - depth))
-            starts = np.flatnonzero(np.diff(context, prepend=-1))
-            total = np.add.reduceat(n, starts)
-            enough = (total * RESOLUTION >= totals[kind]) | (depth < 2)
-            use = np.repeat(enough, np.diff(np.append(starts, len(n))))
-            key, count = _summed(context[use] << 8 | codes[use] & 255, n[use])
-            keys.append(key.tobytes())
-            counts.append(count.tobytes())
-        depths = pa.array(range(DEPTH + 1), pa.int32())
-        return pa.table({"kind": pa.array([kind] * len(depths), pa.int32()), "depth": depths, "keys": keys, "counts": counts})
-
-    return pick
-
-
-def _levels(kept: pa.Table, total: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    levels = []
-    for depth in range(DEPTH + 1):
-        level = kept.filter(pc.field("depth") == depth)
-        keys, n = _summed(_arrays(level, "keys", np.int64), _arrays(level, "counts", np.int64))
-        contexts, where = np.unique(keys >> 8, return_inverse=True)
-        enough = np.bincount(where, n, len(contexts)) * RESOLUTION >= total
-        row = np.cumsum(enough) - 1
-        hist = np.zeros((enough.sum(), 256), np.float64)
-        use = enough[where]
-        hist[row[where[use]], keys[use] & 255] = n[use]
-        levels.append((contexts[enough], hist))
-    return levels
-
-
-def _word_prices(trees: list[ContextTree], words: list[bytes]) -> np.ndarray:
-    """log10 probability of each word under each tree."""
-    codes, starts = spelled(words)
-    if not len(codes):
-        return np.zeros((0, len(trees)))
-    keys, where = np.unique(codes, return_inverse=True)
-    return np.stack([np.add.reduceat(tree.price(keys)[where], starts) for tree in trees], 1)
 
+    def price(batches):
+        for part, codes, n in _each_part(batches):
+            prices, order = code_prices(codes, n, shared.value).astype(np.float32), np.argsort(-n)
+            yield _packed([(part, codes[order].tobytes(), prices[order].tobytes())], ["part", "ids", "values"])
 
-def _ids(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    merged.mapInArrow(price, "part int, ids binary, values binary").write.parquet(f"{folder}/prices")
+    return spark.read.parquet(f"{folder}/prices")
 
 
-def _worth(prices: np.ndarray, n: np.ndarray, norm: float) -> np.ndarray:
-    """What each word adds to a text: its prices, its base score and whether it is known."""
-    return np.column_stack([prices, np.log10(n + 0.1) - norm, n > 0])
+def _ids(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _add_up(texts: pa.Table, words: pa.Table, norm: float) -> pa.Table:
-    """Sums over one part's words for each text that has any of them."""
-    ids, prices = _arrays(words, "ids", np.uint64), _arrays(words, "prices", np.float32).reshape(-1, KINDS)
-    values = _worth(prices, _arrays(words, "counts", np.int64), norm)
-    order = np.argsort(ids)
+def _add_up(texts: pa.Table, known: pa.Table, parts: int, norm: float) -> pa.Table:
+    """Sums over one part's codes, or words (in the parts from ``parts`` up), for each text
+    that has any of them."""
     doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
-    at = order[np.searchsorted(ids, _arrays(texts, "ids", np.uint64), sorter=order)]
-    times = _arrays(texts, "times", np.int32)
+    if not len(doc):
+        return pa.table({"doc": doc, "key": key} | {s: np.zeros(0) for s in SUMS})
+    ids, wanted = _arrays(known, "ids", np.int64), _arrays(texts, "ids", np.int64)
+    order = np.argsort(ids)
+    at = order[np.searchsorted(ids, wanted, sorter=order)]
+    nothing = np.zeros(len(at))
+    if texts["part"][0].as_py() < parts:
+        values = _arrays(known, "values", np.float32)[at].astype(float), nothing, nothing
+    else:
+        n = _arrays(known, "values", np.int64)[at]
+        values = nothing, np.log10(n + 0.1) - norm, (n > 0).astype(float)
     starts = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(doc, prepend=0) != 0) | (np.arange(len(key)) == 0))
-    out = {"doc": doc[starts], "key": key[starts]}
-    return pa.table(out | {f"s{i}": np.add.reduceat(values[at, i] * times, starts) for i in range(KINDS + 2)})
+    sums = {s: np.add.reduceat(value, starts) for s, value in zip(SUMS, values)}
+    return pa.table({"doc": doc[starts], "key": key[starts]} | sums)
+
+
+#: What is added up for each text: its score, its base score and its known tokens.
+SUMS = ("tree", "base", "known")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
-    """Log10 probability of every text under the context trees and under a smoothed
+    """Log10 probability of every text under the context tree and under a smoothed
     word model, both learnt from the rows that are not held out.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; other columns are ignored.
@@ -379,109 +389,108 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out")
     )
-    frequent = docs.where("not held_out").select("text").mapInArrow(_frequent_words, "token binary, n long")
-    anchors = frequent.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(KINDS)
-    count = _word_counter([bytes(row.token).decode("utf-8", "replace") for row in anchors.collect()])
-    kinds = [f"n{k}" for k in range(KINDS)]
-    counted = docs.select("text", "held_out").mapInArrow(count, "token binary, " + ", ".join(f"{k} long" for k in kinds))
-    folder = Workspace(spark).path("words")
-    counted.groupBy("token").agg(*[F.sum(k).alias(k) for k in kinds]).write.parquet(folder)
-    words = spark.read.parquet(folder)
-    ends = words.where("token is null").select(*kinds).first() or [0] * KINDS
-    texts = sum(ends)
-    priced = words.where("token is not null").select("token", sum(map(F.col, kinds)).alias("n"))
-    n, v = priced.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    space = Workspace(spark)
+    counted = docs.select("text", "held_out").mapInArrow(_count_words, "token binary, n long")
+    counted.groupBy("token").agg(F.sum("n").alias("n")).write.parquet(space.path("words"))
+    words = spark.read.parquet(space.path("words"))
+    ends = words.where("token is null").select("n").first()
+    texts = ends.n if ends else 0
+    words = words.where("token is not null")
+    n, v = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n + texts, v + (texts > 0)
     norm = math.log10(total + 0.1 * (distinct + 1))
     parts = LEAST_PARTS + total // PART_TOKENS
-    fitted = fit_trees(words, parts)
 
-    top = priced.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).toArrow()
-    head = top["token"].combine_chunks().cast(pa.binary())
-    head_values = spark.sparkContext.broadcast(_worth(_word_prices(fitted, head.to_pylist()), top["n"].to_numpy(), norm))
-    head_words = spark.sparkContext.broadcast(head.to_pylist())
-    share = np.log10([max(k, 1e-9) / max(texts, 1e-9) if texts else 1 / KINDS for k in ends])
-    end = [*(share + [float(tree.price(np.array([END_CODE]))[0]) for tree in fitted]), math.log10(texts + 0.1) - norm, texts > 0]
-    trees = spark.sparkContext.broadcast(fitted)
-    del fitted
+    prices = price_codes(docs, parts, space.path("codes"))
+    share = HEAD_CODES // parts
+    top = prices.select(F.substring("ids", 1, 8 * share).alias("ids"), F.substring("values", 1, 4 * share).alias("values")).toArrow()
+    head_codes = spark.sparkContext.broadcast((_arrays(top, "ids", np.int64)[::-1], _arrays(top, "values", np.float32)[::-1]))
+    top = words.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).toArrow()
+    head_words = spark.sparkContext.broadcast((top["token"].to_pylist(), top["n"].to_numpy()))
+    end = math.log10(texts + 0.1) - norm
 
-    def price(batches):
-        """Words by part, with their prices and counts."""
-        for batch in batches:
-            tokens = batch["token"].to_pylist()
-            columns = _ids(tokens), _word_prices(trees.value, tokens).astype(np.float32), batch["n"].to_numpy()
-            where = _by_part((columns[0] % parts).astype(int), parts)
-            rows = [(p, *(column[at].tobytes() for column in columns)) for p, at in enumerate(where)]
-            yield pa.record_batch(dict(zip(word_schema.names, map(list, zip(*rows)))), schema=word_schema)
-
-    def places(words: pa.Array) -> np.ndarray:
+    def word_places(words: pa.Array) -> np.ndarray:
         """Each word's place among the frequent ones, or -1."""
-        found = pc.index_in(words.cast(pa.binary()), value_set=pa.array(head_words.value, pa.binary()))
+        found = pc.index_in(words.cast(pa.binary()), value_set=pa.array(head_words.value[0], pa.binary()))
         return found.fill_null(-1).to_numpy(zero_copy_only=False)
 
     def add_frequent(batches):
-        """A row per text: its length, and the sums over its frequent words and end mark."""
+        """A row per text: its length, and the sums over its frequent codes and words."""
+        frequent = FrequentCodes(*head_codes.value)
         for batch in portions(batches):
-            words, at, text = split_words(batch["text"])
             rows = batch.num_rows
-            lengths = pc.binary_length(words).to_numpy(zero_copy_only=False) + 1
-            place = places(words)[at]
-            seen, place = text[place >= 0], place[place >= 0]
-            sums = {
-                f"s{i}": np.bincount(seen, column[place], rows) + end[i] for i, column in enumerate(head_values.value.T)
-            }
-            sizes = {"n_tokens": np.bincount(text, minlength=rows) + 1, "size": np.bincount(text, lengths[at], rows).astype(int) + 1}
-            yield pa.record_batch({c: batch[c] for c in ("doc_id", "doc", "key", "held_out")} | sizes | sums)
+            words, at, text = split_words(batch["text"])
+            place = word_places(words)[at]
+            seen, n = text[place >= 0], head_words.value[1][place[place >= 0]]
+            codes, of = spelled(batch["text"])
+            yield pa.record_batch({c: batch[c] for c in ("doc_id", "doc", "key", "held_out")} | {
+                "n_tokens": np.bincount(text, minlength=rows) + 1,
+                "size": np.bincount(of, minlength=rows),
+                "tree": np.bincount(of, frequent.look_up(codes)[1], rows),
+                "base": np.bincount(seen, np.log10(n + 0.1) - norm, rows) + end,
+                "known": np.bincount(seen, n > 0, rows) + float(texts > 0),
+            })
 
     def pack_rare(batches):
-        """Other words of the texts by part."""
+        """Other codes and words of the texts by part."""
+        frequent = FrequentCodes(*head_codes.value)
         for batch in portions(batches):
+            doc, key = batch["doc"].to_numpy(), batch["key"].to_numpy()
+            rows = []
+
+            def pack(ids, text, part, first):
+                where = _by_part(part, parts)
+                rows.extend(
+                    (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), ids[of].tobytes())
+                    for p, of in enumerate(where) if len(of)
+                )
+
+            codes, text = spelled(batch["text"])
+            rare = ~frequent.look_up(codes)[0]
+            codes = codes[rare]
+            pack(codes, text[rare], _part_of(codes, parts), 0)
             words, at, text = split_words(batch["text"])
-            rare = places(words) < 0
-            ids = np.zeros(len(words), np.uint64)
+            rare = word_places(words) < 0
+            ids = np.zeros(len(words), np.int64)
             ids[rare] = _ids(words.filter(pa.array(rare)).cast(pa.binary()).to_pylist())
             use = rare[at]
-            pairs, times = np.unique(text[use] * len(words) + at[use], return_counts=True)
-            text, ids = pairs // max(len(words), 1), ids[pairs % max(len(words), 1)]
-            doc, key = batch["doc"].to_numpy()[text], batch["key"].to_numpy()[text]
-            times = times.astype(np.int32)
-            rows = [
-                (p, *(column[of].tobytes() for column in (doc, key, ids, times)))
-                for p, of in enumerate(_by_part((ids % parts).astype(int), parts)) if len(of)
-            ]
+            pack(ids[at[use]], text[use], ids[at[use]] % parts, parts)
+            if rows:
+                yield _packed(rows, ["part", "docs", "keys", "ids"])
+
+    def pack_words(batches):
+        for batch in batches:
+            ids, n = _ids(batch["token"].to_pylist()), batch["n"].to_numpy()
+            where = _by_part(ids % parts, parts)
+            rows = [(parts + p, ids[at].tobytes(), n[at].tobytes()) for p, at in enumerate(where) if len(at)]
             if rows:
-                yield pa.record_batch(dict(zip(pair_schema.names, map(list, zip(*rows)))), schema=pair_schema)
+                yield _packed(rows, ["part", "ids", "values"])
 
-    word_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "prices", "counts")])
-    pair_schema = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("docs", "keys", "ids", "times")])
     keyed = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "held_out", "text"
     )
-    sums = [f"s{i}" for i in range(KINDS + 2)]
-    doubles = ", ".join(f"{s} double" for s in sums)
+    doubles = ", ".join(f"{s} double" for s in SUMS)
     common = keyed.mapInArrow(
         add_frequent, f"doc_id long, doc long, key long, held_out boolean, n_tokens long, size long, {doubles}"
     )
-    rare = keyed.select("doc", "key", "text").mapInArrow(pack_rare, "part int, docs binary, keys binary, ids binary, times binary")
-    packed = priced.mapInArrow(price, "part int, ids binary, prices binary, counts binary")
-    others = rare.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(
-        lambda texts, words: _add_up(texts, words, norm), f"doc long, key long, {doubles}"
+    rare = keyed.select("doc", "key", "text").mapInArrow(pack_rare, "part int, docs binary, keys binary, ids binary")
+    known = prices.unionByName(words.mapInArrow(pack_words, "part int, ids binary, values binary"))
+    others = rare.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        lambda texts, known: _add_up(texts, known, parts, norm), f"doc long, key long, {doubles}"
     )
     per_text = common.unionByName(others, allowMissingColumns=True).groupBy("doc", "key").agg(
         F.count("held_out").alias("copies"),
         *[F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "size")],
-        *[F.sum(s).alias(s) for s in sums],
+        *[F.sum(s).alias(s) for s in SUMS],
     )
-    each = [F.col(f"s{k}") / F.col("copies") for k in range(KINDS)]
-    best = F.greatest(*each)
-    score = best + F.log10(sum((F.pow(F.lit(10.0), one - best) for one in each), F.lit(0.0)))
+    score = F.col("tree") / F.col("copies")
     return per_text.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        F.round(F.col(f"s{KINDS + 1}") / F.col("copies")).cast("long").alias("n_known"),
+        F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col(f"s{KINDS}") / F.col("copies")).alias("base_score"),
+        (F.col("base") / F.col("copies")).alias("base_score"),
         score.alias("score"),
         (-score * math.log2(10) / F.col("size")).alias("bits_per_byte"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
