@@ -44,6 +44,14 @@ def test_rare_contexts_count_however_large_the_corpus():
     assert 10 ** prices[rare[6]] > 0.8
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "red fox blue jay " * 5, False) for i in range(50)]
+    rows += [(100, "red fox blue jay", True), (101, "fox red jay blue", True)]
+    got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    score = {r.doc_id: r.score for r in got.collect()}
+    assert score[100] > score[101] + 1
+
+
 def words_of(text):
     return (text or "").encode().lower().split()
 
