@@ -80,6 +80,22 @@ def test_page_text_without_article_drops_what_all_pages_repeat(spark):
     assert {r.text for r in got} == {f"Story {i}\nMore {i}" for i in range(4)}
 
 
+def texts_of(spark, page, n=4):
+    rows = [(i, "http://d.example/", page.format(i)) for i in range(n)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_page_text_is_not_misled_by_class_names(spark):
+    menu = '<nav class="main-nav"><a>Menu {0}</a></nav>'
+    plain = f'<body class="has-sidebar">{menu}<div class="content">Story {{0}}</div></body>'
+    marked = f'<body>{menu}<div class="with-sidebar"><article>Story {{0}}</article></div></body>'
+    role = f'<body>{menu}<div role="main">Story {{0}}</div><div>Other {{0}}</div></body>'
+    both = f"<main>{marked}</main>"
+    for page in (plain, marked, role, both):
+        assert texts_of(spark, page) == [f"Story {i}" for i in range(4)]
+
+
 def test_archives_read_back(spark, scratch):
     big = "WARC/1.1\r\n\r\n é" * 200
     pages = [(1, "http://b.example/x", big), (2, "http://a.example/", "small"), (3, "http://a.example/", "small")]

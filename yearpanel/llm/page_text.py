@@ -49,7 +49,8 @@ _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_MAIN = re.compile(r"role\s*main\s*", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def host_of(url: str | None) -> str:
@@ -68,15 +69,24 @@ def parts(page: str | None) -> Iterator[tuple[str, str, str]]:
             yield "text", page[at : found.start()], ""
         at = found.end()
         if found[3]:
-            names = " ".join("".join(x) for x in _NAMED.findall(found[4])) if "=" in found[4] and not found[2] else ""
+            labels = _NAMED.findall(found[4]) if "=" in found[4] and not found[2] else ()
+            names = " ".join("role=main" if _MAIN.fullmatch(kind + "".join(x)) else "".join(x) for kind, *x in labels)
             yield ("close" if found[2] else "open"), found[3].lower(), names.lower()
     if at < len(page):
         yield "text", page[at:], ""
 
 
 def is_beside(element: str, names: str) -> bool:
-    """Whether an element's name or labels say that it isn't content."""
-    return element in ASIDE or (names != "" and not BESIDE.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+    """Whether an element's name or labels say that it isn't content. Labels of a whole page
+    speak of its parts."""
+    labelled = names != "" and element not in {"html", "body"}
+    return element in ASIDE or (labelled and not BESIDE.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+
+
+def is_article(token: str) -> bool:
+    """Whether a tag marks the main text."""
+    element, names = _split(token)
+    return (element in {"article", "main"} or "role=main" in names.split()) and not is_beside(element, names)
 
 
 class Reader:
@@ -131,8 +141,8 @@ def _count_tokens(batches):
                 row[2] += vector
                 row[3], row[4] = min(row[3], text), max(row[4], text)
         yield pd.DataFrame(
-            [(*key, *row) for key, row in seen.items()],
-            columns=["host", "token", "pages", "times", "vector", "least", "most"],
+            [(*key, is_article(key[1]), *row) for key, row in seen.items()],
+            columns=["host", "token", "article", "pages", "times", "vector", "least", "most"],
         )
 
 
@@ -144,9 +154,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``. The outer template is the class of
     tokens that occur once on every page.
     """
-    schema = "host string, token string, pages long, times long, vector long, least long, most long"
+    schema = "host string, token string, article boolean, pages long, times long, vector long, least long, most long"
     tokens = pages.select("page_id", "url", "html").mapInPandas(_count_tokens, schema)
-    vectors = tokens.groupBy("host", "token").agg(
+    vectors = tokens.groupBy("host", "token", "article").agg(
         F.sum("pages").alias("pages"),
         F.sum("times").alias("times"),
         F.sum("vector").alias("vector"),
@@ -154,12 +164,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         F.max("most").alias("most"),
     )
     classes = vectors.groupBy("host", "vector", "pages", "times").agg(
-        F.collect_list(F.struct("token", (F.col("least") == F.col("most")).alias("same"))).alias("tokens")
+        F.collect_list(F.struct("token", "article", (F.col("least") == F.col("most")).alias("same"))).alias("tokens")
     )
     outer = classes.where("pages = times").groupBy("host").agg(
         F.max(F.struct("pages", F.size("tokens").alias("size"), "tokens")).alias("outer")
     )
-    article = F.filter("outer.tokens", lambda t: t["token"].rlike(r"^(article|main)\b|\bmain\b"))
+    article = F.filter("outer.tokens", lambda t: t["article"])
     several = F.col("outer.pages") >= 3
     several = several & (F.size(article) == 0)
     fixed = F.filter("outer.tokens", lambda t: t["same"] & several & t["token"].rlike(r"^(div|section|header|ul|ol|table)\b"))
@@ -177,16 +187,18 @@ def main_text(page: str | None, article: set[str], fixed: set[str]) -> str:
     reader = Reader(page)
     for kind, value, _ in reader:
         if kind == "text":
-            inside = not article
+            inside, beside = not article, False
             for element, token in reader.open:
                 if element in HIDDEN:
                     break
                 if token in article:
-                    inside = True
-                elif is_beside(*_split(token)) or token in fixed or (element == "header" and not (inside and article)):
+                    inside, beside = True, False  # labels of what surrounds an article speak of its other parts
+                elif element in ASIDE or token in fixed or (element == "header" and not (inside and article)):
                     break
+                elif is_beside(*_split(token)):
+                    beside = True
             else:
-                if inside:
+                if inside and not beside:
                     block.append(entities.unescape(value))
         elif value not in INLINE:
             blocks.append("".join(block))
