@@ -96,6 +96,17 @@ def test_page_text_is_not_misled_by_class_names(spark):
         assert texts_of(spark, page) == [f"Story {i}" for i in range(4)]
 
 
+def test_page_text_takes_the_slots_between_repeated_tags(spark):
+    record = "<li class=r><div class=k>Price</div><div class=v>{0} euros</div></li>"
+    pages = [(i, "http://e.example/", f"<div class=t>Shop</div><ul>{record.format(i) * (i + 2)}</ul>") for i in range(3)]
+    got = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n") for r in got} == {i: [f"{i} euros"] * (i + 2) for i in range(3)}
+
+
+def test_copied_pages_keep_their_text(spark):
+    assert texts_of(spark, "<body><nav>{0}</nav><div>Same story</div></body>") == ["Same story"] * 4
+
+
 def test_archives_read_back(spark, scratch):
     big = "WARC/1.1\r\n\r\n é" * 200
     pages = [(1, "http://b.example/x", big), (2, "http://a.example/", "small"), (3, "http://a.example/", "small")]

@@ -1,12 +1,13 @@
 """Main text of web pages by template deduction.
 
 Pages of one site share a template. Its tokens are found by how often they occur: tags
-that have the same count on every page of the host form an equivalence class. Classes
-whose tags occur once a page are the outer template, those with other counts are nested
-in it. The outer template cuts each page into slots. Slots that belong to an article are
-extracted; where a site marks no article, every slot is that isn't a menu, header,
-footer, sidebar, notice, advert, form or comment section, and whose text differs
-between pages.
+that have the same count on every page of the host form an equivalence class. The largest
+class whose tags occur once a page is the outer template. Classes of several tags that
+repeat together on all those pages, such as the records of a list, are nested in it. The
+tags of both cut each page into slots. Where a site marks its articles, their slots are
+extracted. Elsewhere every slot is that isn't in a menu, header, footer, sidebar, notice,
+advert, form or comment section, except those with the same text on all pages: that text
+is the template's. Pages that are all copies of each other can't show it and keep theirs.
 
 Counts are compared by sums of hashes, which Spark adds up in parts. So no task ever
 holds all pages of a host, however many it has.
@@ -18,7 +19,9 @@ import html as entities
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -90,10 +93,12 @@ def is_article(token: str) -> bool:
 
 
 class Reader:
-    """Walks over a page and keeps the open elements; each is (element, token)."""
+    """Walks over a page and keeps the open elements; each is (element, token). The slot is
+    named by the template's tag before it."""
 
-    def __init__(self, page: str | None):
-        self.page, self.open = page, []
+    def __init__(self, page: str | None, template: Iterable[str] = ()):
+        self.page, self.open, self.slot = page, [], ""
+        self.template = {token for token in template if _split(token)[0] not in INLINE}
 
     def __iter__(self):
         for kind, value, names in parts(self.page):
@@ -105,6 +110,8 @@ class Reader:
                     if value == "p":  # a paragraph ends where the next one starts
                         self._leave("p", stop=True)
                     self.open.append((value, token))
+                    if token in self.template:
+                        self.slot = token
                 yield kind, value, token
             else:
                 self._leave(value)
@@ -113,6 +120,9 @@ class Reader:
     def _leave(self, element: str, stop: bool = False) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == element:
+                closed = next((token for _, token in self.open[at:] if token in self.template), None)
+                if closed is not None:
+                    self.slot = f"/{closed}"
                 del self.open[at:]
                 return
             if stop and self.open[at][0] not in INLINE:
@@ -124,67 +134,84 @@ def _count_tokens(batches):
     for batch in batches:
         seen: dict[tuple[str, str], list[int]] = {}
         for number, url, page in zip(batch["page_id"], batch["url"], batch["html"]):
-            host, counts, texts = host_of(url), Counter(), {}
-            reader = Reader(page)
-            for kind, value, token in reader:
+            host, counts = host_of(url), Counter()
+            for kind, _, token in Reader(page):
                 if kind == "open":
                     counts[token] += 1
-                elif kind == "text" and value.strip():
-                    for _, around in reader.open:
-                        texts[around] = zlib.crc32(value.encode("utf-8", "replace"), texts.get(around, 0))
             for token, n in counts.items():
                 vector = zlib.crc32(f"{number}:{url}:{n}".encode("utf-8", "replace"))
-                text = texts.get(token, 0)
-                row = seen.setdefault((host, token), [0, 0, 0, text, text])
+                row = seen.setdefault((host, token), [0, 0, 0])
                 row[0] += 1
                 row[1] += n
                 row[2] += vector
-                row[3], row[4] = min(row[3], text), max(row[4], text)
         yield pd.DataFrame(
             [(*key, is_article(key[1]), *row) for key, row in seen.items()],
-            columns=["host", "token", "article", "pages", "times", "vector", "least", "most"],
+            columns=["host", "token", "article", "pages", "times", "vector"],
         )
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Tokens of each host's outer template: ``host``, ``article`` and ``fixed`` (arrays of
-    tokens: those that hold an article or, where there are none, sections whose text is
-    the same on all pages).
+    """Template of each host: ``host``, ``pages`` (how many have it), ``article`` (its tokens
+    that mark the main text) and ``template`` (all its tokens).
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. The outer template is the class of
-    tokens that occur once on every page.
+    ``pages`` has ``page_id``, ``url`` and ``html``.
     """
-    schema = "host string, token string, article boolean, pages long, times long, vector long, least long, most long"
+    schema = "host string, token string, article boolean, pages long, times long, vector long"
     tokens = pages.select("page_id", "url", "html").mapInPandas(_count_tokens, schema)
-    vectors = tokens.groupBy("host", "token", "article").agg(
-        F.sum("pages").alias("pages"),
-        F.sum("times").alias("times"),
-        F.sum("vector").alias("vector"),
-        F.min("least").alias("least"),
-        F.max("most").alias("most"),
-    )
-    classes = vectors.groupBy("host", "vector", "pages", "times").agg(
-        F.collect_list(F.struct("token", "article", (F.col("least") == F.col("most")).alias("same"))).alias("tokens")
-    )
+    vectors = tokens.groupBy("host", "token", "article").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "vector")])
+    classes = vectors.groupBy("host", "vector", "pages", "times").agg(F.collect_list(F.struct("token", "article")).alias("tokens"))
+    folder = Workspace(pages.sparkSession).path("classes")
+    classes.where("pages = times or size(tokens) > 1").write.parquet(folder)
+    classes = pages.sparkSession.read.parquet(folder)
     outer = classes.where("pages = times").groupBy("host").agg(
         F.max(F.struct("pages", F.size("tokens").alias("size"), "tokens")).alias("outer")
-    )
-    article = F.filter("outer.tokens", lambda t: t["article"])
-    several = F.col("outer.pages") >= 3
-    several = several & (F.size(article) == 0)
-    fixed = F.filter("outer.tokens", lambda t: t["same"] & several & t["token"].rlike(r"^(div|section|header|ul|ol|table)\b"))
-    return outer.select(
+    ).select("host", "outer.pages", "outer.tokens")
+    nested = classes.where("pages < times").join(outer.select("host", "pages"), ["host", "pages"])
+    nested = nested.groupBy("host").agg(F.flatten(F.collect_list("tokens.token")).alias("nested"))
+    return outer.join(nested, "host", "left").select(
         "host",
-        F.transform(article, lambda t: t["token"]).alias("article"),
-        F.transform(fixed, lambda t: t["token"]).alias("fixed"),
+        "pages",
+        F.transform(F.filter("tokens", lambda t: t["article"]), lambda t: t["token"]).alias("article"),
+        F.concat("tokens.token", F.coalesce("nested", F.array().cast("array<string>"))).alias("template"),
     )
 
 
-def main_text(page: str | None, article: set[str], fixed: set[str]) -> str:
-    """Text in the slots of a page that hold content, one line per block."""
-    blocks: list[str] = []
-    block: list[str] = []
-    reader = Reader(page)
+def _count_slots(batches):
+    """Least and greatest checksum of a slot's text, wherever it occurs on the pages of a host."""
+    for batch in batches:
+        seen: dict[tuple[str, str], list[int]] = {}
+        for host, page, template in zip(batch["host"], batch["html"], batch["template"]):
+            found = set()
+            for slot, pieces in groupby(content(page, set(), template), itemgetter(0)):
+                words = "".join(text for _, text in pieces).split()
+                if words:
+                    text = zlib.crc32(" ".join(words).encode("utf-8", "replace"))
+                    row = seen.setdefault((host, slot), [0, text, text])
+                    row[0] += slot not in found
+                    row[1], row[2] = min(row[1], text), max(row[2], text)
+                    found.add(slot)
+        yield pd.DataFrame([(*key, *row) for key, row in seen.items()], columns=["host", "slot", "found", "least", "most"])
+
+
+def template_slots(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Slots whose text belongs to the template, for hosts that mark no article: ``host``,
+    ``fixed``. ``pages`` has ``host`` and ``html``. It takes three pages to tell."""
+    unmarked = templates.where((F.size("article") == 0) & (F.col("pages") >= 3))
+    texts = pages.join(if_small(unmarked, 50_000), "host").select("host", "html", "template").mapInPandas(
+        _count_slots, "host string, slot string, found long, least long, most long"
+    )
+    slots = texts.groupBy("host", "slot").agg(
+        F.sum("found").alias("found"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    same = (F.col("found") >= F.col("pages")) & (F.col("least") == F.col("most"))
+    compared = slots.join(if_small(unmarked.select("host", "pages"), 50_000), "host").withColumn("same", same)
+    hosts = compared.groupBy("host").agg(F.collect_list(F.when(F.col("same"), F.col("slot"))).alias("fixed"), F.every("same").alias("copies"))
+    return hosts.where("not copies").select("host", "fixed")
+
+
+def content(page: str | None, article: set[str], template: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Text of a page that may be content, each with its slot. Blocks are parted by line breaks."""
+    reader = Reader(page, template)
     for kind, value, _ in reader:
         if kind == "text":
             inside, beside = not article, False
@@ -193,18 +220,21 @@ def main_text(page: str | None, article: set[str], fixed: set[str]) -> str:
                     break
                 if token in article:
                     inside, beside = True, False  # labels of what surrounds an article speak of its other parts
-                elif element in ASIDE or token in fixed or (element == "header" and not (inside and article)):
+                elif element in ASIDE or (element == "header" and not (inside and article)):
                     break
                 elif is_beside(*_split(token)):
                     beside = True
             else:
                 if inside and not beside:
-                    block.append(entities.unescape(value))
+                    yield reader.slot, " ".join(f"|{entities.unescape(value)}|".split())[1:-1]
         elif value not in INLINE:
-            blocks.append("".join(block))
-            block = []
-    blocks.append("".join(block))
-    return "\n".join(line for line in (" ".join(b.split()) for b in blocks) if line)
+            yield reader.slot, "\n"
+
+
+def main_text(page: str | None, article: set[str], template: Iterable[str], fixed: set[str]) -> str:
+    """Text in the slots of a page that hold content, one line per block."""
+    text = "".join(text for slot, text in content(page, article, template) if text == "\n" or slot not in fixed)
+    return "\n".join(line for line in (" ".join(b.split()) for b in text.split("\n")) if line)
 
 
 def _split(token: str) -> tuple[str, str]:
@@ -214,9 +244,10 @@ def _split(token: str) -> tuple[str, str]:
 
 def _extract(batches):
     for batch in batches:
+        known = [[[] if x is None else x for x in batch[c]] for c in ("article", "template", "fixed")]
         texts = [
-            main_text(page, set(article if article is not None else ()), set(fixed if fixed is not None else ()))
-            for page, article, fixed in zip(batch["html"], batch["article"], batch["fixed"])
+            main_text(page, set(article), template if len(fixed) else (), set(fixed))
+            for page, article, template, fixed in zip(batch["html"], *known)
         ]
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts}).astype({"page_id": "Int64"})
 
@@ -230,12 +261,15 @@ def extract(pages: DataFrame) -> DataFrame:
     one host. Repeated pages each get a row.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    folder = Workspace(pages.sparkSession).path("templates")
-    deduce_templates(pages).write.parquet(folder)
-    templates = pages.sparkSession.read.parquet(folder)
+    space = Workspace(pages.sparkSession)
+    deduce_templates(pages).write.parquet(space.path("templates"))
+    templates = pages.sparkSession.read.parquet(space.path("templates"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    joined = pages.withColumn("host", host).join(if_small(templates, 50_000), "host", "left")
-    texts = joined.select("page_id", "url", "html", "article", "fixed").mapInPandas(
+    pages = pages.withColumn("host", host)
+    template_slots(pages, templates).write.parquet(space.path("slots"))
+    templates = templates.join(pages.sparkSession.read.parquet(space.path("slots")), "host", "left")
+    joined = pages.join(if_small(templates, 50_000), "host", "left")
+    texts = joined.select("page_id", "url", "html", "article", "template", "fixed").mapInPandas(
         _extract, "page_id long, url string, text string"
     )
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
