@@ -115,3 +115,23 @@ def test_license_digest_ignores_form_only(spark, changed):
 def test_license_notices_on_single_lines(spark):
     docs = spark.createDataFrame([(1, "Some text.\nreleased under the MIT licence\nmore")], "doc_id long, text string")
     assert license_scan.scan(docs, license_scan.known_licenses(spark)).first().noticed == ["MIT"]
+
+
+def test_common_licenses_and_their_notices(spark):
+    known = license_scan.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.collect()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= set(texts)
+    # made-up notices
+    notices = {
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)": ["GPL-2.0-or-later", "MIT"],
+        "This tool, by us, is released under the MIT license, as is its manual.": ["MIT"],
+        "You can redistribute it under the terms of the GNU General Public License as published by\nthe Free Software "
+        "Foundation; either version 2 of the License, or\n(at your option) any later version.": ["GPL-2.0-or-later"],
+        "We read about the MIT License.": [],
+    }
+    rows = [*((text, name, None) for name, text in texts.items()), *((text, None, want) for text, want in notices.items())]
+    docs = spark.createDataFrame([(i, row[0]) for i, row in enumerate(rows)], "doc_id long, text string")
+    for r in license_scan.scan(docs, known).collect():
+        _, name, want = rows[r.doc_id]
+        assert r.license_id == name
+        assert want is None or r.noticed == want
