@@ -66,6 +66,20 @@ def test_overlaps_equal_brute_force(spark):
     assert got == want and len(want) == 4
 
 
+def test_short_items_are_found_inside_texts(spark):
+    items = {n: [f"item{n}x{k}" for k in range(n)] for n in (1, 4, 5, 6, 7, 8, 9, 12)}
+    docs, want = [], set()
+    for n, words in items.items():
+        for changed in [None, *range(n)]:
+            text = ["other" if k == changed else w for k, w in enumerate(words)]
+            if n >= decontaminate.LEAST_WORDS and (changed is None or n >= 7):
+                want.add((len(docs), n))
+            docs.append(" ".join(["some", "words", *text, *(["more"] * 9 if n > 1 else [])]))
+    d = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    b = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(d, b).collect()} == want
+
+
 def test_overlaps_of_empty_tables(spark):
     d = spark.createDataFrame([], "doc_id long, text string")
     b = spark.createDataFrame([], "item_id int, text string")

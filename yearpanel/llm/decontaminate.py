@@ -4,6 +4,9 @@ Spaced seeds: a mask selects some of the words of a short window and ignores the
 others, so a seed still matches when an ignored word was replaced. Every window of
 every text is hashed under each mask and joined with the seeds of the benchmark.
 ``MASKS`` hit every passage of ``SPAN`` words in which up to two words were replaced.
+Shorter items have masks of their own, ``SHORT_MASKS``, which hit them with one word
+replaced from seven words up, and unchanged below. Items under ``LEAST_WORDS`` words are
+too common as phrases to show anything and never count.
 
 A hit aligns a document with a benchmark item. The words of both are then compared
 along that alignment; an overlap counts when some ``SPAN`` successive words of the item
@@ -22,8 +25,10 @@ from yearpanel.sources.tables import table_path
 
 #: Word positions that each seed looks at.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4, 5, 6))
 SPAN = 13
 AGREE = 11
+LEAST_WORDS = 5
 
 
 def _hashes(text: Column) -> Column:
@@ -31,21 +36,24 @@ def _hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column) -> Column:
-    """Seeds of all masks, one mask after the other, each in word order. Near the end of
-    the text a seed covers the words that are left."""
+def _seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """Seeds of all masks, one mask after the other, each in word order; null where a mask
+    would reach over the end of the text."""
 
-    def under(number: int) -> Column:
-        rest = MASKS[number][1:]
+    def under(mask: tuple[int, ...]) -> Column:
+        kind, rest = F.lit(str(mask)), mask[1:]
         return F.transform(
-            words, lambda first, i: F.xxhash64(F.lit(number), first, *[F.get(words, i + k) for k in rest])
+            words,
+            lambda first, i: F.when(
+                i + mask[-1] < F.size(words), F.xxhash64(kind, first, *[F.get(words, i + k) for k in rest])
+            ),
         )
 
-    return F.concat(*map(under, range(len(MASKS))))
+    return F.concat(*map(under, masks))
 
 
-def _placed_seeds(rows: DataFrame, key: str, name: str) -> DataFrame:
-    sown = rows.select(key, F.size("words").alias("n"), F.posexplode(_seeds(F.col("words"))).alias("i", "seed"))
+def _placed_seeds(rows: DataFrame, key: str, name: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    sown = rows.select(key, F.size("words").alias("n"), F.posexplode(_seeds(F.col("words"), masks)).alias("i", "seed"))
     return sown.select(key, "seed", (F.col("i") % F.col("n")).alias(name))
 
 
@@ -64,19 +72,25 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     best is given, then the first.
 
     Words are runs of letters and digits in lower case. Null and empty texts or items
-    overlap with nothing. Rows with a null id count like others. Repeated rows give
+    overlap with nothing, nor do items under ``LEAST_WORDS`` words. Rows with a null id count like others. Repeated rows give
     one result.
     """
     spark = docs.sparkSession
     space = Workspace(spark)
     docs = docs.select("doc_id", _hashes(F.col("text")).alias("words"))
     items = benchmark.select("item_id", _hashes(F.col("text")).alias("item"))
-    items.where(F.size("item") > 0).distinct().write.parquet(space.path("items"))
+    items.where(F.size("item") >= LEAST_WORDS).distinct().write.parquet(space.path("items"))
     items = spark.read.parquet(space.path("items"))
-    tests = _placed_seeds(items.withColumnRenamed("item", "words"), "item_id", "item_at")
-    tests.write.parquet(space.path("seeds"))
+    sown = items.withColumnRenamed("item", "words")
+    short = sown.where(F.size("words") < SPAN)
+    tests = _placed_seeds(sown.where(F.size("words") >= SPAN), "item_id", "item_at", MASKS)
+    masks = MASKS
+    if not short.isEmpty():
+        tests = tests.unionByName(_placed_seeds(short, "item_id", "item_at", SHORT_MASKS))
+        masks = MASKS + SHORT_MASKS
+    tests.where("seed is not null").write.parquet(space.path("seeds"))
     tests = if_small(spark.read.parquet(space.path("seeds")))
-    hits = _placed_seeds(docs, "doc_id", "doc_at").join(tests, "seed")
+    hits = _placed_seeds(docs, "doc_id", "doc_at", masks).join(tests, "seed")
     hits = hits.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     hits.write.parquet(space.path("hits"))
     hits = spark.read.parquet(space.path("hits"))
