@@ -35,6 +35,13 @@ def test_fingerprint_takes_the_rightmost_of_equal_minima(spark):
     assert row.first()[0] == list(range(winnow.WINDOW - 1, groups))
 
 
+def test_fingerprints_of_edited_text_without_spaces_share_hashes(spark):
+    text = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    rows = spark.createDataFrame([(0, text), (1, text[:30] + "x" + text[31:])], "i int, text string")
+    a, b = [set(r.h) for r in rows.select(winnow.hashes(winnow.fingerprint(F.col("text"))).alias("h")).collect()]
+    assert a != b and len(a & b) > len(a | b) / 2
+
+
 def brute_overlap(doc, item):
     """Most agreeing words in SPAN successive item words over all alignments."""
     best = 0

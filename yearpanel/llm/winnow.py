@@ -20,6 +20,8 @@ WINDOW = 8
 #: so that the smallest entry is the smallest hash at its rightmost position.
 POSITION_BITS = 24
 _LAST = (1 << POSITION_BITS) - 1
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _let(value: Column, use) -> Column:
@@ -30,11 +32,14 @@ def _let(value: Column, use) -> Column:
 def fingerprint(text: Column) -> Column:
     """Entries of a text's fingerprint, in text order (array of long).
 
-    Words are split at white space and compared in lower case. A text with fewer than
+    Words are split at white space and compared in lower case. In scripts without spaces
+    between words, such as Chinese or Thai, every character is a word. A text with fewer than
     ``GRAM`` words is one group; null, empty and blank texts have no entries. Equal
     texts have equal fingerprints.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(lower.rlike(_UNSPACED), F.regexp_replace(lower, f"({_UNSPACED})", " $1 ")).otherwise(lower)
+    words = F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
 
     def grams(hashes):
         groups = F.greatest(F.size(hashes) - (GRAM - 1), F.least(F.size(hashes), F.lit(1)))
