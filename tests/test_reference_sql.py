@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, duckdb_rows
-from yearpanel.plans import ranked, refresh, reports
+from yearpanel.plans import corrections, ranked, refresh, reports
 from yearpanel.plans.sql import reference_sql
 
 QUERIES = {
@@ -74,6 +74,11 @@ QUERIES = {
     "incremental_catch_up": refresh.incremental_catch_up,
     "regional_rank_movers": reports.regional_rank_movers,
     "stale_series": reports.stale_series,
+    "value_history": corrections.value_history,
+    "ranked_as_of": corrections.ranked_as_of,
+    "backfill_revisions": corrections.backfill_revisions,
+    "retry_failed_runs": corrections.retry_failed_runs,
+    "annualise_quarterly": corrections.annualise_quarterly,
 }
 
 SQL = reference_sql()

@@ -6,6 +6,7 @@ from yearpanel.functions.columns import (
     is_ranked_region,
     is_usable_value,
     text_year,
+    whole_year,
 )
 
 __all__ = [
@@ -14,4 +15,5 @@ __all__ = [
     "is_ranked_region",
     "is_usable_value",
     "text_year",
+    "whole_year",
 ]

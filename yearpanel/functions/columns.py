@@ -41,6 +41,12 @@ def first_four_year(text="date") -> Column:
     return F.when(head.rlike(r"^[0-9]{4}\z"), head.cast("int"))
 
 
+def whole_year(text="date") -> Column:
+    """The year when the text is exactly four digits, else null."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}\z"), t.cast("int"))
+
+
 def is_ranked_region(region="region") -> Column:
     """Rows that take part in ranking: the region is neither null nor the
     text ``nan`` that an older loader stored for aggregates."""

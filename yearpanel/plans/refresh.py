@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.functions import first_four_year, is_digit_text, text_year
+from yearpanel.functions import first_four_year, is_digit_text, is_usable_value, text_year
 from yearpanel.operators import clean, landings, ranking
 from yearpanel.plans.ledger import RunLedger
 from yearpanel.plans.store import (
@@ -64,10 +64,11 @@ class Panel:
             raise KeyError(f"no catalogue entry named {table_name!r}")
         return row["indicator_id"]
 
-    def stored_mark(self, indicator_id: str):
-        """Largest stored year of an indicator, aggregates included; None if none."""
+    def stored_mark(self, indicator_id: str, column: str = "year"):
+        """Largest stored value of an indicator's incremental column, aggregates included;
+        None if none."""
         return (
-            self.store.read().where(F.col("indicator_id") == indicator_id).agg(F.max("year")).first()[0]
+            self.store.read().where(F.col("indicator_id") == indicator_id).agg(F.max(column)).first()[0]
         )
 
     @property
@@ -84,6 +85,14 @@ class Panel:
         ranked = ranking.ranked_all_indicators(self.store.read().where(F.col("indicator_id").isin(ids)), named)
         replace_partitions(ranked, self.ranked_path, "table_name", list(table_names))
 
+    def rebuild_ranked_of(self, indicator_ids: list) -> None:
+        """Replace the ranked tables of these indicators; those without a catalogue entry
+        have none."""
+        named = self.tables.catalogue.where(F.col("indicator_id").isin(list(indicator_ids)) & F.col("table_name").isNotNull())
+        names = [r["table_name"] for r in named.select("table_name").collect()]
+        if names:
+            self.rebuild_ranked(*names)
+
     def ranked(self, table_name: str) -> DataFrame:
         """The current ranked table of one indicator, whichever run built it."""
         rows = self.tables.spark.read.parquet(self.ranked_path).where(F.col("table_name") == table_name)
@@ -291,100 +300,97 @@ def refresh_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return refresh_all(Panel.open(spark, root))
 
 
-def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
-    """Incremental refresh of every active catalogue indicator in one pass.
+@dataclass
+class RangeRun:
+    """One indicator's run over a range of years, as part of a joint load. ``error`` says
+    why it failed; a run that has one before it starts loads nothing."""
+
+    indicator_id: str
+    pipeline_name: str
+    config: dict
+    lo: int = 0
+    hi: int = 0
+    error: str | None = None
+    run_id: int = 0
+    rows_loaded: int = 0
+
+    @property
+    def status(self) -> str:
+        return "fail" if self.error else "success"
+
 
-    All indicators are extracted, cleaned and upserted by the same few Spark
-    jobs rather than one job chain per indicator. An indicator whose batch
-    holds a rejected landing or a bad key fails alone: its rows are left out
-    of the write and its ledger row says ``fail``. Ranked tables of the
-    succeeded indicators are rebuilt, one per table name.
+def run_together(panel: Panel, runs: list[RangeRun]) -> None:
+    """Extract, clean and upsert the runs' indicators, each over its own years, and set
+    their outcomes. There is one run per indicator.
+
+    All go through the same few Spark jobs rather than one job chain each. An indicator
+    whose batch holds a non-year date or a bad key fails alone: its rows are left out of
+    the write. Each run gets its start and closing rows in the ledger, under the next run
+    id of its pipeline, and the ranked tables of succeeded indicators are rebuilt.
     """
+    if not runs:
+        return
     t = panel.tables
-    spark = t.spark
-    lo0, hi0 = landings.parse_range(CONFIGURED_RANGE)
-    marks = panel.store.read().groupBy("indicator_id").agg(F.max("year").alias("_mark"))
-    plan = (
-        t.catalogue.where(F.col("active"))
-        .select("indicator_id", "table_name")
-        .join(marks, "indicator_id", "left")
-        .select(
-            "indicator_id", "table_name",
-            F.coalesce(F.col("_mark") + 1, F.lit(lo0)).alias("lo"),
-            F.coalesce(F.col("_mark") + 1, F.lit(hi0)).alias("hi"),
-        )
-    )
-    # One row per active indicator: bounded by the catalogue.
-    entries = sorted(plan.collect(), key=lambda r: r["indicator_id"])
-    first_id = panel.ledger.next_run_id(pipeline_name)
-    run_ids = {r["indicator_id"]: first_id + i for i, r in enumerate(entries)}
-    configs = {
-        r["indicator_id"]: {
-            "extract_type": "incremental", "incremental_column": "year",
-            "date_range": f"{r['lo']}:{r['hi']}", "indicator": r["indicator_id"],
-            "table_name": r["table_name"],
-        }
-        for r in entries
-    }
+    next_id = {name: panel.ledger.next_run_id(name) for name in {r.pipeline_name for r in runs}}
+    for run in runs:
+        run.run_id = next_id[run.pipeline_name]
+        next_id[run.pipeline_name] += 1
     started = panel.ledger.clock()
-    panel.ledger.append([
-        (pipeline_name, run_ids[i], started, "start", json.dumps(configs[i], sort_keys=True), None)
-        for i in run_ids
-    ])
-
-    wanted = landings.of_ranges(t.observations, [(r["indicator_id"], r["lo"], r["hi"]) for r in entries])
-    view = stage(panel, landings.source_view(wanted, landings.CLEANING_COLUMNS), "catalogue_view")
-    cleaned = clean.clean_enrich(view, t.economies, keep=("fetch_id",))
-    batch = stage(panel, cleaned.rows, "catalogue_batch")
-    bad_landings = cleaned.rejected.select("fetch_id").distinct()
-    rejected_ids = (
-        view.join(bad_landings, "fetch_id", "left_semi")
-        .select(F.col("indicator.id").alias("indicator_id"))
-        .distinct()
-    )
-    bad_keys = key_problems(batch.drop("fetch_id")).select("indicator_id").distinct()
-    failed = {r[0]: "rejected landing" for r in rejected_ids.collect()}
-    failed.update({r[0]: "null or repeated key" for r in bad_keys.collect() if r[0] not in failed})
-    good = batch.drop("fetch_id").where(~F.col("indicator_id").isin(list(failed)) if failed else F.lit(True))
 
-    status = {}
+    config = {r.indicator_id: json.dumps(r.config, sort_keys=True) for r in runs}
+    panel.ledger.append([(r.pipeline_name, r.run_id, started, "start", config[r.indicator_id], None) for r in runs])
+    going = {r.indicator_id: r for r in runs if not r.error}
+    wanted = landings.of_ranges(t.observations, [(r.indicator_id, r.lo, r.hi) for r in going.values()])
+    view = stage(panel, landings.source_view(wanted, landings.CLEANING_COLUMNS), "joint_view")
+    dated = is_digit_text("date") & text_year("date").isNotNull()
+    usable = F.col("date").isNotNull() & is_usable_value("value")
+    odd_dates = view.where(usable & ~dated).select(F.col("indicator.id").alias("id")).distinct()
+    for row in odd_dates.collect():  # at most one row per run, as below
+        going.pop(row.id).error = "rejected landing"
+    accepted = view.where(F.col("indicator.id").isin(list(going)))
+    batch = stage(panel, clean.clean_enrich(accepted, t.economies).rows, "joint_batch")
+    for row in key_problems(batch).select("indicator_id").distinct().collect():
+        going.pop(row.indicator_id).error = "null or repeated key"
+    good = batch.where(F.col("indicator_id").isin(list(going)))
     try:
         panel.store.upsert(good)
-        for i in run_ids:
-            status[i] = ("fail", f"failed: {failed[i]}") if i in failed else ("success", "loaded")
-    except Exception as exc:
-        for i in run_ids:
-            status[i] = ("fail", f"failed: {exc}")
-
-    loaded = good.groupBy("indicator_id").agg(F.count(F.lit(1)).alias("_n"))
-    succeeded = [r["table_name"] for r in entries if status[r["indicator_id"]][0] == "success"]
-    if succeeded:
-        panel.rebuild_ranked(*succeeded)
-    closed = panel.ledger.clock()
+        for row in good.groupBy("indicator_id").count().collect():
+            going[row.indicator_id].rows_loaded = row["count"]
+    except Exception as error:
+        for run in going.values():
+            run.error = str(error)
+    panel.rebuild_ranked_of([r.indicator_id for r in going.values() if not r.error])
+    closed = max(panel.ledger.clock(), started)
     panel.ledger.append([
-        (
-            pipeline_name, run_ids[i], max(closed, started), status[i][0],
-            json.dumps(configs[i], sort_keys=True), status[i][1],
-        )
-        for i in run_ids
+        (r.pipeline_name, r.run_id, closed, r.status, config[r.indicator_id], f"failed: {r.error}" if r.error else "loaded")
+        for r in runs
     ])
-    report = spark.createDataFrame(
-        [(r["indicator_id"], r["table_name"], f"{r['lo']}:{r['hi']}", status[r["indicator_id"]][0]) for r in entries],
-        "indicator_id string, table_name string, date_range string, status string",
+
+
+def refresh_all(panel: Panel, pipeline_name: str = "monitor") -> DataFrame:
+    """Incremental refresh of every active catalogue indicator in one pass (see
+    :func:`run_together`); one report row per indicator."""
+    t = panel.tables
+    lo0, hi0 = landings.parse_range(CONFIGURED_RANGE)
+    marks = panel.store.read().groupBy("indicator_id").agg(F.max("year").alias("_mark"))
+    plan = t.catalogue.where(F.col("active")).select("indicator_id", "table_name").join(marks, "indicator_id", "left")
+    runs, names = [], {}
+    # One row per active indicator: bounded by the catalogue.
+    for row in sorted(plan.collect(), key=lambda r: r["indicator_id"]):
+        lo, hi = (lo0, hi0) if row["_mark"] is None else (row["_mark"] + 1,) * 2
+        config = {
+            "extract_type": "incremental", "incremental_column": "year", "date_range": landings.format_range(lo, hi),
+            "indicator": row["indicator_id"], "table_name": row["table_name"],
+        }
+        names[row["indicator_id"]] = row["table_name"]
+        runs.append(RangeRun(row["indicator_id"], pipeline_name, config, lo, hi))
+    run_together(panel, runs)
+    report = t.spark.createDataFrame(
+        [(r.indicator_id, names[r.indicator_id], r.config["date_range"], r.status, r.rows_loaded) for r in runs],
+        "indicator_id string, table_name string, date_range string, status string, rows_loaded bigint",
     )
     last = panel.store.read().groupBy("indicator_id").agg(F.max("year").alias("last_year"))
-    return (
-        report.join(loaded, "indicator_id", "left")
-        .join(last, "indicator_id", "left")
-        .select(
-            "indicator_id", "table_name", "date_range", "status",
-            F.when(F.col("status") == "success", F.coalesce(F.col("_n"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("long")
-            .alias("rows_loaded"),
-            "last_year",
-        )
-    )
+    return report.join(last, "indicator_id", "left")
 
 
 def incremental_catch_up(spark: SparkSession, root: str) -> DataFrame:
