@@ -125,7 +125,7 @@ def test_flatten_records_names_leaves_with_dots(spark):
 
 def test_a_body_is_valid_when_it_is_one_json_value(spark):
     whole = page_body([record()])
-    bodies = {whole: True, '{"a": [1, 2]}': True, "[]": True, f"{whole} junk": False, f"{whole}, {whole}": False, whole[:-3]: False, "": False}
+    bodies = {whole: True, '{"a": [1, 2]}': True, "[]": True, f"{whole} junk": False, f"{whole}]": False, f"{whole}] junk": False, f"{whole}],[{whole}": False, f'{whole}, "end"]': False, f"{whole}, {whole}": False, whole[:-3]: False, "": False}
     parsed = P.parse_pages(pages(spark, [(i, 1, 200, body) for i, body in enumerate(bodies)]))
     got = {r.body: (r.valid, r.is_end) for r in parsed.collect()}
     assert {body: valid for body, (valid, _) in got.items()} == bodies

@@ -212,3 +212,19 @@ def test_refresh_sets_aside_records_without_an_indicator(spark, scratch):
     job.run(page_stream(spark, f"{scratch}/in/*"))
     assert sorted(r.value for r in job.facts().collect()) == [0.5, 1.0]
     assert [r.reason for r in spark.read.parquet(job.quarantine_path).collect()] == ["record without indicator"]
+
+
+def test_a_rejected_request_takes_back_all_its_indicators(spark, scratch):
+    """Made up: the request brings two indicators and is rejected later through one of them.
+    Nothing was stored before the stream."""
+    lookup = economies(spark, [("AAA", "North")])
+    names = spark.createDataFrame([("NA.GDP", "gdp"), ("CPI", "cpi")], "indicator_id string, table_name string")
+    job = ContinuousRefresh(spark, facts(spark, []), lookup, names, f"{scratch}/out", f"{scratch}/chk")
+    job.initialize()
+    both = [record(ind="NA.GDP", value=2.0), record(ind="CPI", value=3.0)]
+    _land(pages(spark, [(1, 1, 200, page_body(both), 5), (2, 1, 200, page_body([record(ind="CPI", value=1.0)]), 4)]), f"{scratch}/in", "a")
+    job.run(page_stream(spark, f"{scratch}/in/*"))
+    assert sorted((r.indicator_id, r.value) for r in job.facts().collect()) == [("CPI", 3.0), ("NA.GDP", 2.0)]
+    _land(pages(spark, [(1, 2, 200, page_body([record(ind="NA.GDP", date="2021Q1")]), 6)]), f"{scratch}/in", "b")
+    job.run(page_stream(spark, f"{scratch}/in/*"))
+    assert [(r.indicator_id, r.value) for r in job.facts().collect()] == [("CPI", 1.0)]

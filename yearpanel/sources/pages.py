@@ -58,10 +58,12 @@ def parse_pages(pages: DataFrame, with_records: bool = True) -> DataFrame:
     so the end-of-data test reads element 1's text and needs no second parse;
     records are parsed only when asked for.
     """
-    # As the only element of an array, a body is valid if the array has just one.
+    # Inside an array, before a last element that no body can hold itself, a valid body is
+    # all that comes before that element.
     texts = T.ArrayType(T.StringType())
-    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), texts)
-    valid = F.coalesce((F.size(whole) == 1) & whole[0].isNotNull(), F.lit(False))
+    last = F.xxhash64("body").cast("string")
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(","), last, F.lit("]")), texts)
+    valid = F.coalesce((F.size(whole) == 2) & (F.get(whole, F.lit(1)) == last), F.lit(False))
     parts = F.when(valid, F.from_json(F.col("body"), texts))
     second = F.when(F.size(F.col("_parts")) >= 2, F.element_at(F.col("_parts"), 2))
     has_list = second.isNotNull() & second.startswith("[") & (second != F.lit("[]"))

@@ -19,7 +19,7 @@ from yearpanel.functions import is_digit_text, is_usable_value, text_year
 from yearpanel.operators import ranking
 from yearpanel.operators.landings import latest_by_key
 from yearpanel.plans.store import replace_partitions
-from yearpanel.schemas import API_PAGE, FACT_COLUMNS, FACT_KEY
+from yearpanel.schemas import API_PAGE, FACT, FACT_COLUMNS, FACT_KEY
 from yearpanel.sources.classification import region_lookup
 from yearpanel.sources.pages import PAGE_COLUMNS, Decoded, body_hash, decode_usable_pages
 
@@ -165,7 +165,7 @@ class ContinuousRefresh:
         base = self._stored.select(*FACT_COLUMNS)
         if snapshot:
             base.write.mode("overwrite").partitionBy("indicator_id").parquet(self.base_path)
-            base = self.spark.read.parquet(self.base_path).select(*FACT_COLUMNS)
+            base = self._facts_at(self.base_path)
         base.repartition("indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(
             self.facts_path
         )
@@ -173,9 +173,14 @@ class ContinuousRefresh:
     def _base(self) -> DataFrame:
         """The stored rows retractions restore from: the snapshot when one was
         taken, else the stored facts as given."""
-        if _table_exists(self.spark, self.base_path):
-            return self.spark.read.parquet(self.base_path).select(*FACT_COLUMNS)
-        return self._stored.select(*FACT_COLUMNS)
+        try:
+            return self._facts_at(self.base_path)
+        except AnalysisException:
+            return self._stored.select(*FACT_COLUMNS)
+
+    def _facts_at(self, path: str) -> DataFrame:
+        """Fact rows of a written table, which may hold none and then has no schema itself."""
+        return self.spark.read.schema(FACT).parquet(path).select(*FACT_COLUMNS)
 
     # -- per batch -------------------------------------------------------------
     def _candidates(self, batch: DataFrame) -> tuple[Decoded, DataFrame]:
@@ -228,12 +233,18 @@ class ContinuousRefresh:
         # Every indicator of the batch is rebuilt, those of rejected requests included: when
         # a stopped batch is replayed, its retractions may be in the winners already
         # but not in the facts.
-        touched = [r[0] for r in cand.select("indicator_id").distinct().collect()]
+        touched = {r[0] for r in cand.select("indicator_id").distinct().collect()}
         if not touched:
             return
+        # The batch's rejected requests may have brought other indicators in earlier batches.
+        bad = spark.read.parquet(_batch_folder(self.rejected_path, batch_id))
+        if not bad.isEmpty():
+            seen = spark.read.parquet(self.candidates_path).join(bad, "fetch_id", "left_semi")
+            touched |= {r[0] for r in seen.select("indicator_id").distinct().collect()}
+        touched = sorted(touched)
         old = winners_all.where(F.col("indicator_id").isin(touched))
-        # Winners taken from a request that is now rejected must be retracted. A request
-        # asks for one indicator, so they are in the partitions at hand.
+        # Winners taken from a request that is now rejected must be retracted. They are in
+        # the partitions at hand.
         retracted = old.join(rejected, "fetch_id", "left_semi").select(*FACT_KEY).cache()
         has_retraction = self._has_winners and not retracted.isEmpty()
         if has_retraction:
@@ -276,7 +287,7 @@ class ContinuousRefresh:
             winners.select(*FACT_COLUMNS)
         )
         replace_partitions(facts, self.facts_path, "indicator_id", touched)
-        facts = spark.read.parquet(self.facts_path).select(*FACT_COLUMNS).where(F.col("indicator_id").isin(touched))
+        facts = self.facts().where(F.col("indicator_id").isin(touched))
         ranked = ranking.ranked_all_indicators(facts, self.catalogue)
         names = [
             r[0]
@@ -298,7 +309,7 @@ class ContinuousRefresh:
         return self._writer(pages).trigger(processingTime=interval).start()
 
     def facts(self) -> DataFrame:
-        return self.spark.read.parquet(self.facts_path).select(*FACT_COLUMNS)
+        return self._facts_at(self.facts_path)
 
 
 def refreshed_facts_batch(
