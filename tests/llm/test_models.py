@@ -52,6 +52,58 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert score[100] > score[101] + 1
 
 
+def test_without_training_texts_a_byte_costs_eight_bits(spark):
+    rows = [(1, "red fox", True), (2, None, True)]
+    got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    assert {r.doc_id: (r.train_tokens, round(r.bits_per_byte, 5)) for r in got.collect()} == {1: (0, 8.0), 2: (0, 8.0)}
+
+
+def direct_price(texts, context, byte):
+    """Probability of a byte after a context by the definition: every depth's estimate of
+    each bit, mixed with what the next longer context says."""
+    seen = {}
+    for text in texts:
+        data = bytes([context_tree.END]) * context_tree.DEPTH + text.encode() + bytes([0x20, context_tree.END])
+        for i in range(context_tree.DEPTH, len(data)):
+            for bit in range(8):
+                for depth in range(context_tree.DEPTH + 1):
+                    node = data[i - depth : i], bit, data[i] >> (8 - bit)
+                    seen.setdefault(node, [0, 0])[data[i] >> (7 - bit) & 1] += 1
+
+    def kt(zeros, ones):
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    def weighted(node):
+        here, depth = kt(*seen[node]), len(node[0])
+        if depth == context_tree.DEPTH:
+            return here
+        longer = sum(weighted((bytes([b]) + node[0], *node[1:])) for b in range(256) if (bytes([b]) + node[0], *node[1:]) in seen)
+        return np.logaddexp(here, longer) - math.log(2)
+
+    total = 1.0
+    for bit in range(8):
+        want, mixed, left = byte >> (7 - bit) & 1, 0.0, 1.0
+        for depth in range(context_tree.DEPTH + 1):
+            node = context[len(context) - depth :], bit, byte >> (8 - bit)
+            if node not in seen:
+                break
+            zeros, ones = seen[node]
+            own = ((ones if want else zeros) + 0.5) / (zeros + ones + 1)
+            stop = 1.0 if depth == context_tree.DEPTH else math.exp(kt(zeros, ones) - math.log(2) - weighted(node))
+            price, mixed, left = mixed + left * own, mixed + left * stop * own, left * (1 - stop)
+        total *= price if (context[:0], bit, byte >> (8 - bit)) in seen else 0.5
+    return math.log10(total)
+
+
+def test_prices_equal_a_direct_calculation():
+    texts = ["abab abc", "bab ab", "cab"]
+    keys, n, shared = tree_of(texts)
+    prices = dict(zip(keys.tolist(), context_tree.code_prices(keys, n, shared)))
+    for code, price in prices.items():
+        context = code.to_bytes(7, "big")[:6][::-1]
+        assert math.isclose(price, direct_price(texts, context, code & 255), rel_tol=1e-9)
+
+
 def words_of(text):
     return (text or "").encode().lower().split()
 

@@ -36,10 +36,10 @@ SHARED = 3
 #: Words and codes that are broadcast with their prices.
 HEAD_WORDS = 50_000
 HEAD_CODES = 1_500_000
-#: Bytes of text that a task splits at a time, and codes that it gathers before it
-#: sends their counts.
-PORTION = 4_000_000
-FLUSH_CODES = 3_000_000
+#: Bytes of text that a task splits at a time, and distinct codes that it gathers before
+#: it sends their counts.
+PORTION = 1_000_000
+FLUSH_CODES = 1_500_000
 #: Training tokens for which there is one more part.
 PART_TOKENS = 20_000_000
 LEAST_PARTS = 24
@@ -183,6 +183,9 @@ def shared_levels(roots: list[list[tuple[np.ndarray, ...]]]):
         zeros, ones, split = (
             np.bincount(where, np.concatenate([root[i] for root in found]), len(keys)) for i in (1, 2, 3)
         )
+        if not len(keys):  # nothing to learn from
+            out.append(([], None))
+            continue
         nodes = keys, zeros.astype(np.int64), ones.astype(np.int64), split
         out.append(_descend(_climb(nodes, SHARED - 1, 0)[0]))
     return out or [([], None)] * 8
@@ -275,25 +278,31 @@ def _count_words(batches):
 def _code_counter(parts: int):
     """Counts codes in training texts, packed by part. Those of held-out texts count 0."""
 
-    def packed(found, counts):
-        codes, n = _summed(np.concatenate(found), np.concatenate(counts))
+    def packed(codes, n):
         where = _by_part(_part_of(codes, parts), parts)
         return _packed([(p, codes[at].tobytes(), n[at].tobytes()) for p, at in enumerate(where) if len(at)], ["part", "codes", "counts"])
 
     def count(batches):
-        found, counts = [], []
+        none = np.zeros(0, np.int64)
+        known, n = none, none
+        found, size = [], 0
         for batch in portions(batches):
             codes, text = spelled(batch["text"])
             train = ~batch["held_out"].to_numpy(zero_copy_only=False)[text]
             for some, times in ((codes[train], 1), (codes[~train], 0)):
-                keys, n = np.unique(some, return_counts=True)
-                found.append(keys)
-                counts.append(n * times)
-            if sum(map(len, found)) > FLUSH_CODES:
-                yield packed(found, counts)
-                found, counts = [], []
-        if sum(map(len, found)):
-            yield packed(found, counts)
+                keys, seen = np.unique(some, return_counts=True)
+                found.append((keys, seen * times))
+                size += len(keys)
+            del codes, text, train
+            if size > FLUSH_CODES:
+                known, n = _summed(*map(np.concatenate, zip((known, n), *found)))
+                found, size = [], 0
+            if len(known) > FLUSH_CODES:
+                yield packed(known, n)
+                known, n = none, none
+        known, n = _summed(*map(np.concatenate, zip((known, n), *found)))
+        if len(known):
+            yield packed(known, n)
 
     return count
 
