@@ -43,6 +43,8 @@ FLUSH_CODES = 1_500_000
 #: Training tokens for which there is one more part.
 PART_TOKENS = 20_000_000
 LEAST_PARTS = 24
+#: The same for the parts in which rare codes and words of the texts meet their prices.
+JOIN_TOKENS = 1_000_000
 #: A byte that UTF-8 never uses: it ends a text and stands before its start.
 END = 0xFF
 
@@ -254,6 +256,11 @@ def _part_of(codes: np.ndarray, parts: int) -> np.ndarray:
     return (codes >> (8 * (DEPTH + 1 - SHARED))) * 40503 % 65521 % parts
 
 
+def _dealt(codes: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each code by itself, so that no context fills one."""
+    return (codes * 0x5851F42D4C957F2D >> 33 & 0x3FFFFFFF) % parts
+
+
 def _arrays(table: pa.Table | pa.RecordBatch, column: str, kind) -> np.ndarray:
     """The packed arrays of a column, one after the other."""
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
@@ -408,7 +415,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     n, v = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n + texts, v + (texts > 0)
     norm = math.log10(total + 0.1 * (distinct + 1))
-    parts = LEAST_PARTS + total // PART_TOKENS
+    parts, joins = LEAST_PARTS + total // PART_TOKENS, LEAST_PARTS + total // JOIN_TOKENS
 
     prices = price_codes(docs, parts, space.path("codes"))
     share = HEAD_CODES // parts
@@ -448,7 +455,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             rows = []
 
             def pack(ids, text, part, first):
-                where = _by_part(part, parts)
+                where = _by_part(part, joins)
                 rows.extend(
                     (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), ids[of].tobytes())
                     for p, of in enumerate(where) if len(of)
@@ -457,23 +464,31 @@ def score_texts(docs: DataFrame) -> DataFrame:
             codes, text = spelled(batch["text"])
             rare = ~frequent.look_up(codes)[0]
             codes = codes[rare]
-            pack(codes, text[rare], _part_of(codes, parts), 0)
+            pack(codes, text[rare], _dealt(codes, joins), 0)
             words, at, text = split_words(batch["text"])
             rare = word_places(words) < 0
             ids = np.zeros(len(words), np.int64)
             ids[rare] = _ids(words.filter(pa.array(rare)).cast(pa.binary()).to_pylist())
             use = rare[at]
-            pack(ids[at[use]], text[use], ids[at[use]] % parts, parts)
+            pack(ids[at[use]], text[use], ids[at[use]] % joins, joins)
             if rows:
                 yield _packed(rows, ["part", "docs", "keys", "ids"])
 
+    def packed_prices(ids, values, part, first):
+        rows = [(first + p, ids[at].tobytes(), values[at].tobytes()) for p, at in enumerate(_by_part(part, joins)) if len(at)]
+        return _packed(rows, ["part", "ids", "values"])
+
     def pack_words(batches):
         for batch in batches:
-            ids, n = _ids(batch["token"].to_pylist()), batch["n"].to_numpy()
-            where = _by_part(ids % parts, parts)
-            rows = [(parts + p, ids[at].tobytes(), n[at].tobytes()) for p, at in enumerate(where) if len(at)]
-            if rows:
-                yield _packed(rows, ["part", "ids", "values"])
+            if batch.num_rows:
+                ids = _ids(batch["token"].to_pylist())
+                yield packed_prices(ids, batch["n"].to_numpy(), ids % joins, joins)
+
+    def pack_codes(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                codes, values = (_arrays(batch.slice(at, 1), c, kind) for c, kind in (("ids", np.int64), ("values", np.float32)))
+                yield packed_prices(codes, values, _dealt(codes, joins), 0)
 
     keyed = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "held_out", "text"
@@ -483,9 +498,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         add_frequent, f"doc_id long, doc long, key long, held_out boolean, n_tokens long, size long, {doubles}"
     )
     rare = keyed.select("doc", "key", "text").mapInArrow(pack_rare, "part int, docs binary, keys binary, ids binary")
-    known = prices.unionByName(words.mapInArrow(pack_words, "part int, ids binary, values binary"))
+    packs = "part int, ids binary, values binary"
+    known = prices.mapInArrow(pack_codes, packs).union(words.mapInArrow(pack_words, packs))
     others = rare.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        lambda texts, known: _add_up(texts, known, parts, norm), f"doc long, key long, {doubles}"
+        lambda texts, known: _add_up(texts, known, joins, norm), f"doc long, key long, {doubles}"
     )
     per_text = common.unionByName(others, allowMissingColumns=True).groupBy("doc", "key").agg(
         F.count("held_out").alias("copies"),
