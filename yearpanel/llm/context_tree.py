@@ -261,6 +261,19 @@ def _dealt(codes: np.ndarray, parts: int) -> np.ndarray:
     return (codes * 0x5851F42D4C957F2D >> 33 & 0x3FFFFFFF) % parts
 
 
+def _by_place(values: np.ndarray) -> bytes:
+    """An array's bytes, first the lowest of all values, then the next. Neighbours share
+    most high bytes, which then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _placed(table: pa.Table | pa.RecordBatch, column: str, kind) -> np.ndarray:
+    """The arrays of a column written by :func:`_by_place`, one after the other."""
+    size = np.dtype(kind).itemsize
+    found = [np.frombuffer(b, np.uint8).reshape(size, -1).T for b in table[column].to_pylist()]
+    return np.concatenate(found).reshape(-1).view(kind) if found else np.zeros(0, kind)
+
+
 def _arrays(table: pa.Table | pa.RecordBatch, column: str, kind) -> np.ndarray:
     """The packed arrays of a column, one after the other."""
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
@@ -287,7 +300,7 @@ def _code_counter(parts: int):
 
     def packed(codes, n):
         where = _by_part(_part_of(codes, parts), parts)
-        return _packed([(p, codes[at].tobytes(), n[at].tobytes()) for p, at in enumerate(where) if len(at)], ["part", "codes", "counts"])
+        return _packed([(p, _by_place(codes[at]), _by_place(n[at])) for p, at in enumerate(where) if len(at)], ["part", "codes", "counts"])
 
     def count(batches):
         none = np.zeros(0, np.int64)
@@ -315,15 +328,15 @@ def _code_counter(parts: int):
 
 
 def _merge_counts(table: pa.Table) -> pa.Table:
-    codes, n = _summed(_arrays(table, "codes", np.int64), _arrays(table, "counts", np.int64))
-    return pa.Table.from_batches([_packed([(table["part"][0].as_py(), codes.tobytes(), n.tobytes())], ["part", "codes", "counts"])])
+    codes, n = _summed(_placed(table, "codes", np.int64), _placed(table, "counts", np.int64))
+    return pa.Table.from_batches([_packed([(table["part"][0].as_py(), _by_place(codes), _by_place(n))], ["part", "codes", "counts"])])
 
 
 def _each_part(batches):
     for batch in batches:
         for at in range(batch.num_rows):
             row = batch.slice(at, 1)
-            yield row["part"][0].as_py(), _arrays(row, "codes", np.int64), _arrays(row, "counts", np.int64)
+            yield row["part"][0].as_py(), _placed(row, "codes", np.int64), _placed(row, "counts", np.int64)
 
 
 def _find_roots(batches):
@@ -367,17 +380,17 @@ def _ids(words: list[bytes]) -> np.ndarray:
 def _add_up(texts: pa.Table, known: pa.Table, parts: int, norm: float) -> pa.Table:
     """Sums over one part's codes, or words (in the parts from ``parts`` up), for each text
     that has any of them."""
-    doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
+    doc, key = _placed(texts, "docs", np.int64), _placed(texts, "keys", np.int64)
     if not len(doc):
         return pa.table({"doc": doc, "key": key} | {s: np.zeros(0) for s in SUMS})
-    ids, wanted = _arrays(known, "ids", np.int64), _arrays(texts, "ids", np.int64)
+    ids, wanted = _placed(known, "ids", np.int64), _placed(texts, "ids", np.int64)
     order = np.argsort(ids)
     at = order[np.searchsorted(ids, wanted, sorter=order)]
     nothing = np.zeros(len(at))
     if texts["part"][0].as_py() < parts:
-        values = _arrays(known, "values", np.float32)[at].astype(float), nothing, nothing
+        values = _placed(known, "values", np.float32)[at].astype(float), nothing, nothing
     else:
-        n = _arrays(known, "values", np.int64)[at]
+        n = _placed(known, "values", np.int64)[at]
         values = nothing, np.log10(n + 0.1) - norm, (n > 0).astype(float)
     starts = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(doc, prepend=0) != 0) | (np.arange(len(key)) == 0))
     sums = {s: np.add.reduceat(value, starts) for s, value in zip(SUMS, values)}
@@ -457,7 +470,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             def pack(ids, text, part, first):
                 where = _by_part(part, joins)
                 rows.extend(
-                    (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), ids[of].tobytes())
+                    (first + p, _by_place(doc[text[of]]), _by_place(key[text[of]]), _by_place(ids[of]))
                     for p, of in enumerate(where) if len(of)
                 )
 
@@ -475,7 +488,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield _packed(rows, ["part", "docs", "keys", "ids"])
 
     def packed_prices(ids, values, part, first):
-        rows = [(first + p, ids[at].tobytes(), values[at].tobytes()) for p, at in enumerate(_by_part(part, joins)) if len(at)]
+        rows = [(first + p, _by_place(ids[at]), _by_place(values[at])) for p, at in enumerate(_by_part(part, joins)) if len(at)]
         return _packed(rows, ["part", "ids", "values"])
 
     def pack_words(batches):
@@ -488,7 +501,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 codes, values = (_arrays(batch.slice(at, 1), c, kind) for c, kind in (("ids", np.int64), ("values", np.float32)))
-                yield packed_prices(codes, values, _dealt(codes, joins), 0)
+                order = np.argsort(codes)
+                codes = codes[order]
+                yield packed_prices(codes, values[order], _dealt(codes, joins), 0)
 
     keyed = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "held_out", "text"
