@@ -380,7 +380,7 @@ def _ids(words: list[bytes]) -> np.ndarray:
 def _add_up(texts: pa.Table, known: pa.Table, parts: int, norm: float) -> pa.Table:
     """Sums over one part's codes, or words (in the parts from ``parts`` up), for each text
     that has any of them."""
-    doc, key = _placed(texts, "docs", np.int64), _placed(texts, "keys", np.int64)
+    doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
     if not len(doc):
         return pa.table({"doc": doc, "key": key} | {s: np.zeros(0) for s in SUMS})
     ids, wanted = _placed(known, "ids", np.int64), _placed(texts, "ids", np.int64)
@@ -470,7 +470,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             def pack(ids, text, part, first):
                 where = _by_part(part, joins)
                 rows.extend(
-                    (first + p, _by_place(doc[text[of]]), _by_place(key[text[of]]), _by_place(ids[of]))
+                    (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), _by_place(ids[of]))
                     for p, of in enumerate(where) if len(of)
                 )
 
