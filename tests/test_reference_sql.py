@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, duckdb_rows
-from yearpanel.plans import corrections, ranked, refresh, reports
+from yearpanel.plans import corrections, ranked, refresh, releases, reports
 from yearpanel.plans.sql import reference_sql
 
 QUERIES = {
@@ -79,6 +79,7 @@ QUERIES = {
     "backfill_revisions": corrections.backfill_revisions,
     "retry_failed_runs": corrections.retry_failed_runs,
     "annualise_quarterly": corrections.annualise_quarterly,
+    "publish_release": releases.publish_release,
 }
 
 SQL = reference_sql()
