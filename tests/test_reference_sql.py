@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, duckdb_rows
-from yearpanel.plans import corrections, ranked, refresh, releases, reports
+from yearpanel.plans import corrections, rank_log, ranked, refresh, releases, reports
 from yearpanel.plans.sql import reference_sql
 
 QUERIES = {
@@ -80,6 +80,7 @@ QUERIES = {
     "retry_failed_runs": corrections.retry_failed_runs,
     "annualise_quarterly": corrections.annualise_quarterly,
     "publish_release": releases.publish_release,
+    "rank_change_log": rank_log.rank_change_log,
 }
 
 SQL = reference_sql()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel.functions import is_ranked_region, is_usable_value, whole_year
@@ -59,6 +59,14 @@ def value_history(observations: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(observations: DataFrame, *by: Column) -> DataFrame:
+    """Per series, and further columns if given, the latest landed ``row``: when and how it
+    landed, its names and its value."""
+    group = [*SERIES, *by]
+    keyed = _keyed(observations)
+    return keyed.groupBy(*group).agg(F.max(F.struct(*LANDING_ORDER, *_TIES)).alias("row"))
+
+
 def source_as_of(observations: DataFrame, times: list[datetime]) -> DataFrame:
     """The source view as it stood at each of the times: per ``as_of`` and series the latest
     row landed by then. All times are answered in one pass over the landings, with one
