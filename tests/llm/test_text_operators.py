@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,18 @@ def test_chats_read_back_identical(spark):
     assert got[1].n_escaped == 2
 
 
+def test_only_the_template_writes_marks(spark):
+    """Every mark in a text of any role is escaped. The texts are made up."""
+    marks = ["[INST]", "[/INST]", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "<turn 00>", "</turn>"]
+    roles = ["user", "assistant", "system", "tool"]
+    turns = [(i, j, role, f"a {mark} b{mark}") for i, mark in enumerate(marks) for j, role in enumerate(roles)]
+    chats = chat_format.format_chats(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    for row in chats.collect():
+        assert row.identical and row.n_escaped == len(roles)
+        found = re.findall(r"\[/?INST\]|<</?SYS>>|</?s>|<turn [0-9A-F]*>|</turn>", row.formatted)
+        assert len(found) == 2 * len(roles)
+
+
 @pytest.mark.parametrize("changed", ["whitespace", "copyright", "spelling", "nothing left"])
 def test_license_digest_ignores_form_only(spark, changed):
     known = license_scan.known_licenses(spark)

@@ -8,9 +8,10 @@ Turns are written between marks:
     others     <turn hex-of-role>text</turn>
 
 A text may itself contain such marks. After rendering, a turn is parsed again; where
-that doesn't give back the turn, its text is escaped: a backslash goes behind the
-first character of every mark in it, also of marks that have backslashes there
-already, which makes the step reversible. All steps are built-in functions.
+that doesn't give back the turn, or its text holds any mark, whoever's, the text is
+escaped: a backslash goes behind the first character of every mark in it, also of marks
+that have backslashes there already, which makes the step reversible. So every unescaped
+mark in the output is the template's own. All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     source = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     plain = _render(F.col("source.role"), F.col("source.text"))
     back = parse(plain)
-    clean = (F.size(back) == 1) & (F.get(back, 0) == F.col("source"))
+    clean = ~F.col("source.text").rlike(_MARK) & (F.size(back) == 1) & (F.get(back, 0) == F.col("source"))
     rendered = turns.select("conv_id", "turn", source.alias("source")).select(
         "conv_id",
         "turn",
