@@ -44,7 +44,7 @@ FLUSH_CODES = 1_500_000
 PART_TOKENS = 20_000_000
 LEAST_PARTS = 24
 #: The same for the parts in which rare codes and words of the texts meet their prices.
-JOIN_TOKENS = 1_000_000
+JOIN_TOKENS = 5_000_000
 #: A byte that UTF-8 never uses: it ends a text and stands before its start.
 END = 0xFF
 
@@ -383,7 +383,7 @@ def _add_up(texts: pa.Table, known: pa.Table, parts: int, norm: float) -> pa.Tab
     doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
     if not len(doc):
         return pa.table({"doc": doc, "key": key} | {s: np.zeros(0) for s in SUMS})
-    ids, wanted = _placed(known, "ids", np.int64), _placed(texts, "ids", np.int64)
+    ids, wanted = _placed(known, "ids", np.int64), _arrays(texts, "ids", np.int64)
     order = np.argsort(ids)
     at = order[np.searchsorted(ids, wanted, sorter=order)]
     nothing = np.zeros(len(at))
@@ -470,7 +470,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             def pack(ids, text, part, first):
                 where = _by_part(part, joins)
                 rows.extend(
-                    (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), _by_place(ids[of]))
+                    (first + p, doc[text[of]].tobytes(), key[text[of]].tobytes(), ids[of].tobytes())
                     for p, of in enumerate(where) if len(of)
                 )
 
