@@ -379,22 +379,24 @@ def _ids(words: list[bytes]) -> np.ndarray:
 
 def _add_up(texts: pa.Table, known: pa.Table, parts: int, norm: float) -> pa.Table:
     """Sums over one part's codes, or words (in the parts from ``parts`` up), for each text
-    that has any of them."""
-    doc, key = _arrays(texts, "docs", np.int64), _arrays(texts, "keys", np.int64)
-    if not len(doc):
-        return pa.table({"doc": doc, "key": key} | {s: np.zeros(0) for s in SUMS})
-    ids, wanted = _placed(known, "ids", np.int64), _arrays(texts, "ids", np.int64)
-    order = np.argsort(ids)
-    at = order[np.searchsorted(ids, wanted, sorter=order)]
-    nothing = np.zeros(len(at))
-    if texts["part"][0].as_py() < parts:
-        values = _placed(known, "values", np.float32)[at].astype(float), nothing, nothing
-    else:
-        n = _placed(known, "values", np.int64)[at]
-        values = nothing, np.log10(n + 0.1) - norm, (n > 0).astype(float)
-    starts = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(doc, prepend=0) != 0) | (np.arange(len(key)) == 0))
-    sums = {s: np.add.reduceat(value, starts) for s, value in zip(SUMS, values)}
-    return pa.table({"doc": doc[starts], "key": key[starts]} | sums)
+    that has any of them. The packs of the texts are worked out one by one."""
+    found = [{"doc": np.zeros(0, np.int64), "key": np.zeros(0, np.int64)} | {s: np.zeros(0) for s in SUMS}]
+    if texts.num_rows:
+        codes = texts["part"][0].as_py() < parts
+        ids, values = _placed(known, "ids", np.int64), _placed(known, "values", np.float32 if codes else np.int64)
+        order = np.argsort(ids)
+        ids, values = ids[order], values[order]
+    for row in range(texts.num_rows):
+        doc, key, wanted = (np.frombuffer(texts[c][row].as_buffer(), np.int64) for c in ("docs", "keys", "ids"))
+        held = values[np.searchsorted(ids, wanted)]
+        starts = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(doc, prepend=0) != 0) | (np.arange(len(key)) == 0))
+        nothing = np.zeros(len(starts))
+        if codes:
+            sums = np.add.reduceat(held.astype(float), starts), nothing, nothing
+        else:
+            sums = nothing, np.add.reduceat(np.log10(held + 0.1) - norm, starts), np.add.reduceat((held > 0).astype(float), starts)
+        found.append({"doc": doc[starts], "key": key[starts]} | dict(zip(SUMS, sums)))
+    return pa.table({c: np.concatenate([f[c] for f in found]) for c in found[0]})
 
 
 #: What is added up for each text: its score, its base score and its known tokens.
