@@ -44,7 +44,7 @@ FLUSH_CODES = 1_500_000
 PART_TOKENS = 20_000_000
 LEAST_PARTS = 24
 #: The same for the parts in which rare codes and words of the texts meet their prices.
-JOIN_TOKENS = 5_000_000
+JOIN_TOKENS = 2_000_000
 #: A byte that UTF-8 never uses: it ends a text and stands before its start.
 END = 0xFF
 
