@@ -100,6 +100,9 @@ class FactTable:
         """A handle on the table at ``path``, which may already hold rows."""
         table = cls(spark, path, workspace, **kwargs)
         table._exists = _has_parquet(spark, path)
+        if table._exists and table.base is not None:
+            own = spark.read.schema(table.schema).parquet(path)
+            table._moved = {r[0] for r in own.select(table.partition_col).distinct().collect()}
         return table
 
     # -- reading ---------------------------------------------------------

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearpanel.plans.refresh import Panel
 from yearpanel.session import Workspace
 from yearpanel.sources.tables import PanelTables, table_path
+from yearpanel.streaming.monitor import FeedMonitor, recorded_answers
 from yearpanel.streaming.pages import ContinuousRefresh, PageDecodeStream, table_stream
 
 
@@ -29,3 +31,12 @@ def continuous_refresh(spark: SparkSession, root: str) -> DataFrame:
     job.initialize(snapshot=False)
     job.run(table_stream(spark, table_path(root, "api_pages")))
     return job.facts()
+
+
+def poll_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Poll every active indicator, year after year, until its feed has nothing new;
+    returns the facts loaded."""
+    panel = Panel.open(spark, root)
+    monitor = FeedMonitor(panel, recorded_answers(panel.tables.read("feed_responses")), panel.workspace.path("monitor"))
+    monitor.poll("all")
+    return monitor.loaded()

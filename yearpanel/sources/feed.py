@@ -10,8 +10,9 @@ asked twice.
 
 Options:
 
-* ``indicators`` -- comma-separated indicator codes (required);
-* ``date_range`` -- ``"first:last"`` years, both included (required);
+* ``indicators`` -- comma-separated indicator codes;
+* ``date_range`` -- ``"first:last"`` years, both included;
+* ``requests`` -- in place of those two, a JSON list of ``[indicator, "year:year"]`` pairs;
 * ``url`` -- template with ``{indicator}``, ``{date}``, ``{page}`` and
   ``{per_page}`` placeholders (for the ``http`` transport);
 * ``transport`` -- ``http`` (default) or ``files``; ``files`` replays recorded
@@ -94,9 +95,12 @@ def _http_get(url: str, timeout: float):
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
-        self.indicators = [i.strip() for i in options["indicators"].split(",") if i.strip()]
-        lo, _, hi = options["date_range"].partition(":")
-        self.years = range(int(lo), int(hi or lo) + 1)
+        if "requests" in options:
+            self.asked = [tuple(pair) for pair in json.loads(options["requests"])]
+        else:
+            lo, _, hi = options["date_range"].partition(":")
+            indicators = [i.strip() for i in options["indicators"].split(",") if i.strip()]
+            self.asked = [(i, f"{y}:{y}") for i in indicators for y in range(int(lo), int(hi or lo) + 1)]
         self.run = options.get("run", "")
         self.transport = options.get("transport", "http")
         self.url = options.get("url", "")
@@ -108,11 +112,7 @@ class PagedFeedReader(DataSourceReader):
         self.max_partitions = int(options.get("max_partitions", "0"))
 
     def partitions(self):
-        requests = [
-            FeedRequest(ind, f"{y}:{y}", fetch_id_for(ind, f"{y}:{y}", self.run))
-            for ind in self.indicators
-            for y in self.years
-        ]
+        requests = [FeedRequest(i, years, fetch_id_for(i, years, self.run)) for i, years in self.asked]
         n = min(len(requests), self.max_partitions or len(requests)) or 1
         return [FeedPartition(requests[i::n]) for i in range(n)]
 
