@@ -215,13 +215,15 @@ class FeedMonitor:
             if not requests:
                 return
             self._request(name, requests)
-        more = True
-        while more:
+        while self._open_requests():
             requests = self.spark.readStream.schema(REQUEST).option("maxFilesPerTrigger", 1).parquet(f"{self.root}/requests/*")
             writer = requests.writeStream.foreachBatch(self._poll).option("checkpointLocation", f"{self.root}/_checkpoint")
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-            more = any(progress["numInputRows"] for progress in query.recentProgress)
+            writer.trigger(availableNow=True).start().awaitTermination()
+
+    def _open_requests(self) -> bool:
+        """Whether a request has no outcome yet."""
+        asked = self.spark.read.schema(REQUEST).parquet(f"{self.root}/requests/*").count()
+        return not _has_parquet(self.spark, f"{self.root}/outcomes") or asked > self.outcomes().count()
 
     def ledger(self, before: int | None = None) -> DataFrame:
         """The panel's ledger and this monitor's runs, or those of the rounds ``before`` one."""
