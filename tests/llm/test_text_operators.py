@@ -169,3 +169,24 @@ def test_common_licenses_and_their_notices(spark):
         _, name, want = rows[r.doc_id]
         assert r.license_id == name
         assert want is None or r.noticed == want
+
+
+def test_licenses_with_other_titles_or_without_their_appendix(spark):
+    known = license_scan.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.collect()}
+    untitled = texts["MIT"].split("\n", 1)[1]
+    apache, _ = texts["Apache-2.0"].split("   END OF TERMS", 1)
+    forms = [
+        ("MIT", untitled), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n" + untitled), ("MIT", "The MIT License\n" + untitled),
+        ("Apache-2.0", apache), ("Apache-2.0", apache + "END OF TERMS AND CONDITIONS\n"), (None, "The MIT License (MIT)"), (None, apache[:-500]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(forms)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in license_scan.scan(docs, known).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(forms)}
+
+
+def test_short_license_notices(spark):
+    lines = {"License: MIT": "MIT", "MIT-licensed": "MIT", "GPLv3": "GPL-3.0", "My licence: GPLv3 or so": None}
+    docs = spark.createDataFrame([(i, f"A tool.\n{line}\n") for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.noticed for r in license_scan.scan(docs, license_scan.known_licenses(spark)).collect()}
+    assert found == {i: [name] if name else [] for i, name in enumerate(lines.values())}

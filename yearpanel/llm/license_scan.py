@@ -47,6 +47,10 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "GPLv2"),
+    ("GPL-3.0", "GPLv3"),
+    *((name, line) for name in ("MIT", "Apache-2.0", "BSD-3-Clause") for line in (f"License: {name}", f"{name}-licensed")),
+    *((f"GPL-{v}.0", line) for v in (2, 3) for line in (f"License: GPLv{v}", f"License: GPL-{v}.0")),
 )
 
 
@@ -136,13 +140,30 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     )
 
 
+def common_forms(licenses: DataFrame) -> DataFrame:
+    """The forms in which licences are passed on: as they are, without the advice on how to
+    apply them that follows their terms, without their title, and with usual other titles,
+    such as "The MIT License (MIT)" for "MIT License"."""
+    text = F.col("text")
+    terms = F.regexp_extract(text, r"(?s)\A(.*?)\s*END OF TERMS AND CONDITIONS", 1)
+    title = F.regexp_extract(text, r"\A\s*([^\n]* License)[ \t]*\n", 1)
+    rest = F.regexp_replace(text, r"\A\s*[^\n]* License[ \t]*\n", "")
+    named = F.concat(title, F.lit(" ("), F.col("license_id"), F.lit(")\n"), rest)
+    forms = F.concat(
+        F.array(text),
+        F.when(terms != "", F.array(terms, F.concat(terms, F.lit("\nEND OF TERMS AND CONDITIONS")))).otherwise(F.array()),
+        F.when(title != "", F.array(rest, named, F.concat(F.lit("The "), F.ltrim(text)), F.concat(F.lit("The "), named))).otherwise(F.array()),
+    )
+    return licenses.select("license_id", F.explode(forms).alias("text"))
+
+
 def scan(docs: DataFrame, licenses: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """Licences that texts are, and licences that single lines of them name.
 
     ``docs`` has ``doc_id`` and ``text``; ``licenses`` has ``license_id`` and
     ``text``; other columns are ignored. ``notices`` lists (license id, line). Returns one row per row of ``docs``:
     ``doc_id``, ``digest`` of the canonical text (null if nothing is left of it),
-    ``license_id`` of the licence with that digest or null, and ``noticed``, the sorted
+    ``license_id`` of the licence that has that digest in one of its common forms, or null, and ``noticed``, the sorted
     licences that notices, grants and SPDX lines name. Null and empty texts match nothing. When licences share a
     digest the smallest id is given.
     """
@@ -168,7 +189,7 @@ def scan(docs: DataFrame, licenses: DataFrame, notices: Sequence[tuple[str, str]
         F.when(F.col("lines") != "", _digest(_whole(F.col("lines")))).alias("digest"),
         F.array_sort(F.array_distinct(F.array_compact(F.concat(named, grants, "tags")))).alias("noticed"),
     )
-    licenses = known(licenses)
+    licenses = known(common_forms(licenses))
     return looked_up.join(if_small(licenses), F.col("digest") == F.col("known"), "left").select(
         "doc_id", "digest", "license_id", "noticed"
     )
