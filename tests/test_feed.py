@@ -59,3 +59,9 @@ def test_a_feed_that_never_sends_json_is_asked_once(monkeypatch):
     )
     got = [row for partition in reader.partitions() for row in reader.read(partition)]
     assert [row[3] for row in got] == [1]
+
+
+def test_requests_can_be_listed_one_by_one():
+    asked = [["NA.GDP", "2020:2020"], ["SP.POP", "2023:2023"]]
+    reader = feed.PagedFeedReader({"requests": json.dumps(asked)})
+    assert [[r.indicator, r.date_range] for p in reader.partitions() for r in p.requests] == asked
