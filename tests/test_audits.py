@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from tests.builders import T0, economies, obs
+from tests.support import first_shuffle_is_dealt
 from yearpanel.operators import audits, runs
+from yearpanel.session import parts_for
 
 
 def rows(frame, *columns):
@@ -90,3 +92,11 @@ def test_ledger_reports(spark):
     assert rows(summary, *columns) == [("a", 3, 1, 1, 1, 1), ("b", 1, 1, 0, 0, 0)]
     durations = runs.run_durations(ledger)
     assert rows(durations, "pipeline_name", "run_id", "status", "seconds") == [("a", 1, "success", 2.5), ("a", 2, "fail", 1.0)]
+
+
+def test_repeated_keys_are_counted_in_parts_of_bounded_size(spark):
+    landed = obs(spark, [{"fetch_id": 1}, {"fetch_id": 1}, {"fetch_id": 2}])
+    assert parts_for(landed, rows=1) >= 3
+    found = audits.batch_key_check(landed, economies(spark, [("AAA", "North")]))
+    assert first_shuffle_is_dealt(found)
+    assert rows(found, "fetch_id", "occurrences") == [(1, 2)]

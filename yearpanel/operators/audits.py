@@ -1,7 +1,8 @@
 """Audits of landed observations: what repeats, what changed, what drops.
 
-All are aggregations with map-side combining, so a hot indicator or landing
-is pre-aggregated before any shuffle.
+All are aggregations. Where few keys recur, rows are combined before the shuffle, so a
+hot indicator or landing is pre-aggregated; where most keys occur once, rows are dealt
+by key into parts of bounded size first.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.functions import is_usable_value
-from yearpanel.operators.clean import clean_enrich
+from yearpanel.operators.clean import Settle, clean_enrich
 from yearpanel.operators.landings import source_view
+from yearpanel.session import parts_for
 from yearpanel.sources.classification import region_lookup
 
 
@@ -103,12 +105,16 @@ def unmatched_country_codes(observations: DataFrame, classification: DataFrame)
     )
 
 
-def batch_key_check(observations: DataFrame, classification: DataFrame) -> DataFrame:
+def batch_key_check(
+    observations: DataFrame, classification: DataFrame, settle: Settle | None = None
+) -> DataFrame:
     """Fact keys occurring more than once within one landing's cleaned rows;
-    such a landing would fail an insert or an upsert."""
-    cleaned = clean_enrich(observations, classification, keep=("fetch_id",)).rows
+    such a landing would fail an insert or an upsert. ``settle`` is for the rejected
+    landings, as in :func:`clean.reject_non_year_landings`."""
+    cleaned = clean_enrich(observations, classification, keep=("fetch_id",), settle=settle).rows
+    keys = ("fetch_id", "indicator_id", "year", "country_code")
     return (
-        cleaned.groupBy("fetch_id", "indicator_id", "year", "country_code")
+        cleaned.select(*keys).repartition(parts_for(observations), *keys).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )

@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows that one task groups at most, when keys are spread evenly.
+ROWS_PER_PART = 500_000
 
 
 def build_session(app_name: str = "yearpanel", master: str | None = None, **conf) -> SparkSession:
@@ -34,6 +37,17 @@ def build_session(app_name: str = "yearpanel", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+def parts_for(table: DataFrame, rows: int = ROWS_PER_PART) -> int:
+    """Into how many parts to deal a table, so that each has about ``rows`` rows at most.
+
+    Grouping by keys that mostly occur once gains nothing from combining rows before the
+    shuffle, yet holds a whole input split in memory for it. Such rows are first dealt by
+    key into parts of this number, whose size doesn't depend on that of the table. For a
+    landed table the count reads file footers only.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
