@@ -100,3 +100,7 @@ def test_repeated_keys_are_counted_in_parts_of_bounded_size(spark):
     found = audits.batch_key_check(landed, economies(spark, [("AAA", "North")]))
     assert first_shuffle_is_dealt(found)
     assert rows(found, "fetch_id", "occurrences") == [(1, 2)]
+
+
+def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark):
+    assert first_shuffle_is_dealt(audits.duplicate_landing_audit(obs(spark, [{"fetch_id": 1}])))

@@ -84,7 +84,9 @@ def duplicate_landing_audit(observations: DataFrame) -> DataFrame:
 
     Grouping treats null as equal to null and NaN as equal to NaN.
     """
-    per_row = observations.groupBy(*observations.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Equal rows agree in these columns, whose groups are small.
+    dealt = observations.repartition(parts_for(observations), "fetch_id", "countryiso3code", "date")
+    per_row = dealt.groupBy(*observations.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_landing = per_row.groupBy("fetch_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
