@@ -104,3 +104,7 @@ def test_repeated_keys_are_counted_in_parts_of_bounded_size(spark):
 
 def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark):
     assert first_shuffle_is_dealt(audits.duplicate_landing_audit(obs(spark, [{"fetch_id": 1}])))
+
+
+def test_latest_landings_are_found_in_parts_of_bounded_size(spark):
+    assert first_shuffle_is_dealt(audits.latest_landing_per_key(obs(spark, [{"fetch_id": 1}])))

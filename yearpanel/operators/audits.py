@@ -36,7 +36,7 @@ def indicator_label_history(observations: DataFrame) -> DataFrame:
 
 def latest_landing_per_key(observations: DataFrame) -> DataFrame:
     """The source view: per (indicator, code, date) the latest landing's record."""
-    v = source_view(observations, columns=["indicator", "value", "country"])
+    v = source_view(observations, columns=["indicator", "value", "country"], parts=parts_for(observations))
     return v.select(
         F.col("indicator.id").alias("indicator_id"), "countryiso3code", "date", "fetch_id",
         "landed_at", "value", F.col("country.value").alias("country_name"),

@@ -34,7 +34,7 @@ def latest_by_key(df: DataFrame, keys: list, order: tuple = LANDING_ORDER) -> Da
     return grouped.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def source_view(observations: DataFrame, columns: list | None = None) -> DataFrame:
+def source_view(observations: DataFrame, columns: list | None = None, parts: int | None = None) -> DataFrame:
     """Per (indicator id, country code, date), both code and date non-null, the
     observation of the latest landing (ties to the larger fetch id); a null or
     NaN value in the winner stands.
@@ -43,6 +43,9 @@ def source_view(observations: DataFrame, columns: list | None = None) -> DataFra
     and order columns are always kept); the aggregation buffer then holds
     only those, which keeps the shuffle narrow. Unless they name ``indicator``, that
     column has the id but not the long label.
+
+    With ``parts`` (see :func:`yearpanel.session.parts_for`) the rows are dealt by key into
+    so many parts before they are compared, which bounds a task's memory over many landings.
     """
     keyed = observations.where(F.col("countryiso3code").isNotNull() & F.col("date").isNotNull())
     if columns is not None:
@@ -51,7 +54,8 @@ def source_view(observations: DataFrame, columns: list | None = None) -> DataFra
     label = [F.col("indicator").alias("value")] if columns is None or "indicator" in columns else []
     carried = F.col("indicator.value") if label else F.lit(None).cast("string")
     keyed = keyed.withColumns({"_ind": F.col("indicator.id"), "indicator": carried})
-    latest = latest_by_key(keyed, ["_ind", "countryiso3code", "date"])
+    keys = ["_ind", "countryiso3code", "date"]
+    latest = latest_by_key(keyed.repartition(parts, *keys) if parts else keyed, keys)
     return latest.withColumn("indicator", F.struct(F.col("_ind").alias("id"), *label)).drop("_ind")
 
 
