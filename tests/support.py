@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from datetime import datetime, timezone
 
@@ -96,16 +94,8 @@ def plan_text(df, mode: str = "formatted") -> str:
     return buf.getvalue()
 
 
-def plan_of(frame) -> str:
-    """The plan that Spark prints for a frame."""
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        frame.explain()
-    return out.getvalue()
-
-
 def first_shuffle_is_dealt(frame) -> bool:
     """True when rows are dealt into a fixed number of parts before any aggregate sees them:
     in the printed plan, which has the last step first, no aggregate is below that shuffle."""
-    _, found, below = plan_of(frame).rpartition("REPARTITION_BY_NUM")
+    _, found, below = plan_text(frame, "simple").rpartition("REPARTITION_BY_NUM")
     return bool(found) and "Aggregate" not in below.split("BroadcastExchange")[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import facts
 from tests.support import plan_text
-from yearpanel.plans.store import FactTable, KeyViolation, UnknownLoadMode
+from yearpanel.plans.store import FactTable, KeyViolation, UnknownLoadMode, replace_partitions
 from yearpanel.session import Workspace
 
 START = [("I", 2019, "A", 1.0, "R"), ("I", 2020, "A", 2.0, "R"), ("I", 2020, "B", 3.0, "R"), ("J", 2020, "A", 7.0, "R")]
@@ -143,3 +143,16 @@ def test_upsert_equals_dictionary_merge_and_is_idempotent(spark, stored, batch):
     assert _rows(table) == expected
     table.upsert(facts(spark, rows(batch)))
     assert _rows(table) == expected
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = facts(spark, [("GDP", year, f"C{i}", float(i), "North") for year in range(2000, 2020) for i in range(200)])
+    spark.conf.set(setting, "4k")
+    try:
+        replace_partitions(rows.repartition(8), scratch, "indicator_id", ["GDP"])
+    finally:
+        spark.conf.unset(setting)
+    written = spark.read.parquet(scratch)
+    assert len(written.inputFiles()) > 1
+    assert written.count() == 4000

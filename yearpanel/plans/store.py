@@ -125,11 +125,11 @@ class FactTable:
     # -- writing ---------------------------------------------------------
     def _write(self, df: DataFrame, mode: str, touched) -> None:
         """Write rows clustered by the partition column, one file per
-        partition value; ``overwrite`` replaces only the partitions present,
+        partition value and more for a large one; ``overwrite`` replaces only the partitions present,
         which are those ``touched``."""
         (
             df.select(*self.columns)
-            .repartition(self.partition_col)
+            .hint("rebalance", self.partition_col)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
@@ -143,7 +143,7 @@ class FactTable:
         data = rows if rows is not None else self.spark.createDataFrame([], self.schema)
         (
             data.select(*self.columns)
-            .repartition(self.partition_col)
+            .hint("rebalance", self.partition_col)
             .write.mode("overwrite")
             .partitionBy(self.partition_col)
             .parquet(self.path)
@@ -251,10 +251,11 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
     """Make the partitions ``values`` of the table at ``path`` hold exactly the
     rows of ``df``: partitions with rows are replaced by a dynamic-overwrite
     write; partitions left without rows are overwritten with an empty frame,
-    so no stale rows survive. Other partitions are untouched."""
+    so no stale rows survive. Other partitions are untouched. Rows are clustered by
+    ``column``, a large partition being shared out among tasks."""
     present = {r[0] for r in df.select(column).distinct().collect()}
     (
-        df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(column).parquet(path)
     )
     empty = df.drop(column).limit(0)

@@ -166,7 +166,7 @@ class ContinuousRefresh:
         if snapshot:
             base.write.mode("overwrite").partitionBy("indicator_id").parquet(self.base_path)
             base = self._facts_at(self.base_path)
-        base.repartition("indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(
+        base.hint("rebalance", "indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(
             self.facts_path
         )
 
@@ -269,7 +269,7 @@ class ContinuousRefresh:
             winners.write.mode("overwrite").parquet(staged_w)
             winners = spark.read.parquet(staged_w)
         (
-            winners.repartition("indicator_id").write.mode("overwrite")
+            winners.hint("rebalance", "indicator_id").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("indicator_id").parquet(self.winners_path)
         )
