@@ -7,7 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from tests.builders import T0, economies, obs
+from tests.support import first_shuffle_is_dealt, plan_text
 from yearpanel.plans.corrections import source_facts
+from yearpanel.operators.history import latest_rows
+from yearpanel.operators.rank_changes import rank_changes
 from yearpanel.operators.ranking import ranked_rows
 from yearpanel.plans.rank_log import RankLog
 
@@ -45,3 +48,12 @@ def test_batches_add_up_to_a_full_rebuild(spark, scratch):
         logged = sorted((*key, *ranks) for key, ranks in state.items() if ranks[0] is not None)
         assert logged == full(ranked_rows(source_facts(landed.where(F.col("landed_at") < month), classes)))
     assert full(parts.ranked()) == full(ranked_rows(source_facts(landed, classes)))
+
+
+def test_series_and_years_are_dealt_into_parts_of_bounded_size(spark):
+    landed = obs(spark, [{"fetch_id": 1}, {"fetch_id": 2}])
+    before = latest_rows(landed, parts=3)
+    assert first_shuffle_is_dealt(before)
+    changes = rank_changes(before, landed, economies(spark, [("AAA", "North")]))
+    # the series of both inputs, and the years
+    assert plan_text(changes, "simple").count("REPARTITION_BY_NUM") == 3

@@ -59,11 +59,14 @@ def value_history(observations: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(observations: DataFrame, *by: Column) -> DataFrame:
+def latest_rows(observations: DataFrame, *by: Column, parts: int | None = None) -> DataFrame:
     """Per series, and further columns if given, the latest landed ``row``: when and how it
-    landed, its names and its value."""
+    landed, its names and its value. With ``parts``, series are dealt into so many parts
+    first, which bounds a task's memory over many landings."""
     group = [*SERIES, *by]
     keyed = _keyed(observations)
+    if parts:
+        keyed = keyed.repartition(parts, *SERIES)
     return keyed.groupBy(*group).agg(F.max(F.struct(*LANDING_ORDER, *_TIES)).alias("row"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions import is_ranked_region, is_usable_value, whole_year
 from yearpanel.operators.history import SERIES, latest_rows
+from yearpanel.session import parts_for
 from yearpanel.sources.classification import region_lookup
 
 #: Stands for the state before the first month at hand.
@@ -25,9 +26,11 @@ def rank_changes(before: DataFrame, landed: DataFrame, classification: DataFrame
     the months in which one did.
 
     Landings are reduced to one row per series and month before they meet, so the largest
-    group is one year's countries times the months of changes.
+    group is one year's countries times the months of changes. Years are dealt into parts by
+    the number of landings, since the months multiply the rows only afterwards.
     """
-    monthly = latest_rows(landed, F.to_date(F.trunc("landed_at", "month")).alias("month"))
+    parts = parts_for(landed)
+    monthly = latest_rows(landed, F.to_date(F.trunc("landed_at", "month")).alias("month"), parts=parts)
     rows = monthly.unionByName(before.withColumn("month", F.lit(BEFORE))).withColumn("year", whole_year("date"))
     regions = region_lookup(classification).where(is_ranked_region("region"))
     known = rows.where("year is not null").join(regions, rows["countryiso3code"] == regions["code"])
@@ -39,7 +42,7 @@ def rank_changes(before: DataFrame, landed: DataFrame, classification: DataFrame
     changed = states.withColumn("old", F.lag("value").over(series)).where("not value <=> old").drop("old")
 
     months = F.collect_set("month").over(Window.partitionBy(*GROUP))
-    spans = changed.select("*", months.alias("months"), F.lead("month").over(series).alias("until"))
+    spans = changed.repartition(parts, *GROUP).select("*", months.alias("months"), F.lead("month").over(series).alias("until"))
     held = F.filter("months", lambda m: (m >= F.col("month")) & (F.col("until").isNull() | (m < F.col("until"))))
     each = spans.withColumn("month", F.explode(held)).drop("months", "until")
 

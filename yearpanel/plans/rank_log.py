@@ -12,7 +12,7 @@ from yearpanel.operators.clean import drop_join_key, region_join
 from yearpanel.operators.history import SERIES, latest_rows
 from yearpanel.operators.rank_changes import rank_changes
 from yearpanel.plans.store import replace_partitions
-from yearpanel.session import Workspace
+from yearpanel.session import Workspace, parts_for
 from yearpanel.sources.tables import PanelTables
 
 LATEST = (
@@ -54,7 +54,7 @@ class RankLog:
         rank_changes(before, landed, self.classification).write.mode("overwrite").parquet(f"{self.log_path}/batch={batch}")
 
         staged = self.workspace.staging("latest")
-        both = before.unionByName(latest_rows(landed)).groupBy(*SERIES).agg(F.max("row").alias("row"))
+        both = before.unionByName(latest_rows(landed, parts=parts_for(landed))).groupBy(*SERIES).agg(F.max("row").alias("row"))
         both.where("indicator_id is not null").write.parquet(staged)
         latest = self.spark.read.parquet(staged)
         usable = latest.select(
