@@ -6,6 +6,7 @@ import json
 import math
 
 from tests.builders import page_body, pages, record
+from tests.support import plan_text
 from yearpanel.plans import reports
 from yearpanel.sources import pages as P
 
@@ -146,3 +147,9 @@ def test_record_flatten_names_nested_fields(spark, data_dir):
     flat = reports.record_flatten(spark, f"{data_dir}/sf0.001")
     assert {"indicator.id", "indicator.value", "country.id", "country.value", "countryiso3code"} <= set(flat.columns)
     assert flat.count() > 0
+
+
+def test_bodies_are_parsed_once_for_their_records(spark):
+    rows = P.page_decode(pages(spark, [(1, 1, 200, page_body([record()]))])).rows
+    # the whole body, its elements and the records
+    assert plan_text(rows, "simple").count("from_json(") == 3

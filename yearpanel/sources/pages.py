@@ -63,13 +63,16 @@ def parse_pages(pages: DataFrame, with_records: bool = True) -> DataFrame:
     texts = T.ArrayType(T.StringType())
     last = F.xxhash64("body").cast("string")
     whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(","), last, F.lit("]")), texts)
-    valid = F.coalesce((F.size(whole) == 2) & (F.get(whole, F.lit(1)) == last), F.lit(False))
-    parts = F.when(valid, F.from_json(F.col("body"), texts))
+    valid = F.coalesce((F.size("_whole") == 2) & (F.get("_whole", F.lit(1)) == last), F.lit(False))
+    parts = F.when(F.col("valid"), F.from_json(F.col("body"), texts))
     second = F.when(F.size(F.col("_parts")) >= 2, F.element_at(F.col("_parts"), 2))
     has_list = second.isNotNull() & second.startswith("[") & (second != F.lit("[]"))
     out = (
-        pages.withColumn("_parts", parts)
+        # Each parse is a column of its own, so that it runs once for all that read it.
+        pages.withColumn("_whole", whole)
         .withColumn("valid", valid)
+        .drop("_whole")
+        .withColumn("_parts", parts)
         .withColumn("is_end", F.col("valid") & ~F.coalesce(has_list, F.lit(False)))
     )
     if with_records:
@@ -83,8 +86,12 @@ def body_hash(col: str = "body"):
 
 def explode_records(parsed: DataFrame, lead: tuple = ("fetch_id", "page")) -> DataFrame:
     """One row per record of ``records``: the lead columns, the 1-based
-    ``item`` position and the record's fields."""
-    exploded = parsed.select(*lead, F.posexplode(F.col("records")).alias("_pos", "_rec"))
+    ``item`` position and the record's fields.
+
+    Pages without records are dropped after they are taken apart: to drop them before,
+    Spark would parse every body a second time."""
+    outer = parsed.select(*lead, F.posexplode_outer(F.col("records")).alias("_pos", "_rec"))
+    exploded = outer.where(F.col("_pos").isNotNull())
     return exploded.select(
         *lead, (F.col("_pos") + 1).cast("int").alias("item"),
         *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS],
