@@ -6,7 +6,7 @@ import json
 import math
 
 from tests.builders import page_body, pages, record
-from tests.support import plan_text
+from tests.support import first_shuffle_is_dealt, plan_text
 from yearpanel.plans import reports
 from yearpanel.sources import pages as P
 
@@ -153,3 +153,10 @@ def test_bodies_are_parsed_once_for_their_records(spark):
     rows = P.page_decode(pages(spark, [(1, 1, 200, page_body([record()]))])).rows
     # the whole body, its elements and the records
     assert plan_text(rows, "simple").count("from_json(") == 3
+
+
+def test_bodies_are_compared_in_parts_of_bounded_size(spark):
+    landed = pages(spark, [(1, 1, 200, page_body([record()])), (1, 1, 200, page_body([record()]))])
+    found = P.distinct_rows(landed)
+    assert first_shuffle_is_dealt(found)
+    assert found.count() == 1

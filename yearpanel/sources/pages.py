@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yearpanel.schemas import FEED_RECORD
+from yearpanel.session import parts_for
 
 PAGE_COLUMNS = ("fetch_id", "indicator", "date_range", "page", "status", "fetched_at")
 RECORD_FIELDS = tuple(f.name for f in FEED_RECORD.fields)
+#: Pages whose bodies one task compares at most.
+PAGES_PER_PART = 3_000
 
 
 @dataclass
@@ -98,6 +101,13 @@ def explode_records(parsed: DataFrame, lead: tuple = ("fetch_id", "page")) -> Da
     )
 
 
+def distinct_rows(pages: DataFrame) -> DataFrame:
+    """Page rows with their bodies, identical ones once. Requests are dealt into parts of so
+    many pages that a part's bodies fit in memory, and stay together for what follows."""
+    parts = parts_for(pages, PAGES_PER_PART)
+    return pages.select(*PAGE_COLUMNS, "body").repartition(parts, "fetch_id").distinct()
+
+
 def page_decode(pages: DataFrame) -> Decoded:
     """Decode every page row, whatever its status; a page landed twice yields
     its records twice. Bodies that are not valid JSON give no rows and are
@@ -140,7 +150,7 @@ def paged_source(pages: DataFrame) -> Decoded:
     The end-of-data test looks at the body only, as the feed client does: an
     error answer with a one-element body ends the data.
     """
-    distinct = pages.select(*PAGE_COLUMNS, "body").distinct()
+    distinct = distinct_rows(pages)
     parsed = parse_pages(distinct, with_records=False)
     narrow = parsed.select("fetch_id", "page", "status", "valid", "is_end")
     bounds_all = narrow.groupBy("fetch_id").agg(
@@ -173,7 +183,7 @@ def ingest_pages(pages: DataFrame) -> Decoded:
     read in page order up to the first end-of-data page. Output rows are keyed
     by (fetch_id, page, item) and carry the page's ``fetched_at``.
     """
-    distinct = parse_pages(pages.select(*PAGE_COLUMNS, "body").distinct()).drop("body")
+    distinct = parse_pages(distinct_rows(pages)).drop("body")
     failed = (F.col("status") != 200) | ~F.col("valid")
     reason = F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("malformed"))
     bounds = distinct.groupBy("fetch_id").agg(
