@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import facts
+from tests.builders import economies, facts, obs
+from tests.support import plan_text
+from yearpanel.plans.corrections import source_facts
 from yearpanel.plans.releases import NoSuchRelease, Releases
 from yearpanel.plans.store import KeyViolation
 
@@ -67,3 +69,9 @@ def test_a_stopped_publication_leaves_the_last_release(spark, scratch, monkeypat
     else:
         assert releases.current() == 1 and seen(releases) == before
         assert releases.publish(facts(spark, NEW)) == 2 and len(seen(releases)) == 5
+
+
+def test_source_rows_are_compared_in_parts_of_bounded_size(spark):
+    rows = source_facts(obs(spark, [{"fetch_id": 1}, {"fetch_id": 2}]), economies(spark, [("AAA", "North")]))
+    assert "REPARTITION_BY_NUM" in plan_text(rows, "simple")
+    assert [(r.country_code, r.year) for r in rows.collect()] == [("AAA", 2023)]

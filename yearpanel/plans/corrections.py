@@ -18,7 +18,7 @@ from yearpanel.operators import history, landings
 from yearpanel.operators.clean import drop_join_key, region_join
 from yearpanel.plans.refresh import Panel, RangeRun, run_together, stage
 from yearpanel.schemas import FACT_COLUMNS, FACT_KEY
-from yearpanel.session import Workspace
+from yearpanel.session import Workspace, parts_for
 from yearpanel.sources.tables import PanelTables
 
 #: Half-year marks between which analysts compare rankings.
@@ -41,7 +41,7 @@ def ranked_as_of(spark: SparkSession, root: str) -> DataFrame:
 def source_facts(observations: DataFrame, classification: DataFrame) -> DataFrame:
     """The source view as fact rows: records with a plain year, a value and a known code.
     Other records are left out one by one."""
-    view = landings.source_view(observations, landings.CLEANING_COLUMNS)
+    view = landings.source_view(observations, landings.CLEANING_COLUMNS, parts_for(observations))
     usable = view.withColumn("year", whole_year("date")).where(F.col("year").isNotNull() & is_usable_value("value"))
     return drop_join_key(region_join(usable, classification)).select(
         "year", F.col("countryiso3code").alias("country_code"), F.col("country.value").alias("country_name"),

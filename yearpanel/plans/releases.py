@@ -119,7 +119,7 @@ class Releases:
         return release
 
     def _write(self, rows: DataFrame, path: str, publication: str) -> None:
-        named = rows.withColumn("publication", F.lit(publication)).repartition("indicator_id")
+        named = rows.withColumn("publication", F.lit(publication)).hint("rebalance", "indicator_id")
         named.write.mode("append").partitionBy("publication", "indicator_id").parquet(path)
 
     def make_current(self, release: int) -> None:
