@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -203,6 +204,23 @@ def test_samples_decode_exactly_and_differ(spark, model_file):
     assert {(r.doc_id, r.sample, *r.pieces) for r in got} == {(r.doc_id, r.sample, *r.pieces) for r in again}
 
 
+def test_memory_of_sampling_stays_small(model_file):
+    # made-up words: few of them repeat, so nearly every one needs its own lattice
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(60_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    model = piece_sampling.PieceModel(model_file)
+    tracemalloc.start()
+    try:
+        rows = sum(len(out) for out in piece_sampling.sample_batches(model, [batch], k=2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 600
+    assert peak < 110e6
+
+
 def test_samples_follow_their_probabilities(model_file):
     n, lattices = 8000, piece_sampling.Lattices(piece_sampling.PieceModel(model_file))
     seeds = np.arange(n).astype(np.uint64) * np.uint64(0xA0761D6478BD642F)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import count
 
@@ -30,9 +30,13 @@ from pyspark.sql import functions as F
 from yearpanel.sources.tables import table_path
 
 SAMPLES = 2
-#: Words whose lattices are drawn from at a time, and nodes that a worker keeps.
-PORTION = 300_000
-KEPT_NODES = 1_500_000
+#: Words whose lattices are drawn from at a time, and nodes that a worker keeps. Both
+#: set a worker's memory, some 250 MB.
+PORTION = 100_000
+KEPT_NODES = 1_000_000
+#: Words whose lattices are built at a time, and rows of a batch that are read at a time.
+NEW_WORDS = 8_000
+ROWS = 64
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -134,10 +138,20 @@ class Lattices:
     """
 
     def __init__(self, model: PieceModel):
-        self.model, self.starts = model, {}
+        self.model, self.starts, self._room = model, {}, {}
         self.first, self.piece, self.to = np.array([0, 1], np.int32), np.array([-1], np.int32), np.zeros(1, np.int32)
         self.share, self.upto = np.ones(1), np.full(1, 2.0)
 
+    def _append(self, name: str, *parts: np.ndarray) -> None:
+        """Adds to the end of a flat array. Room is left behind it, so it is rarely copied."""
+        values = getattr(self, name)
+        size = len(values) + sum(map(len, parts))
+        if size > len(self._room.get(name, ())):
+            self._room[name] = np.empty(2 * size, values.dtype)
+            self._room[name][: len(values)] = values
+        np.concatenate(parts, out=self._room[name][len(values) : size], casting="same_kind")
+        setattr(self, name, self._room[name][:size])
+
     def add(self, words: list[str]) -> None:
         """Builds the lattices of new words, all at once."""
         if not words:
@@ -198,11 +212,11 @@ class Lattices:
         upto[first + counts - 1] = 2.0  # the last edge takes what rounding leaves
         counts = np.concatenate((counts, np.ones(len(more), np.int64)))
         rest = np.array(more, np.int64).reshape(-1, 2)
-        self.first = np.concatenate((self.first, (self.first[-1] + np.cumsum(counts)).astype(np.int32)))
-        self.piece = np.concatenate((self.piece, piece.astype(np.int32), rest[:, 0].astype(np.int32)))
-        self.to = np.concatenate((self.to, to.astype(np.int32), rest[:, 1].astype(np.int32)))
-        self.share = np.concatenate((self.share, share, np.ones(len(more))))
-        self.upto = np.concatenate((self.upto, upto, np.full(len(more), 2.0)))
+        self._append("first", self.first[-1] + np.cumsum(counts))
+        self._append("piece", piece, rest[:, 0])
+        self._append("to", to, rest[:, 1])
+        self._append("share", share, np.ones(len(more)))
+        self._append("upto", upto, np.full(len(more), 2.0))
         self.starts.update(zip(words, (base + node[ends - lengths]).tolist()))
 
     def _pieces(self, text: np.ndarray, left: np.ndarray):
@@ -262,7 +276,9 @@ class Search:
     def __init__(self, lattices: Lattices, texts: list[str], seeds: np.ndarray):
         self.texts, self.seeds = len(texts), seeds
         numbers, words, self.sizes = split_words(texts)
-        lattices.add([word for word in words if word and word not in lattices.starts])
+        new = [word for word in words if word and word not in lattices.starts]
+        for begin in range(0, len(new), NEW_WORDS):
+            lattices.add(new[begin : begin + NEW_WORDS])
         starts = np.fromiter((lattices.starts.get(word, 0) for word in words), np.int32, len(words))
         self.arrays = lattices.first, lattices.piece, lattices.to, lattices.share, lattices.upto
         self.nodes = starts[numbers]
@@ -358,6 +374,42 @@ class Search:
 _SCHEMA = "doc_id long, sample int, pieces array<int>, log_probability double, inclusion double, exact boolean"
 
 
+def _table(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    sizes = [len(p) for p in columns[2]]
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), np.concatenate(columns[2]))
+    kinds = (pa.int64(), pa.int32(), None, pa.float64(), pa.float64(), pa.bool_())
+    values = [lists if t is None else pa.array(c, t) for c, t in zip(columns, kinds)]
+    return pa.RecordBatch.from_arrays(values, names=["doc_id", "sample", "pieces", "log_probability", "inclusion", "exact"])
+
+
+def _solve(model: PieceModel, portion: list[tuple], k: int) -> Iterator[tuple]:
+    if len(model.lattices.first) > KEPT_NODES:
+        del model.lattices
+    seeds = np.array([(i if i is not None else -1) & (2**64 - 1) for i, _ in portion], np.uint64)
+    seeds = seeds * np.uint64(0xA0761D6478BD642F) + np.uint64(0xE7037ED1A0B428DB)
+    search = Search(model.lattices, [" " + text for _, text in portion], seeds)
+    search.run(k)
+    for text, rank, ids, total, included in search.results():
+        key, source = portion[text]
+        yield key, rank, ids, total, included, model.decode(ids) == source
+
+
+def sample_batches(model: PieceModel, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Samples of all rows (id, text), a portion of the texts at a time. Besides the batch
+    itself, memory doesn't depend on the number of rows."""
+    portion, size = [], 0
+    for rows in (batch.slice(begin, ROWS) for batch in batches for begin in range(0, len(batch), ROWS)):
+        for key, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+            portion.append((key, text or ""))
+            size += len(portion[-1][1]) // 5 + 1
+            if size >= PORTION:
+                yield _table(list(_solve(model, portion, k)))
+                portion, size = [], 0
+    if portion:
+        yield _table(list(_solve(model, portion, k)))
+
+
 def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES) -> DataFrame:
     """Up to ``k`` different segmentations of every text, likelier ones more often.
 
@@ -371,40 +423,9 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES) ->
     text. A text with fewer than ``k`` segmentations gets them all.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
-
-    def table(rows):
-        columns = list(zip(*rows))
-        sizes = [len(p) for p in columns[2]]
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), np.concatenate(columns[2]))
-        kinds = (pa.int64(), pa.int32(), None, pa.float64(), pa.float64(), pa.bool_())
-        values = [lists if t is None else pa.array(c, t) for c, t in zip(columns, kinds)]
-        return pa.RecordBatch.from_arrays(values, names=["doc_id", "sample", "pieces", "log_probability", "inclusion", "exact"])
-
-    def solve(portion):
-        if len(model.value.lattices.first) > KEPT_NODES:
-            del model.value.lattices
-        seeds = np.array([(i if i is not None else -1) & (2**64 - 1) for i, _ in portion], np.uint64)
-        seeds = seeds * np.uint64(0xA0761D6478BD642F) + np.uint64(0xE7037ED1A0B428DB)
-        search = Search(model.value.lattices, [" " + text for _, text in portion], seeds)
-        search.run(k)
-        decode = model.value.decode
-        for text, rank, ids, total, included in search.results():
-            key, source = portion[text]
-            yield key, rank, ids, total, included, decode(ids) == source
-
-    def run(batches):
-        portion, size = [], 0
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                portion.append((key, text or ""))
-                size += len(portion[-1][1]) // 5 + 1
-                if size >= PORTION:
-                    yield table(list(solve(portion)))
-                    portion, size = [], 0
-        if portion:
-            yield table(list(solve(portion)))
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: sample_batches(model.value, batches, k), _SCHEMA
+    )
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
