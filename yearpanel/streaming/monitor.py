@@ -182,15 +182,17 @@ class FeedMonitor:
         if done:
             self.panel.rebuild_ranked_of(done)
         outcomes = [(p.indicator_id, p.first, p.last, loaded.get(p.indicator_id, 0), errors[p.indicator_id]) for p in polls]
-        self.spark.createDataFrame(outcomes, OUTCOME).coalesce(1).write.mode("overwrite").parquet(self._batch("outcomes", batch_id))
         ended = max(utc_now(), started)
         self._log(batch_id, "end", [
             (name, run, ended, "fail" if o[4] else "success", config, o[4] or f"rows_loaded={o[3]}")
             for (name, run, config), o in zip(runs, outcomes)
         ])
         following = [(p.indicator_id, p.last + 1, p.last + 1, True) for p in polls if p.indicator_id in loaded]
-        if following:
+        # A repeated round finds its file in the stream's list already, so the file stays.
+        if following and not _has_parquet(self.spark, f"{self.root}/requests/after-{batch_id}"):
             self._request(f"after-{batch_id}", following)
+        # Outcomes come last: until they exist, a stopped round counts as open and is repeated.
+        self.spark.createDataFrame(outcomes, OUTCOME).coalesce(1).write.mode("overwrite").parquet(self._batch("outcomes", batch_id))
 
     def _stage(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
         path = self._batch(table, batch_id)
